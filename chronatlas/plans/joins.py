@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronatlas.plans.scratch import materialize_measuring
+from chronatlas.plans.scratch import materialize, measuring
 from chronatlas.plans.tasks import task_slots
 
 ROWS_PER_SALT = 500
@@ -35,7 +35,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Deciding before the join starts spares the other side its shuffle, which matters when that
     side carries geometry.
     """
-    stored, size = materialize_measuring(table, "sum(octet_length(to_json(struct(*))))")
+    stored, size = measuring(materialize, table, "sum(octet_length(to_json(struct(*))))")
     small = size <= _broadcast_threshold(table.sparkSession)
     return F.broadcast(stored) if small else never_broadcast(stored)
 

@@ -2,12 +2,14 @@
 
 import atexit
 import tempfile
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chronatlas.storage import folder_at
+from chronatlas.sinks.tables import write_table
+from chronatlas.storage import Folder, folder_at
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
@@ -31,10 +33,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty shared folder that lasts until this process ends."""
     anchor = folder_at(spark, checkpoint_folder(spark)) / "scratch"
-    return _until_exit.enter_context(anchor.temporary(purpose)).uri
+    return _until_exit.enter_context(anchor.temporary(purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,8 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, measure: str) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and take one SQL aggregate over them in the same pass; 0 for null."""
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for state that a loop carries along.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies; after a few
+    passes the optimizer would spend its time on that number. A table has a measured size.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "state") / "rows")
+
+
+def measuring(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: str
+) -> tuple[DataFrame, int]:
+    """``materialize`` or ``store`` rows, taking one SQL aggregate in the same pass; 0 for null."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
-    return stored, observation.get["measure"] or 0
+    kept = keep(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    return kept, observation.get["measure"] or 0

@@ -35,24 +35,23 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
 
 
-def map_rows(
+def map_batches(
     rows: DataFrame,
-    function: Callable[[Iterator[dict]], Iterable[dict]],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
     schema: str,
-    weight: str | None = None,
 ) -> DataFrame:
-    """Run file input or output over each partition's rows, passed as dictionaries through Arrow.
+    """Run file input or output over each partition's Arrow batches; results are dictionaries.
 
-    ``weight`` names the entry that tells a large result row's size, to keep batches small.
+    A large result tells its bytes in the entry ``size``, which keeps outgoing batches small.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for result in function(row for batch in batches for row in batch.to_pylist()):
+        for result in function(batches):
             pending.append(result)
-            size += _ROW_BYTES + (result[weight] if weight else 0)
+            size += _ROW_BYTES + result.get("size", 0)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, size = [], 0
@@ -60,3 +59,12 @@ def map_rows(
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, for a ``function`` that takes its rows as dictionaries too."""
+    return map_batches(
+        rows, lambda batches: function(row for batch in batches for row in batch.to_pylist()), schema
+    )

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from chronatlas.storage import folder_at
+from chronatlas.storage import Folder
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write a new table and return it as read back. An existing one is an error."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 def arranged_for_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,10 +44,10 @@ class BatchTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, folder: Folder, schema: str, partition_by: Sequence[str] = ()
     ):
         self._spark = spark
-        self._folder = folder_at(spark, path)
+        self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
 

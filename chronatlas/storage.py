@@ -1,15 +1,18 @@
 """Access to single files on shared storage, for tasks that need exact names or byte ranges."""
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 8 << 20
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://[^/]*)?(?P<path>/.*)?", re.DOTALL)
 
 
@@ -53,6 +56,18 @@ class Folder:
         """Open a file for reading at any offset."""
         return self._system.open_input_file(self.locate(path))
 
+    def chunks(self, path: str, start: int, stop: int) -> Iterator[bytes]:
+        """The bytes from ``start`` up to ``stop``, a few megabytes at a time."""
+        with self.open(path) as file:
+            if file.size() < stop:
+                raise OSError(f"{self.uri}/{path} is shorter than when it was listed")
+            for offset in range(start, stop, _CHUNK_BYTES):
+                yield file.read_at(min(_CHUNK_BYTES, stop - offset), offset)
+
+    def open_for_update(self, path: str) -> BinaryIO:
+        """Open a file of a mounted folder that other tasks are writing other ranges of."""
+        return open(os.open(self._prepare(path), os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+
     def create(self, path: str) -> pa.NativeFile:
         """Open a new file for writing."""
         return self._system.open_output_stream(self._prepare(path), compression=None)

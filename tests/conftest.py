@@ -3,9 +3,25 @@ from pathlib import Path
 
 import pytest
 
+from chronatlas.schemas import TABLES
 from chronatlas.session import build_session
+from tests import odd_tables
+from tests.helpers import save
+from tests.model.tables import Tables
 
-pytest.register_assert_rewrite("tests.helpers")
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="awkward,sf0.001",
+        help="what the queries are tested on: awkward, empty, or folders in TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "tables" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--tables").split(",")
+        metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -24,5 +40,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def tables(request, tmp_path_factory):
+    if request.param not in ("awkward", "empty"):
+        return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    folder = tmp_path_factory.mktemp(request.param)
+    if request.param == "awkward":
+        odd_tables.write_all(folder)
+    else:
+        for name in TABLES:
+            save(folder, name, [])
+    return Tables(folder)

@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -100,4 +101,6 @@ def assert_same_rows(result, expected, inexact=()):
 
 
 def _plain(value):
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)
     return value + 0.0 if isinstance(value, float) else value
