@@ -1,7 +1,6 @@
 """Plane geometry on positions, which are ``(x, y)`` structs, and on arrays of them."""
 
 from chronatlas.functions import numbers
-from chronatlas.functions.binding import let
 
 # Ring areas below this many square degrees are rounding noise.
 NEGLIGIBLE_AREA = 1e-15
@@ -68,8 +67,5 @@ def without_repeats(positions: str) -> str:
 
 def has_three_distinct(positions: str) -> str:
     """Whether there are at least three different positions, found in linear time."""
-    return let(
-        "extremes",
-        f"array(array_min({positions}), array_max({positions}))",
-        f"exists({positions}, p -> NOT array_contains(extremes, p))",
-    )
+    above_least = f"array_remove({positions}, array_min({positions}))"
+    return f"coalesce(array_min({above_least}) < array_max({positions}), false)"

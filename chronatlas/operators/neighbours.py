@@ -103,12 +103,12 @@ def dissolve(rings: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def outline_summary(rings: DataFrame, dissolved: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, its versions as ``n_children`` and the size of its ``dissolved`` outline."""
-    children = summarize(rings, group, "count(DISTINCT version_id) AS n_children")
-    outlines = summarize(
-        dissolved,
+    children = rings.select(*group, "version_id").distinct()
+    return summarize(
+        dissolved.unionByName(children, allowMissingColumns=True),
         group,
+        "count(version_id) AS n_children",
         "count_if(on_outline) AS n_outline_segments",
         "count_if(NOT on_outline) AS n_inner_segments",
         f"sum(IF(on_outline, {SEGMENT_LENGTH}, 0D)) AS outline_length",
     )
-    return lookup(children, outlines, group, "left").fillna(0, outlines.columns[len(group) :])

@@ -13,14 +13,15 @@ ROWS_PER_SALT = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with few rows per key. Null keys match each other.
+    """Join ``rows`` to a ``table`` with few rows per key. In the last key, null matches null.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a
     shuffle. That is not so when ``table`` was just aggregated by the same keys. The null-safe
     comparison gives the join keys of its own, and with them the shuffle that allows the split.
     """
     aliases = {key: f"_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    *leading, last = keys
+    same_key = F.expr(" AND ".join([*(f"{key} = _{key}" for key in leading), f"{last} <=> _{last}"]))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

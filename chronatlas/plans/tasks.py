@@ -1,8 +1,10 @@
 """Spreading per-row work over the cluster."""
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +26,16 @@ def across_cluster(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_slots(rows.sparkSession), *keys)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent steps at once, so that one's idle task slots serve another.
+
+    Waits for all of them; returns their results, or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns whose costly SQL ``expressions`` must not be repeated in later filters.
 

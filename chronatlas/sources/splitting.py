@@ -16,7 +16,7 @@ from chronatlas.plans.scratch import materialize, measuring
 from chronatlas.plans.tasks import across_cluster, map_rows
 from chronatlas.storage import Folder
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 # Inside a feature three brackets are open: the collection's, its array's and the feature's own.
 _FEATURE_DEPTH = 3

@@ -1,10 +1,12 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from chronatlas.schemas import TABLES
 from chronatlas.session import build_session
+from chronatlas.storage import Folder
 from tests import odd_tables
 from tests.helpers import save
 from tests.model.tables import Tables
@@ -32,6 +34,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,3 +53,14 @@ def tables(request, tmp_path_factory):
         for name in TABLES:
             save(folder, name, [])
     return Tables(folder)
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, tables):
+    """Runs a query on the tables, once however many tests look at its result."""
+    return cache(lambda query: query(spark, tables.data_dir).toArrow())
+
+
+@pytest.fixture
+def place(tmp_path):
+    return Folder(f"file:{tmp_path}")

@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -52,6 +53,17 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def executed_plan(result):
+    result.collect()
+    return plan_of(result).partition("== Initial Plan ==")[0]
+
+
 def load(data_dir, table):
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
@@ -61,9 +73,30 @@ def save(data_dir, table, rows):
     pq.write_table(content, Path(data_dir) / f"{table}.parquet")
 
 
+def local_path(folder):
+    return Path(folder.uri.removeprefix("file:"))
+
+
+def put_files(folder, contents):
+    for path, content in contents.items():
+        with folder.create(path) as file:
+            file.write(content.encode() if isinstance(content, str) else content)
+    return folder
+
+
+def table_at(folder):
+    return pq.read_table(local_path(folder)).to_pylist()
+
+
+def identities(folder):
+    """What changes about a file when it is written again, even with the same bytes."""
+    stats = {path: (local_path(folder) / path).stat() for path in files_in(folder)}
+    return {path: (stat.st_ino, stat.st_mtime_ns) for path, stat in stats.items()}
+
+
 def files_in(folder):
     """Every file under a folder, by relative path, with its bytes."""
-    root = Path(str(folder).removeprefix("file:"))
+    root = local_path(folder)
     return {str(p.relative_to(root)): p.read_bytes() for p in root.rglob("*") if p.is_file()}
 
 

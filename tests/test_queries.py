@@ -1,5 +1,7 @@
 """Every query with one right answer, against the plain Python model."""
 
+import json
+
 import pytest
 
 from chronatlas.queries import (
@@ -18,6 +20,8 @@ from tests.helpers import assert_same_rows
 from tests.model import files as file_model
 from tests.model import shapes as shape_model
 from tests.model import slices as slice_model
+from tests.model.geometry import normal
+from tests.model.tables import pick
 
 QUERIES = [
     slicing.clean_versions,
@@ -95,7 +99,23 @@ SUMS = {"area", "length", "area_before", "area_after", "shared_length", "outline
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_agrees_with_the_model(spark, tables, query):
-    result = query(spark, tables.data_dir)
+def test_query_agrees_with_the_model(result_of, tables, query):
+    result = result_of(query)
     expected = list(MODELS[query.__name__](tables))
-    assert_same_rows(result, expected, inexact=SUMS.intersection(result.columns))
+    assert_same_rows(result.to_pylist(), expected, inexact=SUMS.intersection(result.column_names))
+
+
+def test_features_for_a_request(result_of, tables):
+    expected = [
+        pick(row, "version_id", "region_id", "name", "year_start", "year_end")
+        | {"geometry": normal(row["geometry"]), "feature": _canonical(file_model.feature(row))}
+        for row in slice_model.base(tables.source)
+        if (row["country"], row["node_type_slug"]) == ("VAL D'ORMUNE", "farm-parcel")
+        if row["year_start"] <= 2020 and row["year_end"] >= 2021
+    ]
+    rows = result_of(slicing.features_for_request).to_pylist()
+    assert_same_rows([r | {"feature": _canonical(json.loads(r["feature"]))} for r in rows], expected)
+
+
+def _canonical(value):
+    return json.dumps(value, sort_keys=True)
