@@ -61,7 +61,7 @@ def inspect(text: str) -> str:
     """
     return let(
         "tight",
-        f"""replace(replace({text}, ', ', ','), '": ', '":')""",
+        f"""IF(contains({text}, ' '), replace(replace({text}, ', ', ','), '": ', '":'), {text})""",
         f"""
         CASE WHEN tight IS NULL THEN {_verdict("'missing'")}
              WHEN tight RLIKE r'{_PLAINLY_VALID}' THEN {_verdict("'valid'", "tight")}
@@ -150,10 +150,12 @@ def normalize(compact: str) -> str:
         transform({tokens}, token -> IF(token BETWEEN '-' AND ':',
                                         {numbers.spell("double(token)", DECIMALS)}, token))"""
     trimmed = rf"regexp_replace({compact}, r'\.?0++(?=[,\]])(?<=\.\d{{1,{DECIMALS}}})', '')"
+    # With up to 15 digits, a number's text is its shortest form but for trailing zeros.
+    short = rf"\d{{1,{15 - DECIMALS}}}+(?:\.\d{{1,{DECIMALS}}}+)?+"
     return rf"""
-        IF({compact} RLIKE r'\.(?:\d{{{DECIMALS + 1}}}|\d++E|(?<=\d{{7}}\.))|[\[,]-?+\d{{16}}',
-           replace(replace(array_join({respelled}, ','), '[,', '['), ',]', ']'),
-           replace(replace({trimmed}, '-0,', '0,'), '-0]', '0]'))"""
+        IF({compact} RLIKE r'^\D*+(?:{short}[,\]]\D*+)*+\z',
+           replace(replace({trimmed}, '-0,', '0,'), '-0]', '0]'),
+           replace(replace(array_join({respelled}, ','), '[,', '['), ',]', ']'))"""
 
 
 def read_paths(compact: str) -> str:

@@ -6,7 +6,7 @@ from chronatlas.operators import slicing
 from chronatlas.operators.features import LACKS_GEOMETRY
 from chronatlas.operators.geometry import normalize_geometries
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import lookup, never_broadcast
+from chronatlas.plans.joins import join_on, lookup
 from chronatlas.schemas import REGION
 
 _SHAPE_DIGEST = "unhex(sha2(geometry, 256)) AS shape"
@@ -16,10 +16,10 @@ def audit_files(catalog: DataFrame, files: DataFrame, features: DataFrame) -> Da
     """A ``verdict`` for every path that the catalog names or that is among the checked ``files``."""
     promised = summarize(catalog, ["endpoint_geojson AS path"], "sum(regions_count) AS catalog_count")
     drawn = summarize(features, ["path"], f"count_if(NOT {LACKS_GEOMETRY}) AS n_drawn")
-    present = files.join(never_broadcast(drawn), "path", "left").selectExpr(
+    present = join_on(files, drawn, ["path"], "left").selectExpr(
         "path", "status", "IF(status = 'ok', coalesce(n_drawn, 0), NULL) AS file_count"
     )
-    return promised.join(present, "path", "full").selectExpr(
+    return join_on(promised, present, ["path"], "full").selectExpr(
         "path",
         """CASE WHEN status IS NULL THEN 'missing'
                 WHEN catalog_count IS NULL THEN 'stale'
@@ -44,7 +44,7 @@ def feature_drift(features: DataFrame, versions: DataFrame) -> DataFrame:
     current = "get(filter(stays, s -> year_end BETWEEN s.slice_start AND s.slice_end), 0)"
     unidentified = " OR ".join(f"{column} IS NULL" for column in (*REGION, "year_end"))
     return (
-        lookup(exported, never_broadcast(regions), REGION[::-1], "left")
+        lookup(exported, regions, REGION[::-1], "left")
         .selectExpr("*", f"{current} AS current")
         .selectExpr(
             "path",

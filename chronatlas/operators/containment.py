@@ -6,7 +6,7 @@ from chronatlas.functions import geojson, planar
 from chronatlas.operators.geometry import explode_rings, with_positions
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.grid import covering_cells, enclosing_cells, grid_level, levels_in_use
-from chronatlas.plans.joins import lookup, never_broadcast
+from chronatlas.plans.joins import lookup
 from chronatlas.plans.scratch import materialize
 
 _EDGES_PER_BAND = 8
@@ -28,7 +28,7 @@ def locate_points(shapes: DataFrame) -> DataFrame:
     inside = _containing(sites.select("x", "y").distinct(), polygons)
     owners = polygons.select("polygon_id", "digest")
     hits = lookup(inside, owners, ["polygon_id"]).drop("polygon_id").distinct()
-    by_site = lookup(sites, never_broadcast(hits), ["x", "y"])
+    by_site = lookup(sites, hits, ["x", "y"])
     return lookup(by_site, areas.drop("compact"), ["digest"]).select("site_id", "area_id")
 
 
@@ -63,7 +63,7 @@ def _containing(points: DataFrame, polygons: DataFrame) -> DataFrame:
     boxes = covering_cells(polygons.drop("edges", "digest"))
     placed = enclosing_cells(points, levels_in_use(polygons))
     candidates = (
-        lookup(placed, never_broadcast(boxes), ["cell_x", "cell_y", "level"])
+        lookup(placed, boxes, ["cell_x", "cell_y", "level"])
         .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
         .selectExpr("x", "y", "polygon_id", f"{_band('y')} AS band")
     )
@@ -79,7 +79,7 @@ def _containing(points: DataFrame, polygons: DataFrame) -> DataFrame:
     touches = f"{side} = 0 AND struct(x, y) BETWEEN west AND east"
     passes = f"(west.y > y) != (east.y > y) AND ({side} > 0) = (east.y > west.y)"
     verdicts = summarize(
-        lookup(candidates, never_broadcast(edges), ["polygon_id", "band"]),
+        lookup(candidates, edges, ["polygon_id", "band"]),
         ["x", "y", "polygon_id"],
         f"bool_or({touches}) OR count_if({passes}) % 2 = 1 AS inside",
     )

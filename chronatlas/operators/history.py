@@ -10,7 +10,7 @@ from chronatlas.operators.base import listed_slices
 from chronatlas.operators.cleaning import clean_versions, rejected_versions
 from chronatlas.operators.geometry import normalize_geometries
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import lookup, salted_join
+from chronatlas.plans.joins import broadcast_if_small, join_on, lookup, salted_join
 from chronatlas.plans.ordering import number_runs
 from chronatlas.plans.scratch import materialize
 from chronatlas.schemas import LAYER, REGION, REGION_COLUMNS, SLICE
@@ -30,9 +30,10 @@ def unexported_versions(source: DataFrame) -> DataFrame:
         CASE WHEN region_id IS NULL THEN 'no_id'
              WHEN ({first_slice_end} <= exported_until) IS NOT TRUE THEN 'no_slice'
              WHEN {in_catalog} IS NOT TRUE THEN 'no_catalog_row' END"""
-    placed = lookup(lookup(versions, slicing.timelines(versions), LAYER), listed, LAYER, "left")
+    placed = lookup(versions, slicing.timelines(versions), LAYER)
     return (
-        placed.selectExpr("version_id", *REGION, f"{reason} AS reason")
+        lookup(placed, broadcast_if_small(listed), LAYER, "left")
+        .selectExpr("version_id", *REGION, f"{reason} AS reason")
         .where("reason IS NOT NULL")
         .union(rejected_versions(source).select("version_id", *REGION, "reason"))
     )
@@ -188,4 +189,4 @@ def versions_from_features(
         "count(DISTINCT path) AS n_files",
     )
     texts = usable.select("digest", *content).dropDuplicates(["digest"])
-    return texts.join(counts, "digest").drop("digest")
+    return join_on(texts, counts, ["digest"]).drop("digest")

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chronatlas.functions import planar
+from chronatlas.functions import geojson, planar
 from chronatlas.plans.components import connected_components
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import broadcast_if_small, lookup, never_broadcast, salted_join
+from chronatlas.plans.joins import broadcast_if_small, join_on, lookup, salted_join
 from chronatlas.plans.scratch import materialize
 from chronatlas.schemas import LAYER
 
 SEGMENT = ("ax", "ay", "bx", "by")
 SEGMENT_LENGTH = "hypot(bx - ax, by - ay)"
+SEGMENTS_PER_GEOMETRY = 200_000
 
 
 def ring_segments(rings: DataFrame) -> DataFrame:
@@ -83,11 +84,9 @@ def contiguous_blocks(rings: DataFrame) -> DataFrame:
         users.selectExpr(island, "version_a AS a", "version_id AS b")
     )
     labels = connected_components(edges).withColumnRenamed("node", "version_id")
+    labelled = join_on(rings.select("version_id", *LAYER).distinct(), labels, ["version_id"], "left")
     members = materialize(
-        rings.select("version_id", *LAYER)
-        .distinct()
-        .join(never_broadcast(labels), "version_id", "left")
-        .selectExpr("version_id", *LAYER, "coalesce(component, version_id) AS block")
+        labelled.selectExpr("version_id", *LAYER, "coalesce(component, version_id) AS block")
     )
     blocks = summarize(
         members, ["block"], "min(version_id) AS block_version_id", "count(*) AS block_size"
@@ -112,3 +111,24 @@ def outline_summary(rings: DataFrame, dissolved: DataFrame, group: Sequence[str]
         "count_if(NOT on_outline) AS n_inner_segments",
         f"sum(IF(on_outline, {SEGMENT_LENGTH}, 0D)) AS outline_length",
     )
+
+
+def outline_geometries(
+    dissolved: DataFrame,
+    summary: DataFrame,
+    group: Sequence[str],
+    segments_per_geometry: int = SEGMENTS_PER_GEOMETRY,
+) -> DataFrame:
+    """Each outline as a MultiLineString ``geometry``; a huge one as several, by ``piece_no``."""
+    owner = f"struct({', '.join(group)}) AS owner"
+    huge = summary.where(f"n_outline_segments > {segments_per_geometry}").selectExpr(
+        owner, f"ceil(n_outline_segments / {segments_per_geometry}) AS n_pieces"
+    )
+    lines = dissolved.where("on_outline").selectExpr("*", owner)
+    a, b = (geojson.write_position(planar.position(f"{end}x", f"{end}y")) for end in "ab")
+    texts = f"array_join(sort_array(collect_list(concat('[', {a}, ',', {b}, ']'))), ',')"
+    return summarize(
+        lookup(lines, broadcast_if_small(huge), ["owner"], "left"),
+        [*group, f"pmod(xxhash64({', '.join(SEGMENT)}), coalesce(n_pieces, 1)) AS piece_no"],
+        f"""concat('{{"type":"MultiLineString","coordinates":[', {texts}, ']}}') AS geometry""",
+    )

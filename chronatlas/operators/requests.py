@@ -26,7 +26,7 @@ def answer_requests(requests: DataFrame, versions: DataFrame) -> DataFrame:
         return f"coalesce(aggregate(matches, 0L, (sum, s) -> sum + {term}), 0)"
 
     return (
-        lookup(requests.distinct(), offer, LAYER, "left")
+        lookup(requests.distinct(), broadcast_if_small(offer), LAYER, "left")
         .selectExpr("request_id", f"{_MATCHING} AS matches")
         .selectExpr(
             "request_id",

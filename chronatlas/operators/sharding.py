@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import broadcast_if_small, lookup
+from chronatlas.plans.joins import broadcast_if_small, join_on, lookup
 from chronatlas.plans.scratch import measuring, store
 from chronatlas.schemas import LAYER
 
@@ -33,7 +33,7 @@ def cluster_shards(
     while n_restless != 0:
         centres, n_restless = measuring(store, _lloyd_step(points, centres), "count_if(restless)")
     return (
-        lookup(points, centres, LAYER)
+        lookup(points, broadcast_if_small(centres), LAYER)
         .selectExpr(*points.columns, "centres", f"{_nearest('earlier')} AS shard")
         .selectExpr(
             "* EXCEPT (centres)", "centres[shard].x AS shard_x", "centres[shard].y AS shard_y"
@@ -51,7 +51,7 @@ def _lloyd_step(points: DataFrame, state: DataFrame) -> DataFrame:
 
     Afterwards ``centres`` are the means of the shards that the ``earlier`` centres define.
     """
-    assigned = lookup(points, state, LAYER).selectExpr(
+    assigned = lookup(points, broadcast_if_small(state), LAYER).selectExpr(
         *LAYER, "x", "y", f"{_nearest('centres')} AS shard", f"{_nearest('earlier')} AS was"
     )
     shards = summarize(
@@ -68,7 +68,7 @@ def _lloyd_step(points: DataFrame, state: DataFrame) -> DataFrame:
         f"sum(n_moved) > sum(n_rows) * {_RESTLESS_SHARE} AS many_moved",
     )
     return (
-        state.join(layers, list(LAYER))
+        join_on(state, layers, LAYER)
         .withColumn("restless", F.expr("many_moved OR NOT are_means"))
         .selectExpr(
             *LAYER,

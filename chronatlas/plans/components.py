@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import lookup, never_broadcast
+from chronatlas.plans.joins import lookup
 from chronatlas.plans.scratch import materialize, measuring, store
 
 EDGES_PER_TASK = 2_000_000
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     labels = edges.groupBy("island").applyInArrow(_label_island, "node bigint, component bigint")
     for leaders in reversed(merges):
-        known = never_broadcast(labels.withColumnRenamed("node", "leader"))
+        known = labels.withColumnRenamed("node", "leader")
         labels = lookup(leaders, known, ["leader"], "left").selectExpr(
             "node", "coalesce(component, leader) AS component"
         )

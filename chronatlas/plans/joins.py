@@ -1,4 +1,8 @@
-"""Joins that stay balanced when a single key holds a large share of the rows."""
+"""Joins that stay balanced when a single key holds a large share of the rows.
+
+None of them broadcasts on Spark's estimate of a side's size, which is far too low for anything
+exploded or read by tasks. They shuffle, unless a side went through ``broadcast_if_small``.
+"""
 
 import re
 from collections.abc import Sequence
@@ -7,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronatlas.plans.scratch import materialize, measuring
-from chronatlas.plans.tasks import task_slots
+from chronatlas.plans.tasks import across_cluster
 
 ROWS_PER_SALT = 500
 
 
+def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that have few rows on both sides, reusing any partitioning by them."""
+    return rows.hint("merge").join(other, list(keys), how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key. In the last key, null matches null.
 
@@ -21,13 +30,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     aliases = {key: f"_{key}" for key in keys}
     *leading, last = keys
-    same_key = F.expr(" AND ".join([*(f"{key} = _{key}" for key in leading), f"{last} <=> _{last}"]))
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark a join side whose size Spark would underestimate, such as exploded vertices."""
-    return table.hint("merge")
+    same_key = " AND ".join([*(f"{key} = _{key}" for key in leading), f"{last} <=> _{last}"])
+    joined = rows.hint("merge").join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
+    return joined.drop(*aliases.values())
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     stored, size = measuring(materialize, table, "sum(octet_length(to_json(struct(*))))")
     small = size <= _broadcast_threshold(table.sparkSession)
-    return F.broadcast(stored) if small else never_broadcast(stored)
+    return F.broadcast(stored) if small else stored
 
 
 def salted_join(
@@ -61,12 +66,8 @@ def salted_join(
         *right.columns, "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
     )
     salted = [*keys, "salt"]
-    slots = task_slots(left.sparkSession)
-    return (
-        dealt.repartition(slots, *salted)
-        .join(never_broadcast(repeated.repartition(slots, *salted)), salted)
-        .drop("salt")
-    )
+    sides = (across_cluster(side, *salted) for side in (dealt, repeated))
+    return join_on(*sides, salted).drop("salt")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronatlas.functions import file_names, geojson, json_text, planar
 from chronatlas.operators import biomes, containment, geometry, hierarchy, neighbours, sharding
 from chronatlas.plans.scratch import materialize
 from chronatlas.queries import inputs
 from chronatlas.queries.inputs import MAP_YEAR
 from chronatlas.schemas import LAYER, REGION
-from chronatlas.sinks.documents import Layout, in_file_order, write_documents
 from chronatlas.sinks.tables import write_table
 
-_MULTI_LINE = Layout('{"type":"MultiLineString","coordinates":[', ",", "]}")
-
 
 def _parents(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     regions = inputs.year_map(spark, data_dir, year, *hierarchy.NAMING_COLUMNS)
@@ -65,25 +61,16 @@ def dissolve_to_parents(
 ) -> DataFrame:
     """Each parent's outline, made of its children's borders without those between them.
 
-    Every outline is written as a MultiLineString file, and a table tells whose it is.
+    The outlines are written to a table as GeoJSON; the result gives their sizes.
     """
     parent = ("parent_node_type_name", "parent_name")
     group = (*LAYER, *parent)
     rings = _rings(spark, data_dir, year, *parent).where("parent_name IS NOT NULL")
     dissolved = materialize(neighbours.dissolve(rings, group))
-
-    path = f"concat(hex({json_text.digest(*group)}), '{file_names.GEOJSON_ENDING}')"
-    a, b = (geojson.write_position(planar.position(f"{end}x", f"{end}y")) for end in "ab")
-    lines = dissolved.where("on_outline").selectExpr(f"{path} AS path", *neighbours.SEGMENT)
-    records = in_file_order(lines, neighbours.SEGMENT).selectExpr(
-        "path", f"concat('[', {a}, ',', {b}, ']') AS text"
-    )
-    place = inputs.workspace(spark, output)
-    write_documents(records, place / "outlines", _MULTI_LINE)
-    index = neighbours.outline_summary(rings, dissolved, group).selectExpr(
-        "*", f"IF(n_outline_segments > 0, {path}, NULL) AS path"
-    )
-    return write_table(index, place / "outline_index").drop("path")
+    summary = materialize(neighbours.outline_summary(rings, dissolved, group))
+    outlines = neighbours.outline_geometries(dissolved, summary, group)
+    write_table(outlines, inputs.workspace(spark, output) / "outlines")
+    return summary
 
 
 def locate_points(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronatlas.functions import file_names, json_text
 from chronatlas.functions.binding import let
-from chronatlas.plans.joins import broadcast_if_small
+from chronatlas.plans.joins import broadcast_if_small, join_on, lookup
 from chronatlas.plans.scratch import materialize, measuring
 from chronatlas.plans.tasks import across_cluster, map_rows
 from chronatlas.sources.collection_text import describe, split_features
@@ -42,7 +42,7 @@ def check_files(files: DataFrame, folder: Folder, piece_bytes: int = PIECE_BYTES
         # These files were cut within some other array than their features; they are read uncut.
         uncut = whole_files(described.where(stray_cut)).distinct()
         described = materialize(
-            described.join(uncut, "path", "left_anti").union(_describe(uncut, folder))
+            lookup(described, uncut, ["path"], "left_anti").union(_describe(uncut, folder))
         )
     return _judge(described)
 
@@ -84,7 +84,7 @@ def parse_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = files.selectExpr("path", "content", "0L AS start", "0L AS first_feature_no")
     checked = materialize(_judge(map_rows(pieces, partial(_descriptions, None), _DESCRIPTION)))
     refused = broadcast_if_small(checked.where("status != 'ok'").select("path"))
-    accepted = pieces.join(refused, "path", "left_anti")
+    accepted = join_on(pieces, refused, ["path"], "left_anti")
     return checked, map_rows(accepted, partial(_features, None), _FEATURE)
 
 
@@ -135,7 +135,7 @@ def _text(folder: Folder | None, piece: dict) -> str | None:
 def _descriptions(folder: Folder | None, pieces: Iterator[dict]) -> Iterator[dict]:
     for piece in pieces:
         description = describe(_text(folder, piece))
-        yield piece | description
+        yield piece | description | {"size": len(description.get("envelope") or "")}
 
 
 def _features(folder: Folder | None, pieces: Iterator[dict]) -> Iterator[dict]:

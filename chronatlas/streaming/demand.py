@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from chronatlas.operators.cleaning import clean_versions
 from chronatlas.operators.requests import slices_on_offer, with_serving_slice
 from chronatlas.plans.grouping import summarize
+from chronatlas.plans.joins import join_on
 from chronatlas.schemas import EXPORT_REQUESTS, SLICE
 from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
@@ -36,7 +37,7 @@ class RequestDemand(StreamJob):
             self._seen.read(last=number - 1), "requested_at", arrived, "requested_at", "requested_at"
         )
         seen_before = earlier.select("request_id").distinct()
-        fresh = arrived.distinct().join(seen_before, "request_id", "left_anti")
+        fresh = join_on(arrived.distinct(), seen_before, ["request_id"], "left_anti")
         counts = summarize(
             with_serving_slice(fresh, self._offer),
             [f"{_UTC_DAY} AS request_day", *SLICE],

@@ -6,6 +6,7 @@ from chronatlas.functions import file_names
 from chronatlas.jobs.publish import publish_contents
 from chronatlas.operators.features import typed_features
 from chronatlas.operators.publishing import KEY_PREFIX, NEEDS_UPLOAD, check_environment
+from chronatlas.plans.joins import join_on
 from chronatlas.sinks.tables import BatchTable
 from chronatlas.sources.feature_files import one_row_per_file, parse_contents
 from chronatlas.storage import Folder
@@ -59,7 +60,7 @@ class PublishFiles(StreamJob):
         if number in self._uploads.batches():
             return
         done = self.result().selectExpr(f"substring(object_key, {len(KEY_PREFIX) + 1}) AS path")
-        files = batch.where(file_names.is_geojson("path")).join(done, "path", "left_anti")
+        files = join_on(batch.where(file_names.is_geojson("path")), done, ["path"], "left_anti")
         after = publish_contents(files, self._objects, self._environment, self._bucket)
         self._uploads.append(after.where(NEEDS_UPLOAD), number)
 

@@ -18,6 +18,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.001",
         help="what the queries are tested on: awkward, empty, or folders in TEST_DATA_DIR",
     )
+    parser.addoption("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
 
 def pytest_generate_tests(metafunc):
@@ -27,7 +28,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     session = build_session(
         "chronatlas-tests",
         {
@@ -35,6 +36,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronatlas.plans.components import connected_components
-from chronatlas.plans.joins import broadcast_if_small, lookup, never_broadcast, salted_join
+from chronatlas.plans.joins import broadcast_if_small, lookup, salted_join
 from chronatlas.plans.ordering import number_rows, top_share_threshold
 from chronatlas.plans.tasks import side_by_side
 from tests.helpers import assert_same_rows, executed_plan, rows_of, settings
@@ -24,7 +24,7 @@ def test_a_lookup_splits_its_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, eager_to_split):
-        joined = lookup(rows, never_broadcast(totals), ["key", "kind"])
+        joined = lookup(rows, totals, ["key", "kind"])
         assert "SortMergeJoin(skew=true)" in executed_plan(joined)
         assert joined.count() == 90_000
 
