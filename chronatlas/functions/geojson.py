@@ -127,6 +127,11 @@ def is_collection(compact: str) -> str:
     return f"startswith({compact}, '{_COLLECTION_HEAD}')"
 
 
+def has_rings(compact: str) -> str:
+    """Whether compact text holds a polygon anywhere."""
+    return f"contains({compact}, 'Polygon')"
+
+
 def is_point(type_name: str) -> str:
     """Whether the paths of this simple type are points."""
     return f"endswith({type_name}, 'Point')"

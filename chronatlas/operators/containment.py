@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from chronatlas.functions import geojson, planar
 from chronatlas.operators.geometry import explode_rings, with_positions
-from chronatlas.plans.grouping import summarize
 from chronatlas.plans.grid import covering_cells, enclosing_cells, grid_level, levels_in_use
-from chronatlas.plans.joins import lookup
+from chronatlas.plans.grouping import summarize
+from chronatlas.plans.joins import lookup, salted_join
 from chronatlas.plans.scratch import materialize
 
 _EDGES_PER_BAND = 8
@@ -21,15 +21,15 @@ def locate_points(shapes: DataFrame) -> DataFrame:
     sites = with_positions(shapes.where(f"{geojson.type_of('compact')} = 'Point'")).selectExpr(
         "shape_id AS site_id", "positions[0].x AS x", "positions[0].y AS y"
     )
-    areas = shapes.where("contains(compact, 'Polygon')").selectExpr(
+    areas = shapes.where(geojson.has_rings("compact")).selectExpr(
         "shape_id AS area_id", "compact", "unhex(sha2(compact, 256)) AS digest"
     )
     polygons = _polygons(areas.drop("area_id").dropDuplicates(["digest"]))
     inside = _containing(sites.select("x", "y").distinct(), polygons)
     owners = polygons.select("polygon_id", "digest")
     hits = lookup(inside, owners, ["polygon_id"]).drop("polygon_id").distinct()
-    by_site = lookup(sites, hits, ["x", "y"])
-    return lookup(by_site, areas.drop("compact"), ["digest"]).select("site_id", "area_id")
+    by_site = materialize(lookup(sites, hits, ["x", "y"]).select("site_id", "digest"))
+    return salted_join(by_site, areas.drop("compact"), ["digest"]).select("site_id", "area_id")
 
 
 def _polygons(areas: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def explode_paths(shapes: DataFrame) -> DataFrame:
 
 def explode_rings(shapes: DataFrame) -> DataFrame:
     """Like ``explode_paths``, for polygon rings only."""
-    return explode_paths(shapes.where("contains(compact, 'Polygon')")).where(geojson.is_ring("type"))
+    return explode_paths(shapes.where(geojson.has_rings("compact"))).where(geojson.is_ring("type"))
 
 
 def explode_vertices(paths: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What follows from rings that run along the same segment: neighbours, blocks and outlines.
 
-Operators take *rings*: one row per ring with ``version_id``, the layer and ``positions``.
+Most operators take *rings*: one row per ring with ``version_id``, the layer and ``positions``.
 """
 
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chronatlas.functions import geojson, planar
+from chronatlas.operators.geometry import explode_rings
 from chronatlas.plans.components import connected_components
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import broadcast_if_small, join_on, lookup, salted_join
@@ -55,23 +56,48 @@ def _shared_segments(rings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared.where("n_uses = 2").drop("n_uses"), lookup(uses, crowded, key)
 
 
-def adjacency(rings: DataFrame) -> DataFrame:
-    """The pairs of versions in a layer that share segments, with their number and length."""
-    key = [*SEGMENT, *LAYER]
-    two_sided, users = _shared_segments(rings)
-    users = materialize(users.select(*key, "version_id").distinct())
-    many_sided = salted_join(
-        users.withColumnRenamed("version_id", "version_a"),
-        users.withColumnRenamed("version_id", "version_b"),
-        key,
-    ).where("version_a < version_b")
-    return summarize(
-        two_sided.unionByName(many_sided),
+def adjacency(shapes: DataFrame) -> DataFrame:
+    """The pairs of versions in a layer that share segments, with their number and length.
+
+    This takes versions with their ``compact`` text. Borders are worked out for the first copy of
+    each text only, and the other copies come up just as rows of the result.
+    """
+    text = ["digest", *LAYER]
+    digested = materialize(
+        shapes.where(geojson.has_rings("compact")).selectExpr("*", "sha2(compact, 256) AS digest")
+    )
+    originals = summarize(
+        digested, text, "min(version_id) AS version_id", "first(compact) AS compact", "count(*) AS n"
+    )
+    rings = materialize(explode_rings(originals))
+    own_segments = ring_segments(rings.where("n > 1").select("version_id", *LAYER, "positions"))
+    with_itself = own_segments.distinct().selectExpr(
+        *SEGMENT, *LAYER, "version_id AS version_a", "version_id AS version_b"
+    )
+    borders = summarize(
+        _sides_of_segments(rings).unionByName(with_itself),
         ["version_a", "version_b", *LAYER],
         "count(*) AS n_segments",
         f"sum({SEGMENT_LENGTH}) AS shared_length",
     )
 
+    firsts = summarize(digested, text, "min(version_id) AS original")
+    copies = lookup(digested, firsts, text)
+    a, b = (copies.selectExpr(f"original AS version_{s}", f"version_id AS {s}") for s in "ab")
+    pairs = salted_join(materialize(lookup(a, borders, ["version_a"])), b, ["version_b"])
+    return pairs.where("version_a < version_b OR a < b").selectExpr(
+        "least(a, b) AS version_a", "greatest(a, b) AS version_b", *borders.columns[2:]
+    )
+
+
+def _sides_of_segments(rings: DataFrame) -> DataFrame:
+    """Each shared segment once for every ``version_a`` and greater ``version_b`` along it."""
+    key = [*SEGMENT, *LAYER]
+    two_sided, users = _shared_segments(rings)
+    users = materialize(users.select(*key, "version_id").distinct())
+    sides = (users.withColumnRenamed("version_id", f"version_{side}") for side in "ab")
+    return two_sided.unionByName(salted_join(*sides, key).where("version_a < version_b"))
+
 
 def contiguous_blocks(rings: DataFrame) -> DataFrame:
     """Each version with the least id and the size of the block its shared borders tie it into.

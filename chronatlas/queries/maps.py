@@ -48,7 +48,7 @@ def region_ancestry(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) ->
 
 def region_adjacency(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:
     """Which regions of a layer are neighbours, and how long their common border is."""
-    return neighbours.adjacency(_rings(spark, data_dir, year))
+    return neighbours.adjacency(_shapes(spark, data_dir, year))
 
 
 def contiguous_blocks(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:

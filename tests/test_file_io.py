@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chronatlas.operators.features import feature_text
@@ -89,6 +90,44 @@ def test_one_document_is_written_by_many_tasks_in_order(spark, place):
     }
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_every_step_of_a_write_can_be_lost_and_repeated(spark, place, is_mounted):
+    def first_attempt():
+        return TaskContext.get() is not None and TaskContext.get().attemptNumber() == 0
+
+    class Unreliable(Folder):
+        """Ends every task's first attempt just after it has changed a file."""
+
+        def __init__(self, uri):
+            super().__init__(uri)
+            self.is_mounted = is_mounted
+
+        def create(self, path):
+            file = super().create(path)
+            if first_attempt():
+                file.write(b"torn")
+                raise OSError("made to fail")
+            return file
+
+        def chunks(self, path, start, stop):
+            yield from super().chunks(path, start, stop)
+            if first_attempt():
+                raise OSError("made to fail")
+
+        def adopt(self, source, name, path):
+            super().adopt(source, name, path)
+            if first_attempt():
+                raise OSError("made to fail")
+
+    records = spark.range(0, 900, 1, 4).selectExpr("string(id % 3) AS path", "string(id) AS text")
+    in_order = records.sortWithinPartitions("path", F.expr("int(text)"))
+    written = write_documents(in_order, Unreliable(place.uri) / "out", FEATURE_COLLECTION)
+    assert [row.n_records for row in written.collect()] == [300] * 3
+    assert files_in(place) == {
+        f"out/{first}": collection_text(list(range(first, 900, 3))).encode() for first in range(3)
+    }
+
+
 def test_segments_are_copied_in_ranges(spark, place):
     source = put_files(place / "in", {"letters": "abcdefghijklmnopqrstuvwxyz", "blank": ""})
     segments = spark.createDataFrame(
