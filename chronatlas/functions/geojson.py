@@ -10,7 +10,7 @@ A geometry takes three forms:
 
 from collections.abc import Callable
 
-from chronatlas.functions import json_text, numbers
+from chronatlas.functions import json_text, numbers, planar
 from chronatlas.functions.binding import let
 
 DECIMALS = 9
@@ -183,12 +183,13 @@ def read_paths(compact: str) -> str:
             from_json({nested}, 'array<array<array<array<double>>>>'),
             rings -> named_struct(
                 'member_no', member_no, 'type', {type_of("member")}, 'rings', rings))))"""
+    position = planar.position("p[0] + 0D", "p[1] + 0D")
     return f"""
         flatten(transform({parts}, (part, part_no) -> transform(part.rings, (ring, ring_no) ->
             named_struct(
                 'part_no', part_no, 'ring_no', ring_no,
                 'member_no', part.member_no, 'type', part.type,
-                'positions', transform(ring, p -> named_struct('x', p[0] + 0D, 'y', p[1] + 0D))))))"""
+                'positions', transform(ring, p -> {position})))))"""
 
 
 def map_positions(paths: str, positions: str) -> str:

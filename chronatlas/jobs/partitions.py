@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronatlas.operators.base import repeat_copies, weighted_base
+from chronatlas.operators.base import dated_by_slice, repeat_copies, weighted_base
 from chronatlas.operators.cleaning import clean_versions
 from chronatlas.sinks.tables import arranged_for_partitions, restored_from_partitions
 from chronatlas.storage import Folder
@@ -41,9 +41,7 @@ def refresh_partitions(
     versions = chosen = clean_versions(source)
     if country_codes is not None:
         chosen = versions.where(F.col("country_code").isin(list(country_codes)))
-    rows = weighted_base(versions, chosen).withColumns(
-        {"year_start": F.col("slice_start"), "year_end": F.col("slice_end"), "written_in": F.lit(run)}
-    )
+    rows = dated_by_slice(weighted_base(versions, chosen)).withColumn("written_in", F.lit(run))
     (
         repeat_copies(arranged_for_partitions(rows.select(*_COLUMNS, "copies"), PARTITION))
         .write.partitionBy(*PARTITION)

@@ -13,8 +13,10 @@ _SHAPE_DIGEST = "unhex(sha2(geometry, 256)) AS shape"
 
 
 def audit_files(catalog: DataFrame, files: DataFrame, features: DataFrame) -> DataFrame:
-    """A ``verdict`` for every path that the catalog names or that is among the checked ``files``."""
-    promised = summarize(catalog, ["endpoint_geojson AS path"], "sum(regions_count) AS catalog_count")
+    """A ``verdict`` for every path in the catalog or among the checked ``files``."""
+    promised = summarize(
+        catalog, ["endpoint_geojson AS path"], "sum(regions_count) AS catalog_count"
+    )
     drawn = summarize(features, ["path"], f"count_if(NOT {LACKS_GEOMETRY}) AS n_drawn")
     present = join_on(files, drawn, ["path"], "left").selectExpr(
         "path", "status", "IF(status = 'ok', coalesce(n_drawn, 0), NULL) AS file_count"
@@ -32,7 +34,7 @@ def audit_files(catalog: DataFrame, files: DataFrame, features: DataFrame) -> Da
 
 
 def feature_drift(features: DataFrame, versions: DataFrame) -> DataFrame:
-    """A ``verdict`` for each typed feature, against the version shown in the feature's last year."""
+    """A ``verdict`` for each typed feature, against the version shown in its last year."""
     digested = normalize_geometries(versions).selectExpr("* EXCEPT (geometry)", _SHAPE_DIGEST)
     shown = slicing.one_version_per_slice(slicing.slice_contents(digested), "name", "shape")
     stays = shown.selectExpr(

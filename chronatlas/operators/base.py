@@ -53,6 +53,12 @@ def _per_slice(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return sliced.selectExpr("* EXCEPT (history)", f"{COPIES} AS copies")
 
 
+def dated_by_slice(rows: DataFrame) -> DataFrame:
+    """Make each row's slice its ``year_start`` and ``year_end``, as clients see them."""
+    years = {"slice_start": "year_start", "slice_end": "year_end"}
+    return rows.drop(*years.values()).withColumnsRenamed(years)
+
+
 def repeat_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row as often as its ``copies`` says."""
     return rows.selectExpr("*", "explode(sequence(1L, copies)) AS copy").drop("copies", "copy")

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from chronatlas.plans.joins import lookup
+from chronatlas.schemas import LAYER
+
 # The years that stand for an open start and an open end, and the last year in which a version
 # with an open end is exported.
 OPEN_START = 1
@@ -21,11 +24,16 @@ _HAS_YEARS = " AND ".join(
 )
 
 
-def in_layers(source: DataFrame) -> DataFrame:
+def having_layer(source: DataFrame) -> DataFrame:
     """The rows that name both a country and a region level."""
     return source.where(_HAS_LAYER)
 
 
+def within_layers(rows: DataFrame, layers: DataFrame) -> DataFrame:
+    """The ``rows`` that belong to one of ``layers``."""
+    return lookup(rows, layers, LAYER, "left_semi")
+
+
 def clean_versions(source: DataFrame) -> DataFrame:
     """The rows that can be sliced, with whole years, closed bounds and the level as text.
 
@@ -33,7 +41,7 @@ def clean_versions(source: DataFrame) -> DataFrame:
     the region id, and ``exported_until``, which differs from ``year_end`` only for an open end.
     """
     return (
-        in_layers(source)
+        having_layer(source)
         .where(_HAS_YEARS)
         .selectExpr(
             "* EXCEPT (level, year_start, year_end)",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronatlas.functions import file_names, geojson, json_text
 from chronatlas.operators import base
-from chronatlas.operators.catalog import within_layers
+from chronatlas.operators.cleaning import within_layers
 from chronatlas.operators.geometry import inspect_geometries, normalize_geometries
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import broadcast_if_small, lookup
@@ -136,18 +136,21 @@ def with_properties(features: DataFrame, names: Sequence[str] = PROPERTIES) -> D
     """Add the named properties of features read from files. One of the wrong JSON type is null."""
     is_object = "IF(startswith(properties, '{'), properties, NULL)"
     parsed = evaluate_once(features, parsed=json_text.read_members(is_object, names))
-    typed = {name: json_text.string_value(f"parsed.{name}") for name in names}
-    typed |= {name: json_text.integer_value(f"parsed.{name}") for name in names if name in _YEARS}
-    return parsed.selectExpr(*features.columns, *(f"{sql} AS {name}" for name, sql in typed.items()))
+
+    def typed(name: str) -> str:
+        read = json_text.integer_value if name in _YEARS else json_text.string_value
+        return f"{read(f'parsed.{name}')} AS {name}"
+
+    return parsed.selectExpr(*features.columns, *map(typed, names))
 
 
 def typed_features(features: DataFrame) -> DataFrame:
     """Features read from files as a table, with typed properties and normal geometry text."""
-    feature_id = """IF(startswith(id, '"'), from_json(concat('[', id, ']'), 'array<string>')[0], NULL)"""
+    decoded_id = "from_json(concat('[', id, ']'), 'array<string>')[0]"
     return normalize_geometries(with_properties(features)).selectExpr(
         "path",
         "int(feature_no) AS feature_no",
-        f"{feature_id} AS feature_id",
+        f"""IF(startswith(id, '"'), {decoded_id}, NULL) AS feature_id""",
         *PROPERTIES,
         "geometry",
     )

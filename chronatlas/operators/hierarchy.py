@@ -51,7 +51,9 @@ def ancestry(resolved: DataFrame) -> DataFrame:
     )
     reach, n_at_reach = 1, None
     while n_at_reach != 0:
-        onward = known.selectExpr("version_id AS via", "ancestor", f"distance + {reach} AS distance")
+        onward = known.selectExpr(
+            "version_id AS via", "ancestor", f"distance + {reach} AS distance"
+        )
         furthest = known.where(f"distance = {reach}").selectExpr("version_id", "ancestor AS via")
         extended = lookup(furthest, onward, ["via"]).where("version_id != ancestor").drop("via")
         reach *= 2

@@ -25,11 +25,11 @@ def unexported_versions(source: DataFrame) -> DataFrame:
         listed_slices(versions), LAYER, "collect_list(struct(slice_start, slice_end)) AS listed"
     )
     first_slice_end = "get(boundaries, int(array_position(boundaries, year_start))) - 1"
-    in_catalog = "exists(listed, s -> year_start <= s.slice_start AND s.slice_end <= exported_until)"
+    covers = "s -> year_start <= s.slice_start AND s.slice_end <= exported_until"
     reason = f"""
         CASE WHEN region_id IS NULL THEN 'no_id'
              WHEN ({first_slice_end} <= exported_until) IS NOT TRUE THEN 'no_slice'
-             WHEN {in_catalog} IS NOT TRUE THEN 'no_catalog_row' END"""
+             WHEN exists(listed, {covers}) IS NOT TRUE THEN 'no_catalog_row' END"""
     placed = lookup(versions, slicing.timelines(versions), LAYER)
     return (
         lookup(placed, broadcast_if_small(listed), LAYER, "left")
@@ -94,9 +94,9 @@ def validity_gaps(versions: DataFrame) -> DataFrame:
         LAYER,
         "collect_list(struct(first_year, last_year)) AS runs",
     )
+    in_gap = "run -> run.first_year <= gap_end AND run.last_year >= gap_start"
     return lookup(gaps, occupied, LAYER).selectExpr(
-        *gaps.columns,
-        "NOT exists(runs, r -> r.first_year <= gap_end AND r.last_year >= gap_start) AS layer_empty",
+        *gaps.columns, f"NOT exists(runs, {in_gap}) AS layer_empty"
     )
 
 

@@ -67,10 +67,14 @@ def adjacency(shapes: DataFrame) -> DataFrame:
         shapes.where(geojson.has_rings("compact")).selectExpr("*", "sha2(compact, 256) AS digest")
     )
     originals = summarize(
-        digested, text, "min(version_id) AS version_id", "first(compact) AS compact", "count(*) AS n"
+        digested,
+        text,
+        "min(version_id) AS version_id",
+        "first(compact) AS compact",
+        "count(*) > 1 AS is_copied",
     )
     rings = materialize(explode_rings(originals))
-    own_segments = ring_segments(rings.where("n > 1").select("version_id", *LAYER, "positions"))
+    own_segments = ring_segments(rings.where("is_copied").select("version_id", *LAYER, "positions"))
     with_itself = own_segments.distinct().selectExpr(
         *SEGMENT, *LAYER, "version_id AS version_a", "version_id AS version_b"
     )
@@ -110,7 +114,8 @@ def contiguous_blocks(rings: DataFrame) -> DataFrame:
         users.selectExpr(island, "version_a AS a", "version_id AS b")
     )
     labels = connected_components(edges).withColumnRenamed("node", "version_id")
-    labelled = join_on(rings.select("version_id", *LAYER).distinct(), labels, ["version_id"], "left")
+    versions = rings.select("version_id", *LAYER).distinct()
+    labelled = join_on(versions, labels, ["version_id"], "left")
     members = materialize(
         labelled.selectExpr("version_id", *LAYER, "coalesce(component, version_id) AS block")
     )

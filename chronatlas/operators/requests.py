@@ -40,7 +40,7 @@ def answer_requests(requests: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def slices_on_offer(versions: DataFrame) -> DataFrame:
-    """Per layer, the ``slices`` that the catalog lists, computed once for ``with_serving_slice``."""
+    """Per layer, the ``slices`` that the catalog lists, ready for ``with_serving_slice``."""
     packed = "collect_list(struct(slice_start, slice_end)) AS slices"
     return broadcast_if_small(summarize(listed_slices(versions), LAYER, packed))
 

@@ -62,9 +62,8 @@ def layer_profile(shapes: DataFrame) -> DataFrame:
         .selectExpr(*LAYER, "positions", "bigint(size(positions)) AS weight")
         .selectExpr(*LAYER, "weight", "posexplode(positions) AS (vertex_no, vertex)")
     )
-    quantiles = (
-        f"percentile_approx(IF(vertex_no = 0, weight, NULL), array(0.5, 0.99), {_QUANTILE_ACCURACY})"
-    )
+    once_per_geometry = "IF(vertex_no = 0, weight, NULL)"
+    quantiles = f"percentile_approx({once_per_geometry}, array(0.5, 0.99), {_QUANTILE_ACCURACY})"
     sketch = f"hll_sketch_agg(xxhash64(vertex), {_SKETCH_BITS})"
     return summarize(
         vertices,

@@ -72,7 +72,7 @@ def timelines(versions: DataFrame, keys: Sequence[str] = LAYER) -> DataFrame:
 
 
 def in_slices(rows: DataFrame, first: str = "year_start", last: str = "year_end") -> DataFrame:
-    """Repeat rows that carry ``boundaries`` for each slice within the years ``first`` to ``last``."""
+    """Repeat rows that carry ``boundaries`` for each slice within ``first`` to ``last``."""
     return (
         rows.selectExpr("*", "posexplode(boundaries) AS (slice_no, slice_start)")
         .selectExpr("* EXCEPT (boundaries)", "get(boundaries, slice_no + 1) - 1 AS slice_end")
@@ -92,13 +92,10 @@ def active_spans(versions: DataFrame, timeline: DataFrame) -> DataFrame:
     without a row per slice. Its ``boundaries`` stay attached.
     """
     keys = [column for column in timeline.columns if column != "boundaries"]
+    last_year = "IF(array_contains(boundaries, year_end + 1L), year_end, try_subtract(year_end, 1))"
     return (
         lookup(versions, timeline, keys)
-        .selectExpr(
-            "*",
-            "year_start AS first_year",
-            "try_subtract(year_end, int(NOT array_contains(boundaries, year_end + 1L))) AS last_year",
-        )
+        .selectExpr("*", "year_start AS first_year", f"{last_year} AS last_year")
         .where("first_year <= last_year")
     )
 

@@ -18,3 +18,11 @@ def greatest_per_group(
     others = ", ".join(column for column in rows.columns if column not in keys)
     chosen = f"max_by(struct({others}), struct({', '.join(order)})) AS chosen"
     return summarize(rows, keys, chosen, *aggregates).selectExpr("* EXCEPT (chosen)", "chosen.*")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any value in ``rows``, but not with their order."""
+    cells = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
+    checksum = f"sum(CAST(xxhash64({cells}) AS decimal(28, 0)))"
+    count, total = rows.selectExpr("count(*)", checksum).first()
+    return f"{count} rows, checksum {total}"

@@ -16,7 +16,9 @@ from chronatlas.plans.tasks import across_cluster
 ROWS_PER_SALT = 500
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on keys that have few rows on both sides, reusing any partitioning by them."""
     return rows.hint("merge").join(other, list(keys), how)
 

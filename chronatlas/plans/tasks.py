@@ -77,6 +77,8 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Like ``map_batches``, for a ``function`` that takes its rows as dictionaries too."""
-    return map_batches(
-        rows, lambda batches: function(row for batch in batches for row in batch.to_pylist()), schema
-    )
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
+        return function(row for batch in batches for row in batch.to_pylist())
+
+    return map_batches(rows, on_batches, schema)

@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronatlas.functions import planar
-from chronatlas.jobs.export import write_catalog
+from chronatlas.jobs.export import forecast_sizes, write_catalog
 from chronatlas.jobs.shrink import MAX_FILE_BYTES
-from chronatlas.operators import base, catalog, features, geometry
+from chronatlas.operators import catalog
 from chronatlas.operators.changes import merged_source, touched_layers
 from chronatlas.operators.cleaning import clean_versions
-from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import broadcast_if_small
 from chronatlas.queries import inputs
-from chronatlas.schemas import LAYER
-from chronatlas.sinks.documents import FEATURE_COLLECTION
 
 
 def region_catalog(
@@ -53,23 +49,15 @@ def catalog_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slice's bounding box and weight, so that a client can frame a map before loading it."""
-    shapes = geometry.valid_geometries(inputs.versions(spark, data_dir, spread=True))
-    boxes = geometry.with_bounds(shapes).where(planar.BOX_IN_RANGE)
-    return summarize(
-        base.weighted_base(inputs.versions(spark, data_dir), boxes),
-        [*LAYER, "slice_start AS year_start", "slice_end AS year_end"],
-        *(f"{end}({end}_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
-        "sum(copies) AS n_features",
-        "sum(copies * n_positions) AS n_positions",
-    )
+    return catalog.slice_extents(inputs.versions(spark, data_dir, spread=True))
 
 
 def estimate_endpoint_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size each endpoint file will have, without writing any, and whether it is oversize."""
-    head, separator, tail = map(len, FEATURE_COLLECTION)
-    return summarize(
-        features.slice_digests(inputs.versions(spark, data_dir, spread=True)),
-        ["path AS endpoint"],
-        "sum(n_features) AS n_features",
-        f"sum(n_bytes + {separator} * n_features) + {head + tail - separator} AS estimated_bytes",
-    ).selectExpr("*", f"estimated_bytes >= {MAX_FILE_BYTES} AS oversize")
+    sizes = forecast_sizes(inputs.versions(spark, data_dir, spread=True))
+    return sizes.selectExpr(
+        "path AS endpoint",
+        "n_features",
+        "size_bytes AS estimated_bytes",
+        f"size_bytes >= {MAX_FILE_BYTES} AS oversize",
+    )

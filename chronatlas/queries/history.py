@@ -33,7 +33,9 @@ def slice_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.slice_turnover(inputs.versions(spark, data_dir, spread=True))
 
 
-def merge_region_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_region_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the source as a region table, merge the edits into it and read it back."""
     source = inputs.source(spark, data_dir)
     table = RegionTable(spark, inputs.workspace(spark, output) / "regions").create(source)

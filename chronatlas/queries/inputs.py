@@ -39,8 +39,8 @@ def versions(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFr
 
 
 def layer_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid geometries of all layers, whatever their years, with the version as ``shape_id``."""
-    rows = cleaning.in_layers(source(spark, data_dir, spread=True))
+    """The valid geometries of all layers, of any year, with the version as ``shape_id``."""
+    rows = cleaning.having_layer(source(spark, data_dir, spread=True))
     return geometry.valid_geometries(rows.selectExpr("version_id AS shape_id", *LAYER, "geometry"))
 
 

@@ -254,7 +254,8 @@ REGION_ANCESTRY = f"""
     chains AS (
         SELECT [version_id] AS chain FROM links
         UNION ALL
-        SELECT list_append(chain, parent_version_id) FROM chains JOIN links ON version_id = chain[-1]
+        SELECT list_append(chain, parent_version_id)
+        FROM chains JOIN links ON version_id = chain[-1]
         WHERE parent_version_id IS NOT NULL AND NOT list_contains(chain, parent_version_id))
     SELECT chain[1] AS version_id, chain[-1] AS ancestor_version_id,
            node_type_slug AS ancestor_slug, CAST(len(chain) - 1 AS INTEGER) AS distance,
@@ -286,7 +287,8 @@ ENVIRONMENT_DRIFT = """
 
 def _files_beside_objects(environment: str) -> str:
     return f"""
-        (SELECT *, 'data/regions/' || path AS object_key FROM ({_FILES}) WHERE path != '.DS_Store') f
+        (SELECT *, 'data/regions/' || path AS object_key
+         FROM ({_FILES}) WHERE path != '.DS_Store') f
         FULL JOIN (SELECT * FROM bucket_objects WHERE environment = '{environment}') o
         USING (object_key)"""
 

@@ -8,8 +8,6 @@ from chronatlas.schemas import LAYER, REGION, SLICE
 from chronatlas.sinks.tables import write_table
 from chronatlas.sources.tables import read_table
 
-_SLICE_YEARS = ("slice_start AS year_start", "slice_end AS year_end")
-
 
 def clean_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The versions that can be sliced. The others are written to a table with their reason."""
@@ -40,7 +38,8 @@ def slice_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every slice with their attributes and raw geometry, as they are exported."""
-    return base.repeat_copies(base.weighted_base(inputs.versions(spark, data_dir))).selectExpr(
+    rows = base.repeat_copies(base.weighted_base(inputs.versions(spark, data_dir)))
+    return base.dated_by_slice(rows).select(
         "version_id",
         "region_id",
         "name",
@@ -49,7 +48,8 @@ def region_base(spark: SparkSession, data_dir: str) -> DataFrame:
         "node_type_name",
         "parent_name",
         "parent_node_type_name",
-        *_SLICE_YEARS,
+        "year_start",
+        "year_end",
         "level",
         "geometry",
     )
@@ -78,8 +78,9 @@ def features_for_request(
 ) -> DataFrame:
     """The GeoJSON features of one layer and range of years, built on demand."""
     versions = inputs.versions(spark, data_dir)
-    return features.features_for_request(versions, country, slug, first_year, last_year).selectExpr(
-        "version_id", "region_id", "name", *_SLICE_YEARS, "geometry", "feature"
+    rows = features.features_for_request(versions, country, slug, first_year, last_year)
+    return base.dated_by_slice(rows).select(
+        "version_id", "region_id", "name", "year_start", "year_end", "geometry", "feature"
     )
 
 

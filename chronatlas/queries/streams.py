@@ -16,7 +16,9 @@ def _run(job: StreamJob, spark: SparkSession, data_dir: str, table: str) -> Data
     return job.catch_up(replay(read_table(spark, data_dir, table), job.home / "inbox"))
 
 
-def stream_merge_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_merge_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The region table after the stream of edits, late and repeated ones included."""
     job = MergeChanges(inputs.source(spark, data_dir), inputs.workspace(spark, output))
     return _run(job, spark, data_dir, "region_changes")

@@ -56,9 +56,8 @@ def write_documents(
         "path", f"coalesce(concat('{layout.separator}', text), '') AS text"
     )
     with folder.temporary("staging") as staging:
-        fragments = materialize(
-            map_batches(separated, partial(_write_fragments, staging, layout), f"{STAGED}, rank int")
-        )
+        write = partial(_write_fragments, staging, layout)
+        fragments = materialize(map_batches(separated, write, f"{STAGED}, rank int"))
         segments = _segments(fragments, layout, layout.head)
         return assemble_files(segments, staging, staging, folder, before_commit)
 

@@ -41,7 +41,7 @@ class RegionTable:
             self._snapshots.append(self._state(pending[-1]), pending[-1])
 
     def _state(self, batch: int | None) -> DataFrame:
-        usable = [number for number in self._snapshots.batches() if batch is None or number <= batch]
+        usable = [taken for taken in self._snapshots.batches() if batch is None or taken <= batch]
         if not usable:
             raise FileNotFoundError("the region table has not been created")
         snapshot = self._snapshots.read(usable[-1], usable[-1]).drop("batch")

@@ -80,7 +80,7 @@ def read_written_features(files: DataFrame, folder: Folder) -> DataFrame:
 
 
 def parse_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For files given as ``path`` and ``content``: their checks, and the features of the 'ok' ones."""
+    """Check files given as ``path`` and ``content``, and read the features of the 'ok' ones."""
     pieces = files.selectExpr("path", "content", "0L AS start", "0L AS first_feature_no")
     checked = materialize(_judge(map_rows(pieces, partial(_descriptions, None), _DESCRIPTION)))
     refused = broadcast_if_small(checked.where("status != 'ok'").select("path"))

@@ -45,8 +45,9 @@ def split_files(files: DataFrame, folder: Folder, piece_bytes: int = PIECE_BYTES
         across_cluster(blocks, "path", "offset"), partial(_scan_blocks, folder, piece_bytes), _BLOCK
     )
     in_order = "(PARTITION BY path ORDER BY offset)"
+    began_inside = f"int((sum(n_quotes) OVER {in_order} - n_quotes) % 2)"
     pieces = (
-        scanned.selectExpr("*", f"readings[int((sum(n_quotes) OVER {in_order} - n_quotes) % 2)] AS r")
+        scanned.selectExpr("*", f"readings[{began_inside}] AS r")
         .selectExpr("*", f"sum(r.depth_change) OVER {in_order} - r.depth_change AS depth")
         .where(f"offset = 0 OR depth + r.depth_after_comma = {_FEATURE_DEPTH}")
         .selectExpr(

@@ -9,7 +9,7 @@ from chronatlas.plans.joins import join_on
 from chronatlas.schemas import EXPORT_REQUESTS, SLICE
 from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import StreamJob, within_times_of
+from chronatlas.streaming.runner import StreamJob, between_times_of
 
 _COUNTS = """
     request_day date, country string, node_type_slug string, slice_start int, slice_end int,
@@ -33,9 +33,8 @@ class RequestDemand(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self._seen.append(batch, number)
         arrived = self._seen.read(number, number)
-        earlier = within_times_of(
-            self._seen.read(last=number - 1), "requested_at", arrived, "requested_at", "requested_at"
-        )
+        same_times = f"requested_at {between_times_of(arrived, 'requested_at', 'requested_at')}"
+        earlier = self._seen.read(last=number - 1).where(same_times)
         seen_before = earlier.select("request_id").distinct()
         fresh = join_on(arrived.distinct(), seen_before, ["request_id"], "left_anti")
         counts = summarize(
@@ -46,4 +45,5 @@ class RequestDemand(StreamJob):
         self._counts.append(counts, number)
 
     def result(self) -> DataFrame:
-        return summarize(self._counts.read(), ["request_day", *SLICE], "sum(n_requests) AS n_requests")
+        per_batch = self._counts.read()
+        return summarize(per_batch, ["request_day", *SLICE], "sum(n_requests) AS n_requests")

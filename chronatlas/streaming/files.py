@@ -1,4 +1,4 @@
-"""Following a stream of arriving files, each a row with ``path``, ``modified_at`` and ``content``."""
+"""Following a stream of arriving files: rows with ``path``, ``modified_at`` and ``content``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from chronatlas.functions import file_names
 from chronatlas.jobs.publish import publish_contents
 from chronatlas.operators.features import typed_features
 from chronatlas.operators.publishing import KEY_PREFIX, NEEDS_UPLOAD, check_environment
-from chronatlas.plans.joins import join_on
+from chronatlas.plans.joins import broadcast_if_small, join_on
 from chronatlas.sinks.tables import BatchTable
 from chronatlas.sources.feature_files import one_row_per_file, parse_contents
 from chronatlas.storage import Folder
@@ -59,9 +59,14 @@ class PublishFiles(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         if number in self._uploads.batches():
             return
-        done = self.result().selectExpr(f"substring(object_key, {len(KEY_PREFIX) + 1}) AS path")
-        files = join_on(batch.where(file_names.is_geojson("path")), done, ["path"], "left_anti")
-        after = publish_contents(files, self._objects, self._environment, self._bucket)
+        files = batch.where(file_names.is_geojson("path"))
+        arrived = broadcast_if_small(
+            files.selectExpr("path", f"concat('{KEY_PREFIX}', path) AS object_key")
+        )
+        listed = join_on(self._objects, arrived, ["object_key"], "left_semi")
+        done = broadcast_if_small(join_on(self.result(), arrived, ["object_key"]).select("path"))
+        pending = join_on(files, done, ["path"], "left_anti")
+        after = publish_contents(pending, listed, self._environment, self._bucket)
         self._uploads.append(after.where(NEEDS_UPLOAD), number)
 
     def result(self) -> DataFrame:

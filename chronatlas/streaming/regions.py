@@ -37,7 +37,7 @@ class MergeChanges(StreamJob):
 
 
 class LiveCatalog(StreamJob):
-    """Keeps the catalog of ``source`` current, slicing anew only the layers that a batch touches."""
+    """Keeps the catalog of ``source`` current, slicing anew only the layers a batch touches."""
 
     def __init__(self, source: DataFrame, home: Folder):
         super().__init__(home)

@@ -61,12 +61,12 @@ def replay(rows: DataFrame, inbox: Folder, n_batches: int = 3) -> DataFrame:
     return read_deliveries(spark, inbox, rows.schema, files_per_batch)
 
 
-def within_times_of(rows: DataFrame, column: str, others: DataFrame, first: str, last: str):
-    """The ``rows`` whose ``column`` lies between the least ``first`` and greatest ``last`` of ``others``.
+def between_times_of(rows: DataFrame, first: str, last: str) -> str:
+    """SQL's ``BETWEEN`` for the time from the least ``first`` to the greatest ``last`` of ``rows``.
 
-    The bounds become literals, which lets the scan of a growing log skip its older files.
+    The bounds are literals, which lets the scan of a growing log skip its older files.
     """
-    low, high = others.selectExpr(
+    low, high = rows.selectExpr(
         f"coalesce(unix_micros(min({first})), 1)", f"coalesce(unix_micros(max({last})), 0)"
     ).first()
-    return rows.where(f"{column} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})")
+    return f"BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"

@@ -4,8 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronatlas.operators.catalog import within_layers
-from chronatlas.operators.cleaning import in_layers
+from chronatlas.operators.cleaning import having_layer, within_layers
 from chronatlas.plans.grouping import greatest_per_group, summarize
 from chronatlas.plans.joins import lookup
 from chronatlas.plans.ordering import number_runs
@@ -13,7 +12,7 @@ from chronatlas.plans.scratch import materialize
 from chronatlas.schemas import LAYER
 from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import StreamJob, within_times_of
+from chronatlas.streaming.runner import StreamJob, between_times_of
 
 QUIET = timedelta(minutes=30)
 
@@ -40,14 +39,16 @@ class ExportTriggers(StreamJob):
         self._triggers = BatchTable(spark, home / "triggers", _TRIGGERS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._edits.append(in_layers(batch), number)
+        self._edits.append(having_layer(batch), number)
         bursts = materialize(self._bursts_touched_by(number))
         slots = bursts.selectExpr(
             "*", f"explode(sequence({self._slot('first_at')}, {self._slot('last_at')})) AS slot"
         )
-        nearby = within_times_of(
-            self._edits.read(last=number), "changed_at", bursts, "first_at", "last_at"
-        ).selectExpr("* EXCEPT (batch)", f"{self._slot('changed_at')} AS slot")
+        nearby = (
+            self._edits.read(last=number)
+            .where(f"changed_at {between_times_of(bursts, 'first_at', 'last_at')}")
+            .selectExpr("* EXCEPT (batch)", f"{self._slot('changed_at')} AS slot")
+        )
         counted = summarize(
             lookup(nearby.distinct(), slots, [*LAYER, "slot"]),
             _BURST,
@@ -69,7 +70,8 @@ class ExportTriggers(StreamJob):
             "min(changed_at) AS first_at",
             "max(changed_at) AS last_at",
         ).drop("slot")
-        known = within_layers(self._triggers.read(last=number - 1), arrived.select(*LAYER).distinct())
+        layers = arrived.select(*LAYER).distinct()
+        known = within_layers(self._triggers.read(last=number - 1), layers)
         merged = summarize(
             self._chained(arrived.union(known.select(*arrived.columns))),
             [*LAYER, "run_no"],

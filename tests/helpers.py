@@ -124,15 +124,16 @@ def assert_same_rows(result, expected, inexact=()):
     actual_keys, expected_keys = Counter(map(key, actual)), Counter(map(key, expected))
     unexpected, missing = actual_keys - expected_keys, expected_keys - actual_keys
     if unexpected or missing:
-        raise AssertionError(
-            f"{unexpected.total()} unexpected, such as {[row[:900] for row in sorted(unexpected)[:3]]}\n"
-            f"{missing.total()} missing, such as {[row[:900] for row in sorted(missing)[:3]]}"
-        )
+        raise AssertionError(f"unexpected: {_examples(unexpected)}\nmissing: {_examples(missing)}")
     for got, wanted in zip(sorted(actual, key=key), sorted(expected, key=key)) if inexact else ():
         for name in inexact:
             assert math.isclose(got[name], wanted[name], rel_tol=1e-7, abs_tol=1e-13), (got, wanted)
 
 
+def _examples(rows):
+    return f"{rows.total()} rows, such as {[row[:900] for row in sorted(rows)[:3]]}"
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC)

@@ -12,6 +12,7 @@ from tests.model.tables import LAYER, REGION, distinct, filled, grouped, pick, r
 
 NAMES = ("name", "biome", "node_type_name", "parent_name", "parent_node_type_name")
 PREFIX = "data/regions/"
+SAFE = re.compile(r"[\w-]+", re.ASCII)
 
 
 def feature(row):
@@ -30,7 +31,7 @@ def export(source, codes=None):
         (row["endpoint_geojson"], values(row, LAYER + YEARS))
         for row in slices.catalog(source)
         if codes is None or row["country_code"] in codes
-        if all(re.fullmatch(r"[\w-]+", row[c], re.ASCII) for c in ("country_code", "node_type_slug"))
+        if SAFE.fullmatch(row["country_code"]) and SAFE.fullmatch(row["node_type_slug"])
     }
     files = defaultdict(list)
     for endpoint, key in wanted:
@@ -121,7 +122,9 @@ def estimate_endpoint_sizes(t):
 
 
 def extract_all_regions(t):
-    listed = {"path": "metadata.json", "kind": "catalog", "n_records": len(slices.catalog(t.source))}
+    listed = {
+        "path": "metadata.json", "kind": "catalog", "n_records": len(slices.catalog(t.source))
+    }
     yield listed | dict.fromkeys(("n_regions", "n_null_geometry", "n_positions"))
     for path, rows in extract(t.source).items():
         yield _statistics(rows) | {
@@ -226,7 +229,8 @@ def catalog_file_audit(t):
 
 
 def exported_feature_drift(t):
-    known, shown = grouped(slices.clean(t.source), *REGION), grouped(slices.shown(t.source), *REGION)
+    known = grouped(slices.clean(t.source), *REGION)
+    shown = grouped(slices.shown(t.source), *REGION)
     for item in read_feature_files(t):
         region, year = values(item, REGION), item["year_end"]
         stays = shown.get(region, []) if year is not None else []
@@ -239,12 +243,16 @@ def exported_feature_drift(t):
             "renamed": row.get("name") != item["name"],
         }
         verdict = next((name for name, applies in verdicts.items() if applies), "current")
-        yield pick(item, "path", "feature_no") | {"verdict": verdict, "version_id": row.get("version_id")}
+        yield pick(item, "path", "feature_no") | {
+            "verdict": verdict, "version_id": row.get("version_id")
+        }
 
 
 def rebuild_versions_from_files(t):
     content = (*REGION, "name", "geometry")
-    usable = [r for r in filled(read_feature_files(t), *REGION, *YEARS) if r[YEARS[0]] <= r[YEARS[1]]]
+    usable = [
+        r for r in filled(read_feature_files(t), *REGION, *YEARS) if r[YEARS[0]] <= r[YEARS[1]]
+    ]
     for rows in grouped(usable, *content).values():
         for run in runs(rows, *YEARS):
             yield pick(run[0], *content, "year_start") | {
@@ -339,5 +347,6 @@ def publish_files(t, environment="production"):
 
 def stream_publish_files(t):
     for row in publish_files(t, "review"):
-        if row["object_key"].endswith(".geo.json") and row["action"] not in ("skipped", "untouched"):
+        is_uploaded = row["action"] not in ("skipped", "untouched")
+        if is_uploaded and row["object_key"].endswith(".geo.json"):
             yield row

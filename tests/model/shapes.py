@@ -79,8 +79,8 @@ def duplicate_geometries(t):
         pieces = (p if k == "point" else geometry.segments(p) for *_, k, p in geometry.paths(text))
         return frozenset().union(*pieces) or None
 
-    rows = [r | {"shape": shape(r["geometry"])} for r in t.source]
-    for group in grouped(filled(rows, "country", "region_id", "shape"), "country", "shape").values():
+    rows = [r | {"shape": shape(r["geometry"])} for r in filled(t.source, "country", "region_id")]
+    for group in grouped(filled(rows, "shape"), "country", "shape").values():
         counts = {
             "first_version_id": min(row["version_id"] for row in group),
             "n_versions": len(group),
@@ -102,7 +102,8 @@ def snap_vertices(t):
     for layer, shapes in layers(t):
         uses = borders.border_positions(shapes)
         for position, target in borders.grid_moves(shapes).items():
-            yield layer | _named("", position) | _named("snapped_", target) | {"n_uses": uses[position]}
+            move = _named("", position) | _named("snapped_", target)
+            yield layer | move | {"n_uses": uses[position]}
 
 
 def snap_by_distance(t):
@@ -133,7 +134,8 @@ def _arc_ends(arc):
 def cut_arcs(t):
     for _, found in layer_borders(t):
         for *address, arc in found.arcs:
-            yield dict(zip(("version_id", "part_no", "ring_no", "arc_no"), address)) | _arc_ends(arc)
+            place = dict(zip(("version_id", "part_no", "ring_no", "arc_no"), address))
+            yield place | _arc_ends(arc)
 
 
 def shared_arcs(t):
@@ -169,7 +171,9 @@ def simplification_loss(t):
             "n_geometries": len(old),
             "positions_before": _count_positions(old),
             "positions_after": _count_positions(new),
-            "rings_lost": sum(len(geometry.rings(a)) - len(geometry.rings(b)) for a, b in zip(old, new)),
+            "rings_lost": sum(
+                len(geometry.rings(a)) - len(geometry.rings(b)) for a, b in zip(old, new)
+            ),
             "area_before": sum(a for a, _ in areas),
             "area_after": sum(b for _, b in areas),
             "n_distorted": sum(a >= 1e-9 and abs(a - b) > a / 10 for a, b in areas),
@@ -287,7 +291,8 @@ def locate_points(t):
         first = bisect_left(sites, box["min_x"], key=lambda site: site[0][0])
         last = bisect_right(sites, box["max_x"], key=lambda site: site[0][0])
         for place, id_, country in sites[first:last]:
-            if box["min_y"] <= place[1] <= box["max_y"] and geometry.contains(area["geometry"], place):
+            in_box = box["min_y"] <= place[1] <= box["max_y"]
+            if in_box and geometry.contains(area["geometry"], place):
                 yield {
                     "site_version_id": id_,
                     "area_version_id": area["version_id"],

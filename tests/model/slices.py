@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
+from operator import itemgetter
 
 from tests.model import geometry
 from tests.model.tables import LAYER, REGION, distinct, filled, grouped, pick, runs, values, without
@@ -22,11 +23,12 @@ def clean(source):
     rows = []
     for raw in filled(source, *LAYER):
         level = raw["level"]
+        has_level = level is not None and -(2**63) <= level < 2**63
         rows.append(
             raw
             | {
                 "country_code": raw["region_id"] and raw["region_id"][:2],
-                "level": str(int(level)) if level is not None and -(2**63) <= level < 2**63 else None,
+                "level": str(int(level)) if has_level else None,
                 "year_start": _year(raw["year_start"], 1),
                 "year_end": _year(raw["year_end"], 10000),
                 "raw": raw,
@@ -39,7 +41,9 @@ def _slices(rows):
     boundaries = sorted({row[year] for row in rows for year in YEARS})
     for start, following in pairwise(boundaries):
         bounds = {"slice_start": start, "slice_end": following - 1}
-        active = [r | bounds for r in rows if r["year_start"] <= start < following <= r["year_end"] + 1]
+        active = [
+            r | bounds for r in rows if r["year_start"] <= start < following <= r["year_end"] + 1
+        ]
         yield bounds, active
 
 
@@ -64,16 +68,15 @@ def catalog(source):
     for group in grouped(filled(base(source), "geometry"), *CATALOG_KEY).values():
         row = pick(group[0], *CATALOG_KEY)
         name = "/{node_type_slug}-{year_start}-{year_end}.geo.json".format(**row)
-        rows.append(
-            row | {"regions_count": len(group), "endpoint_geojson": row["country_code"].lower() + name}
-        )
+        endpoint = row["country_code"].lower() + name
+        rows.append(row | {"regions_count": len(group), "endpoint_geojson": endpoint})
     return sorted(rows, key=lambda row: [(v is None, v) for v in values(row, CATALOG_KEY)])
 
 
 def shown(source):
     groups = grouped(filled(contents(source), "region_id"), *REGION, "slice_start").values()
     return [
-        max(group, key=lambda row: (row["year_start"], row["version_id"])) | {"n_versions": len(group)}
+        max(group, key=itemgetter("year_start", "version_id")) | {"n_versions": len(group)}
         for group in groups
     ]
 
@@ -93,7 +96,9 @@ def merged(t):
 
 
 def clean_versions(t):
-    return [pick(r, "version_id", *REGION, "country_code", "level", *YEARS) for r in clean(t.source)]
+    return [
+        pick(r, "version_id", *REGION, "country_code", "level", *YEARS) for r in clean(t.source)
+    ]
 
 
 def slice_boundaries(t):
@@ -197,7 +202,9 @@ def catalog_count_gaps(t):
             yield without(row, "endpoint_geojson") | {
                 "n_features": len(exported),
                 "n_null_geometry": len(exported) - len(drawn),
-                "n_other_rows": sum(values(r, CATALOG_KEY) != values(row, CATALOG_KEY) for r in drawn),
+                "n_other_rows": sum(
+                    values(r, CATALOG_KEY) != values(row, CATALOG_KEY) for r in drawn
+                ),
             }
 
 
@@ -208,7 +215,8 @@ def catalog_change_impact(t):
     )
     for key in before | after:
         if before.get(key) != after.get(key):
-            change = "added" if key not in before else "removed" if key not in after else "recounted"
+            if_known = "recounted" if key in after else "removed"
+            change = if_known if key in before else "added"
             counts = {"count_before": before.get(key), "count_after": after.get(key)}
             yield dict(zip(CATALOG_KEY, key)) | {"change": change} | counts
 
@@ -219,7 +227,8 @@ def slice_extents(t):
     for group in grouped(rows, *LAYER, *YEARS).values():
         xs, ys = zip(*(p for row in group for p in geometry.positions(row["geometry"])))
         box = {"min_x": min(xs), "min_y": min(ys), "max_x": max(xs), "max_y": max(ys)}
-        yield pick(group[0], *LAYER, *YEARS) | box | {"n_features": len(group), "n_positions": len(xs)}
+        weight = {"n_features": len(group), "n_positions": len(xs)}
+        yield pick(group[0], *LAYER, *YEARS) | box | weight
 
 
 def unexported_versions(t):
@@ -240,9 +249,10 @@ def unexported_versions(t):
 
 
 def overlapping_versions(t):
+    active = filled(contents(t.source), "region_id")
     together = [
         a | {"other": b["version_id"], "other_raw": b["raw"]}
-        for rows in grouped(filled(contents(t.source), "region_id"), *REGION, "slice_start").values()
+        for rows in grouped(active, *REGION, "slice_start").values()
         for a, b in combinations(sorted(rows, key=lambda row: row["version_id"]), 2)
     ]
     for (a, b), rows in grouped(together, "version_id", "other").items():
@@ -269,7 +279,10 @@ def validity_gaps(t):
 
 
 def coalesce_versions(t):
-    rows = [r | {"shape": geometry.normal(r["geometry"])} for r in filled(contents(t.source), "region_id")]
+    rows = [
+        r | {"shape": geometry.normal(r["geometry"])}
+        for r in filled(contents(t.source), "region_id")
+    ]
     names = ("name", "biome", "node_type_name", "parent_name", "parent_node_type_name")
     for group in grouped(rows, *REGION, *names, "level", "shape").values():
         for run in runs(group, "slice_start", "slice_end"):
@@ -286,7 +299,8 @@ def slice_turnover(t):
     for layer, slices in grouped(time_slices(t), *LAYER).items():
         for pair in pairwise(slices):
             old, new = (
-                {row["region_id"]: row for row in maps.get((*layer, s["slice_start"]), [])} for s in pair
+                {row["region_id"]: row for row in maps.get((*layer, s["slice_start"]), [])}
+                for s in pair
             )
             kept = [(old[id_], new[id_]) for id_ in old.keys() & new.keys()]
             yield pick(pair[1], *LAYER, "slice_start") | {
@@ -295,7 +309,8 @@ def slice_turnover(t):
                 "n_kept": len(kept),
                 "n_renamed": sum(a["name"] != b["name"] for a, b in kept),
                 "n_reshaped": sum(
-                    geometry.normal(a["geometry"]) != geometry.normal(b["geometry"]) for a, b in kept
+                    geometry.normal(a["geometry"]) != geometry.normal(b["geometry"])
+                    for a, b in kept
                 ),
             }
 
@@ -330,8 +345,9 @@ def stream_export_triggers(t):
 
 
 def stream_request_demand(t):
+    unserved = (None, None)
     counts = Counter(
-        (request["requested_at"].date(), *values(request, LAYER), *min(slices, default=(None, None)))
+        (request["requested_at"].date(), *values(request, LAYER), *min(slices, default=unserved))
         for request, slices in _served(t, catalog(t.source))
     )
     columns = ("request_day", *LAYER, "slice_start", "slice_end", "n_requests")

@@ -24,7 +24,9 @@ def lattice_shape(chance, size=6, jitter=0):
     """Paths on a coarse lattice, so that they share, repeat, retrace and cross positions."""
 
     def position():
-        return tuple(chance.randrange(size) + chance.randint(-jitter, jitter) * 1.3e-7 for _ in "xy")
+        return tuple(
+            chance.randrange(size) + chance.randint(-jitter, jitter) * 1.3e-7 for _ in "xy"
+        )
 
     def ring():
         corners = [position() for _ in range(chance.randint(3, 7))]
@@ -78,7 +80,9 @@ def _source(chance):
         rows.append(chance.choice(rows) | {"version_id": id_} | (years if id_ % 2 else {}))
     loop = [(0, 0), (4, 0), (5, 3), (2, 5), (-1, 3)]
     wound = [closed(*loop), closed(*loop * 2), closed((9, 9), (8, 9), (9, 9), (8, 9))]
-    return rows + [version(700 + n, geometry=shape("Polygon", [ring])) for n, ring in enumerate(wound)]
+    return rows + [
+        version(700 + n, geometry=shape("Polygon", [ring])) for n, ring in enumerate(wound)
+    ]
 
 
 def _changes(chance, source):
@@ -87,7 +91,9 @@ def _changes(chance, source):
         old = chance.choice(source[:90])
         edits = [old, old | {"name": "RENAMED"}, old | {"node_type_slug": "former"}]
         edits += [random_version(chance, id_) for id_ in (old["version_id"], 900 + change_id % 9)]
-        moment = NOON + timedelta(minutes=15 * chance.randrange(24), microseconds=chance.randrange(2))
+        moment = NOON + timedelta(
+            minutes=15 * chance.randrange(24), microseconds=chance.randrange(2)
+        )
         op = chance.choice(["insert", "update", "update", "delete"])
         rows.append(chance.choice(edits) | {"change_id": change_id, "changed_at": moment, "op": op})
     return rows + chance.sample(rows, 30)
@@ -98,7 +104,7 @@ def _requests(chance):
     rows = [
         {
             "request_id": id_,
-            "requested_at": NOON + timedelta(hours=12 * chance.randrange(4), microseconds=-(id_ % 2)),
+            "requested_at": NOON + timedelta(days=chance.randrange(4) / 2, microseconds=-(id_ % 2)),
             "country": chance.choice([*COUNTRIES, "%"]),
             "node_type_slug": chance.choice(SLUGS),
             "year_start": chance.choice(years),
@@ -123,7 +129,8 @@ STRANGE_FEATURES = [
     {"id": 7, "geometry": "text", "properties": None, "bbox": [0, 0, 1, 1]},
     {"id": 'q"é\n', "geometry": None, "properties": [1]},
     {"properties": {"name": 5, "Name": "x", "year_start": 2019.0, "year_end": "2020", "é\"": {}}},
-    {"properties": {"region_id": ["a"], "country": True, "year_start": 2**31, "year_end": -(2**31)}},
+    {"properties": {"region_id": ["a"], "country": True}},
+    {"properties": {"year_start": 2**31, "year_end": -(2**31)}},
     {"properties": {}, "geometry": {"type": "Point", "coordinates": [1e-7, 2]}},
 ]
 
@@ -162,9 +169,10 @@ def _files(chance, source):
         document = json.loads(collection_text([files.feature(row) for row in exported[path]]))
         style = chance.choice([{}, {"ensure_ascii": False}, {"indent": 2}, {"sort_keys": True}])
         contents[path] = json.dumps(document, **style)
+    tick = timedelta(microseconds=1)
     return [
-        {"path": path, "modified_at": NOON + timedelta(microseconds=chance.randint(-1, 1)), "content": c}
-        for path, c in contents.items()
+        {"path": path, "modified_at": NOON + chance.randint(-1, 1) * tick, "content": content}
+        for path, content in contents.items()
     ]
 
 

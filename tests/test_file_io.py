@@ -54,7 +54,9 @@ def test_a_file_reads_the_same_in_pieces(spark, place, piece_bytes):
     checked = check_files(list_files(spark, folder), folder, piece_bytes)
     assert checked.where("path = 'sound'").count() > 10
 
-    expected = {path: model.check(path, text) for path, text in (contents | {"not text": ""}).items()}
+    expected = {
+        path: model.check(path, text) for path, text in (contents | {"not text": ""}).items()
+    }
     statuses = one_row_per_file(checked).select("path", "status").collect()
     assert sorted(statuses) == sorted((path, file["status"]) for path, file in expected.items())
     features = read_features(checked.where("status != 'broken'"), folder)

@@ -16,7 +16,9 @@ from tests.model.tables import grouped
 
 
 def test_a_lookup_splits_its_hot_key(spark):
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "1 AS kind")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id) AS key", "1 AS kind"
+    )
     totals = rows.groupBy("key", "kind").count()
     eager_to_split = {
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -68,11 +70,12 @@ def test_the_threshold_is_exact(spark, percent, values_per_task):
         "single": [3.0],
     }
     values = spark.createDataFrame(
-        [(key, value) for key, group in groups.items() for value in group], "key string, value double"
+        [(key, value) for key, group in groups.items() for value in group],
+        "key string, value double",
     )
     expected = [
-        {"key": key, "n_values": len(group), "threshold": sorted(group)[-len(group) * percent // 100]}
-        for key, group in groups.items()
+        {"key": key, "n_values": len(some), "threshold": sorted(some)[-len(some) * percent // 100]}
+        for key, some in groups.items()
     ]
     assert_same_rows(top_share_threshold(values, ["key"], percent, 1234, values_per_task), expected)
 

@@ -35,12 +35,13 @@ def test_publishing_copies_bytes_and_deletes_nothing(spark, place):
     contents = {"grown": b"\x00\xff", "xa/.DS_Store": b"", "xa/é.geo.json": "é".encode()}
     folder = put_files(place / "export", contents | {".DS_Store": b"left out"})
 
-    first = publish_folder(folder, list_bucket(spark, bucket, "review"), "review", bucket).collect()
+    objects = list_bucket(spark, bucket, "review")
+    first = publish_folder(folder, objects, "review", bucket).collect()
     assert files_in(bucket / "data/regions") == contents | {"old": b"old"}
     assert ("data/regions/grown", "resized", 2, hashlib.md5(b"\x00\xff").hexdigest()) in first
 
     before = identities(bucket)
-    second = publish_folder(folder, list_bucket(spark, bucket, "review"), "review", bucket).collect()
+    second = publish_folder(folder, objects, "review", bucket).collect()
     assert {row.action for row in second} == {"skipped", "untouched"}
     assert identities(bucket) == before
 

@@ -20,12 +20,15 @@ def test_dense_lines_link_only_where_two_positions_come_close_enough(spark):
         along = (chance.uniform(0, 2) for _ in range(250))
         return [(t + offset / math.sqrt(2), t - offset / math.sqrt(2)) for t in along]
 
-    positions = diagonal(0) + diagonal(1.00001) + diagonal(2) + [(1e300, 0.0), (1e300, 0.9), (9.0, 9.0)]
+    positions = diagonal(0) + diagonal(1.00001) + diagonal(2)
+    positions += [(1e300, 0.0), (1e300, 0.9), (9.0, 9.0)]
     links = [pair for pair in combinations(positions, 2) if math.dist(*pair) < 1]
     clusters = [cluster for cluster in components(positions, links) if len(cluster) > 1]
     assert sorted(map(len, clusters)) == [2, 250, 500]
 
-    vertices = spark.createDataFrame([(0, *p) for p in positions * 2], "layer int, x double, y double")
+    vertices = spark.createDataFrame(
+        [(0, *p) for p in positions * 2], "layer int, x double, y double"
+    )
     assert sorted(distance_clusters(vertices, ["layer"], 1.0).collect()) == sorted(
         (0, *position, *min(cluster), len(cluster)) for cluster in clusters for position in cluster
     )
