@@ -46,7 +46,7 @@ def _snapshot(spark: SparkSession, given: argparse.Namespace) -> bool:
 
 def _extract(spark: SparkSession, given: argparse.Namespace) -> bool:
     """Write the catalog, the endpoint files and the combined files, or resume doing so."""
-    source = read_parquet(spark, given.source, REGION_VERSIONS)
+    source = read_parquet(spark, given.source, REGION_VERSIONS, spread=True)
     extract = Extract(source, given.folder, given.log, given.country_codes, given.base_url)
     print(f"{extract.run().count()} files, {extract.n_failed_levels} levels failed")
     return extract.n_failed_levels == 0
@@ -74,7 +74,7 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> bool:
 
 def _release(spark: SparkSession, given: argparse.Namespace) -> bool:
     """Extract, simplify and publish."""
-    source = read_parquet(spark, given.source, REGION_VERSIONS)
+    source = read_parquet(spark, given.source, REGION_VERSIONS, spread=True)
     target = (_objects(spark, given), given.environment, given.bucket)
     after = release(source, given.folder, given.log, *target, given.base_url, given.max_bytes)
     _tally(after, "action")

@@ -38,6 +38,9 @@ LACKS_GEOMETRY = "(coalesce(geometry, 'null') = 'null')"
 
 _SLICE_YEARS = """concat(', "year_end": ', slice_end, ', "year_start": ', slice_start, ', ')"""
 _FEATURE = f"concat(before_years, {_SLICE_YEARS}, after_years)"
+_ENDPOINT = file_names.endpoint("country_code", "node_type_slug", "slice_start", "slice_end")
+_PATH = f"{_ENDPOINT} AS path"
+_IS_WRITABLE = " AND ".join(map(file_names.is_safe, ("country_code", "node_type_slug")))
 
 
 def _with_templates(rows: DataFrame) -> DataFrame:
@@ -61,9 +64,7 @@ def endpoints(versions: DataFrame, country_codes: Sequence[str] | None = None) -
     listed = base.listed_slices(versions, ["country_code"])
     if country_codes is not None:
         listed = listed.where(F.col("country_code").isin(list(country_codes)))
-    path = file_names.endpoint("country_code", "node_type_slug", "slice_start", "slice_end")
-    safe = " AND ".join(map(file_names.is_safe, ("country_code", "node_type_slug")))
-    return summarize(listed, [*SLICE, f"{path} AS path"], f"bool_or({safe}) AS is_writable")
+    return summarize(listed, [*SLICE, _PATH], f"bool_or({_IS_WRITABLE}) AS is_writable")
 
 
 def feature_records(versions: DataFrame, targets: DataFrame) -> DataFrame:
@@ -106,8 +107,10 @@ def slice_digests(versions: DataFrame) -> DataFrame:
 
     Gives ``n_features``, their ``n_bytes`` and a ``checksum`` that does not depend on their order.
     """
-    weighed = _with_templates(versions).selectExpr(
+    claimed = f"IF(geometry IS NOT NULL AND {_IS_WRITABLE}, country_code, NULL) AS claimed_code"
+    weighed = _with_templates(versions.selectExpr("*", claimed)).selectExpr(
         *LAYER,
+        "claimed_code",
         "region_id",
         "year_start",
         "exported_until",
@@ -120,8 +123,13 @@ def slice_digests(versions: DataFrame) -> DataFrame:
         "sum(copies) AS n_features",
         f"sum(copies * n_bytes) + sum(copies) * length({_SLICE_YEARS}) AS n_bytes",
         "sum(copies * CAST(xxhash64(hash, slice_start, slice_end) AS decimal(19, 0))) AS checksum",
+        "collect_set(claimed_code) AS codes",
+    )
+    return (
+        digests.selectExpr("* EXCEPT (codes)", "explode(codes) AS country_code")
+        .selectExpr("* EXCEPT (country_code)", _PATH)
+        .distinct()
     )
-    return lookup(endpoints(versions).where("is_writable").drop("is_writable"), digests, SLICE)
 
 
 def feature_text(geometry: str = "geometry", properties: str = "properties") -> str:

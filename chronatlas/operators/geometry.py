@@ -24,9 +24,19 @@ def valid_geometries(rows: DataFrame) -> DataFrame:
     return inspect_geometries(rows).where("status = 'valid'").drop("geometry", "status")
 
 
-def invalid_geometries(rows: DataFrame) -> DataFrame:
-    """The rows whose geometry text cannot be exported, with its ``status``."""
-    return inspect_geometries(rows).where("status NOT IN ('valid', 'missing')").drop("compact")
+def validate_geometries(rows: DataFrame) -> DataFrame:
+    """Add ``status`` and, for a valid geometry, ``geometry_type``, ``n_positions``, ``in_range``.
+
+    Only invalid texts are kept as ``geometry``.
+    """
+    return with_bounds(inspect_geometries(rows)).selectExpr(
+        *rows.drop("geometry").columns,
+        "status",
+        f"{geojson.type_of('compact')} AS geometry_type",
+        "n_positions",
+        f"{planar.BOX_IN_RANGE} AS in_range",
+        "IF(status = 'valid', NULL, geometry) AS geometry",
+    )
 
 
 def normalize_geometries(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from chronatlas.operators import catalog
 from chronatlas.operators.changes import merged_source, touched_layers
 from chronatlas.operators.cleaning import clean_versions
 from chronatlas.plans.joins import broadcast_if_small
+from chronatlas.plans.tasks import side_by_side
 from chronatlas.queries import inputs
 
 
@@ -40,9 +41,10 @@ def catalog_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pending edits would change the catalog. Only the layers they touch are sliced."""
     source, changes = inputs.source(spark, data_dir), inputs.changes(spark, data_dir)
     layers = broadcast_if_small(touched_layers(source, changes))
-    before, after = (
-        catalog.catalog_of_layers(clean_versions(state), layers)
-        for state in (source, merged_source(source, changes))
+    before, after = side_by_side(
+        spark,
+        lambda: catalog.catalog_of_layers(clean_versions(source), layers),
+        lambda: catalog.catalog_of_layers(clean_versions(merged_source(source, changes)), layers),
     )
     return catalog.catalog_differences(before, after)
 

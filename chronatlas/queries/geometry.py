@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronatlas.functions import geojson, planar
+from chronatlas.functions import geojson
+from chronatlas.jobs.export import report_invalid_geometries
 from chronatlas.operators import geometry, shape_checks
 from chronatlas.plans.scratch import materialize
 from chronatlas.queries import inputs
-from chronatlas.sinks.tables import write_table
 
 
 def _geometries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,18 +19,8 @@ def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_geometries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each geometry can be exported. Those that cannot are quarantined with their text."""
-    checked = materialize(
-        geometry.with_bounds(geometry.inspect_geometries(_geometries(spark, data_dir))).selectExpr(
-            "version_id",
-            "status",
-            f"{geojson.type_of('compact')} AS geometry_type",
-            "n_positions",
-            f"{planar.BOX_IN_RANGE} AS in_range",
-            "IF(status = 'valid', NULL, geometry) AS geometry",
-        )
-    )
-    quarantined = checked.where("geometry IS NOT NULL").select("version_id", "status", "geometry")
-    write_table(quarantined, inputs.workspace(spark, output) / "invalid_geometries")
+    checked = materialize(geometry.validate_geometries(_geometries(spark, data_dir)))
+    report_invalid_geometries(checked, inputs.workspace(spark, output))
     return checked.drop("geometry")
 
 

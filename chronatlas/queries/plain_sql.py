@@ -98,6 +98,8 @@ REGION_BASE = _using(
     counted=f"SELECT *, count(*) OVER ({_SAME_REGION_AND_SLICE}) AS copies FROM ({_CONTENTS})",
 )
 
+REGION_BASE_ONCE = f"SELECT *, count(*) AS copies FROM ({REGION_BASE}) GROUP BY ALL"
+
 _SLICE_SIZES = f"""
     SELECT country, node_type_slug, year_start, year_end,
            count(*) AS n_features, count(geometry) AS n_drawn

@@ -38,8 +38,12 @@ def slice_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every slice with their attributes and raw geometry, as they are exported."""
-    rows = base.repeat_copies(base.weighted_base(inputs.versions(spark, data_dir)))
-    return base.dated_by_slice(rows).select(
+    return base.repeat_copies(region_base_once(spark, data_dir))
+
+
+def region_base_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows without repeats, each with the number of ``copies`` that an export holds."""
+    return base.dated_by_slice(base.weighted_base(inputs.versions(spark, data_dir))).select(
         "version_id",
         "region_id",
         "name",
@@ -52,6 +56,7 @@ def region_base(spark: SparkSession, data_dir: str) -> DataFrame:
         "year_end",
         "level",
         "geometry",
+        "copies",
     )
 
 

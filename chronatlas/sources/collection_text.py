@@ -30,10 +30,11 @@ def describe(text: str | None) -> dict:
     if not isinstance(features, list) or not all(isinstance(f, dict) for f in features):
         return {"well_formed": False}
     properties = (feature.get("properties") for feature in features)
+    names = set().union(*(own for own in properties if isinstance(own, dict)))
     return {
         "well_formed": True,
         "n_features": len(features),
-        "property_names": list(set().union(*(p for p in properties if isinstance(p, dict)))),
+        "property_names": [name.encode(errors="replace").decode() for name in names],
         "envelope": json.dumps(members)[1:-1] or None,
         "last_member": last_member,
     }

@@ -2,10 +2,11 @@
 
 import json
 import math
+from bisect import bisect_right
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 DEPTHS = {
     "Point": 0,
@@ -221,18 +222,22 @@ def cross(a, b, c, d):
 
 
 def self_crossings(ring):
-    numbered = enumerate(pairwise(whole_units(ring)))
-    return [(i, j) for (i, s), (j, t) in combinations(numbered, 2) if cross(*s, *t)]
+    from_west = sorted((sorted(s), number) for number, s in enumerate(pairwise(whole_units(ring))))
+    found = []
+    for at, (one, i) in enumerate(from_west):
+        beyond = bisect_right(from_west, one[1], key=lambda entry: entry[0][0])
+        found += [sorted((i, j)) for other, j in from_west[at + 1 : beyond] if cross(*one, *other)]
+    return found
 
 
 def contains(text, site):
-    [site] = _exact([site])
     inside = {}
     for part_no, _, ring in rings(text):
-        for a, b in pairwise(_exact(ring)):
-            if turn(a, b, site) == 0 and min(a, b) <= site <= max(a, b):
+        level = ((a, b) for a, b in pairwise(ring) if min(a[1], b[1]) <= site[1] <= max(a[1], b[1]))
+        for a, b, p in (_exact([*edge, site]) for edge in level):
+            if turn(a, b, p) == 0 and min(a, b) <= p <= max(a, b):
                 return True
-            if (a[1] > site[1]) != (b[1] > site[1]):
-                meets = a[0] + (site[1] - a[1]) / (b[1] - a[1]) * (b[0] - a[0])
-                inside[part_no] = inside.get(part_no, False) != (meets > site[0])
+            if (a[1] > p[1]) != (b[1] > p[1]):
+                meets = a[0] + (p[1] - a[1]) / (b[1] - a[1]) * (b[0] - a[0])
+                inside[part_no] = inside.get(part_no, False) != (meets > p[0])
     return any(inside.values())
