@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chronatlas.operators.slicing import in_slices, slice_boundaries, timelines
+from chronatlas.operators.slicing import in_slices, slice_boundaries, timelines, with_boundaries
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import lookup
 from chronatlas.schemas import LAYER, REGION
@@ -45,11 +45,12 @@ def weighted_base(versions: DataFrame, rows: DataFrame | None = None) -> DataFra
     ``rows`` may be a part of ``versions`` with further columns. Slices and copies always come from
     all of ``versions``: a row that is filtered out still cuts slices.
     """
-    return _per_slice(with_history(versions if rows is None else rows, versions), versions)
+    rows = with_history(versions if rows is None else rows, versions)
+    return _per_slice(with_boundaries(rows, versions))
 
 
-def _per_slice(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    sliced = in_slices(lookup(rows, timelines(versions), LAYER), last="exported_until")
+def _per_slice(rows: DataFrame) -> DataFrame:
+    sliced = in_slices(rows, last="exported_until")
     return sliced.selectExpr("* EXCEPT (history)", f"{COPIES} AS copies")
 
 
@@ -79,7 +80,7 @@ def count_base_rows(versions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "count_if(NOT has_geometry) AS n_without",
     )
     return summarize(
-        _per_slice(alike, versions),
+        _per_slice(lookup(alike, timelines(versions), LAYER)),
         [*LAYER, *by, "slice_start", "slice_end"],
         "sum(n_with * copies) AS n_with_geometry",
         "sum(n_without * copies) AS n_null_geometry",

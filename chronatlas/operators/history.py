@@ -30,7 +30,7 @@ def unexported_versions(source: DataFrame) -> DataFrame:
         CASE WHEN region_id IS NULL THEN 'no_id'
              WHEN ({first_slice_end} <= exported_until) IS NOT TRUE THEN 'no_slice'
              WHEN exists(listed, {covers}) IS NOT TRUE THEN 'no_catalog_row' END"""
-    placed = lookup(versions, slicing.timelines(versions), LAYER)
+    placed = slicing.with_boundaries(versions)
     return (
         lookup(placed, broadcast_if_small(listed), LAYER, "left")
         .selectExpr("version_id", *REGION, f"{reason} AS reason")
@@ -49,7 +49,7 @@ def overlapping_versions(source: DataFrame) -> DataFrame:
         source.selectExpr("*", f"{json_text.digest(*REGION_COLUMNS)} AS content")
     )
     several = summarize(versions.where("region_id IS NOT NULL"), REGION, "count(*) > 1 AS several")
-    spans = slicing.active_spans(versions, slicing.timelines(versions)).selectExpr(
+    spans = slicing.active_spans(slicing.with_boundaries(versions)).selectExpr(
         *REGION,
         """named_struct(
                'first_slice', array_position(boundaries, first_year), 'id', version_id,
@@ -82,7 +82,7 @@ def validity_gaps(versions: DataFrame) -> DataFrame:
 
     ``layer_empty`` says that its whole layer has nothing to show in those years.
     """
-    spans = slicing.active_spans(versions, slicing.timelines(versions))
+    spans = slicing.active_spans(slicing.with_boundaries(versions))
     stays = slicing.covered_runs(spans.where("region_id IS NOT NULL"), REGION)
     gaps = stays.selectExpr(
         *REGION,
@@ -107,7 +107,7 @@ def coalesce_versions(versions: DataFrame) -> DataFrame:
     )
     content = ["content", *REGION, "name"]
     starts = summarize(
-        slicing.active_spans(digested, slicing.timelines(versions)),
+        slicing.active_spans(slicing.with_boundaries(digested, versions)),
         [*content, "first_year"],
         "max(last_year) AS last_year",
         "min(version_id) AS version_id",
@@ -126,7 +126,7 @@ def coalesce_versions(versions: DataFrame) -> DataFrame:
 
 def slice_turnover(versions: DataFrame) -> DataFrame:
     """For each slice but a layer's first, how its regions differ from those of the slice before."""
-    timeline = slicing.timelines(versions)
+    timeline = broadcast_if_small(slicing.timelines(versions))
     digested = normalize_geometries(versions).selectExpr("*", "unhex(sha2(geometry, 256)) AS shape")
     contents = slicing.in_slices(lookup(digested, timeline, LAYER))
     shown = slicing.one_version_per_slice(contents, "name", "shape").selectExpr(

@@ -24,12 +24,11 @@ def cluster_shards(
     """Add ``shard`` and the shard's mean, ``shard_x`` and ``shard_y``, to rows with ``x``, ``y``.
 
     First centres come from a summary of fixed size per layer. Lloyd's steps over all rows then
-    move them until every layer is settled, which rarely takes more than two. Each step lowers the
-    squared distances, so the loop ends. ``points`` is read several times.
+    move them until every layer is settled, which takes only a few. Each step lowers the squared
+    distances, so the loop ends. ``points`` is read several times.
     """
-    centres = store(_first_centres(points, rows_per_shard, max_shards))
-    n_restless = None
-    centres = centres.selectExpr("*", "centres AS earlier", "false AS are_means")
+    seeds = store(_first_centres(points, rows_per_shard, max_shards))
+    centres, n_restless = seeds.selectExpr("*", "centres AS earlier", "false AS are_means"), None
     while n_restless != 0:
         centres, n_restless = measuring(store, _lloyd_step(points, centres), "count_if(restless)")
     return (

@@ -64,11 +64,17 @@ def time_slices(versions: DataFrame, keys: Sequence[str] = LAYER) -> DataFrame:
 
 
 def timelines(versions: DataFrame, keys: Sequence[str] = LAYER) -> DataFrame:
-    """One row per group with its sorted ``boundaries``, ready to be joined to versions."""
+    """One row per group with its sorted ``boundaries``."""
     years = versions.selectExpr(*keys, "explode(array(year_start, year_end)) AS year").distinct()
-    return broadcast_if_small(
-        summarize(years, keys, "sort_array(collect_list(year)) AS boundaries")
-    )
+    return summarize(years, keys, "sort_array(collect_list(year)) AS boundaries")
+
+
+def with_boundaries(
+    rows: DataFrame, versions: DataFrame | None = None, keys: Sequence[str] = LAYER
+) -> DataFrame:
+    """Add the ``boundaries`` of each row's group, which come from ``versions`` or the rows."""
+    timeline = timelines(rows if versions is None else versions, keys)
+    return lookup(rows, broadcast_if_small(timeline), keys)
 
 
 def in_slices(rows: DataFrame, first: str = "year_start", last: str = "year_end") -> DataFrame:
@@ -82,22 +88,18 @@ def in_slices(rows: DataFrame, first: str = "year_start", last: str = "year_end"
 
 def slice_contents(versions: DataFrame) -> DataFrame:
     """Each version once for every slice in which it is active."""
-    return in_slices(lookup(versions, timelines(versions), LAYER))
+    return in_slices(with_boundaries(versions))
 
 
-def active_spans(versions: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The versions that are active anywhere, with ``first_year`` and ``last_year`` of their slices.
+def active_spans(rows: DataFrame) -> DataFrame:
+    """The rows that carry ``boundaries`` and are ever active, from ``first_year`` to ``last_year``.
 
-    A version's slices follow each other without a gap, so this stands in for ``slice_contents``
-    without a row per slice. Its ``boundaries`` stay attached.
+    A version's slices follow each other without a gap, so this stands in for ``in_slices`` without
+    a row per slice.
     """
-    keys = [column for column in timeline.columns if column != "boundaries"]
     last_year = "IF(array_contains(boundaries, year_end + 1L), year_end, try_subtract(year_end, 1))"
-    return (
-        lookup(versions, timeline, keys)
-        .selectExpr("*", "year_start AS first_year", f"{last_year} AS last_year")
-        .where("first_year <= last_year")
-    )
+    spans = rows.selectExpr("*", "year_start AS first_year", f"{last_year} AS last_year")
+    return spans.where("first_year <= last_year")
 
 
 def covered_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -139,8 +141,8 @@ def cross_country_slices(versions: DataFrame) -> DataFrame:
     """Slices per region level over all countries, counting versions, regions and countries."""
     level = ["node_type_slug"]
     span = ["first_year", "last_year"]
-    timeline = timelines(versions, level)
-    spans = active_spans(versions.where("region_id IS NOT NULL"), timeline)
+    timeline = broadcast_if_small(timelines(versions, level))
+    spans = active_spans(lookup(versions.where("region_id IS NOT NULL"), timeline, level))
     counts = summarize(spans, [*LAYER, *span], "count(*) AS n_versions").unionByName(
         summarize(covered_runs(spans, REGION), [*LAYER, *span], "count(*) AS n_regions"),
         allowMissingColumns=True,

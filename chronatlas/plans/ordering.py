@@ -51,6 +51,8 @@ def top_share_threshold(
     k-th value, and only that bucket's values go on. Returns the keys, ``n_values`` and
     ``threshold``.
     """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
     group = f"PARTITION BY {', '.join(keys)}"
     candidates = values.selectExpr(*keys, "value", "bigint(NULL) AS n_values", "0L AS n_above")
 

@@ -11,6 +11,15 @@ _OPENING = re.compile(r"\s*[\[{]\s*([\]}])?")
 _COLON = re.compile(r"\s*:\s*")
 _AFTER_ITEM = re.compile(r"\s*(?:,\s*|([\]}]))")
 
+# A feature as the exports write it. Finding its members this way skips reading every number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT_OBJECT = rf'\{{(?:[^{{}}"]++|{_STRING})*+\}}'
+_USUAL_FEATURE = re.compile(
+    rf'\{{"id": (?P<id>{_STRING}), (?P<others>"type": "Feature"), '
+    rf'"geometry": (?P<geometry>null|{_FLAT_OBJECT}), '
+    rf'"properties": (?P<properties>{_FLAT_OBJECT})\}}'
+)
+
 
 def describe(text: str | None) -> dict:
     """What a collection holds, or ``{"well_formed": False}``.
@@ -67,6 +76,8 @@ def split_features(text: str) -> list[dict]:
         return (name, text[start if name in FEATURE_MEMBERS else at : end]), end
 
     def feature(at: int) -> tuple[dict, int]:
+        if usual := _USUAL_FEATURE.match(text, at):
+            return usual.groupdict() | {"size": usual.end() - at}, usual.end()
         pairs, end = items(at, member)
         members = dict(pairs)
         parts = {name: members.pop(name, None) for name in FEATURE_MEMBERS}

@@ -33,18 +33,13 @@ def check_files(files: DataFrame, folder: Folder, piece_bytes: int = PIECE_BYTES
     ``envelope``, and the ``property_names`` used in the piece.
     """
     stray_cut = "stop < size_bytes AND last_member != 'features'"
-    described, n_stray = measuring(
-        materialize,
-        _describe(split_files(files, folder, piece_bytes), folder),
-        f"count_if({stray_cut})",
-    )
-    if n_stray:
-        # These files were cut within some other array than their features; they are read uncut.
-        uncut = whole_files(described.where(stray_cut)).distinct()
-        described = materialize(
-            lookup(described, uncut, ["path"], "left_anti").union(_describe(uncut, folder))
-        )
-    return _judge(described)
+    pieces = split_files(files, folder, piece_bytes)
+    checked, n_stray = measuring(materialize, _check(pieces, folder), f"count_if({stray_cut})")
+    if not n_stray:
+        return checked
+    # These files were cut within some other array than their features; they are read uncut.
+    uncut = whole_files(checked.where(stray_cut)).distinct()
+    return materialize(lookup(checked, uncut, ["path"], "left_anti").union(_check(uncut, folder)))
 
 
 def check_folder(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -74,7 +69,7 @@ def read_features(checked: DataFrame, folder: Folder) -> DataFrame:
 
 
 def read_written_features(files: DataFrame, folder: Folder) -> DataFrame:
-    """Like ``read_features``, unnumbered, for files known to be sound. A broken one is an error."""
+    """Like ``read_features``, unnumbered, for listed files that are known to be sound."""
     pieces = split_files(files, folder).selectExpr("*", "0L AS first_feature_no")
     return read_features(pieces, folder).drop("feature_no")
 
@@ -88,12 +83,13 @@ def parse_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked, map_rows(accepted, partial(_features, None), _FEATURE)
 
 
-def _describe(pieces: DataFrame, folder: Folder) -> DataFrame:
+def _check(pieces: DataFrame, folder: Folder) -> DataFrame:
     spread = across_cluster(pieces, "path", "start")
-    return map_rows(spread, partial(_descriptions, folder), _DESCRIPTION)
+    return _judge(map_rows(spread, partial(_descriptions, folder), _DESCRIPTION))
 
 
 def _judge(described: DataFrame) -> DataFrame:
+    """Give every piece the verdict on its whole file, and the number of its first feature."""
     so_far = "PARTITION BY path ORDER BY start"
     whole = f"({so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     crs_name = json_text.string_value("try_variant_get(head.crs, '$.properties.name')")
@@ -108,7 +104,7 @@ def _judge(described: DataFrame) -> DataFrame:
     )
     return (
         described.selectExpr(
-            "* EXCEPT (well_formed, n_features, envelope, last_member)",
+            "* EXCEPT (well_formed, n_features, envelope)",
             f"sum(n_features) OVER ({so_far}) - n_features AS first_feature_no",
             f"sum(n_features) OVER {whole} AS n_in_file",
             f"bool_and(well_formed) OVER {whole} AS well_formed",

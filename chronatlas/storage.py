@@ -52,6 +52,10 @@ class Folder:
         """A file's size in bytes, or None if there is no such file."""
         return self._system.get_file_info(self.locate(path)).size
 
+    def modified_micros(self, path: str) -> int:
+        """When a file was last written, in microseconds since the epoch."""
+        return self._system.get_file_info(self.locate(path)).mtime_ns // 1000
+
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
         return self._system.open_input_file(self.locate(path))

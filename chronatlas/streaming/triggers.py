@@ -1,8 +1,9 @@
 """Turning bursts of edits into one re-export trigger per layer."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronatlas.operators.cleaning import having_layer, within_layers
 from chronatlas.plans.grouping import greatest_per_group, summarize
@@ -62,6 +63,11 @@ class ExportTriggers(StreamJob):
         chained = self._chained(self._triggers.read())
         return greatest_per_group(chained, [*LAYER, "run_no"], ["batch"]).drop("run_no", "batch")
 
+    def due(self, now: datetime) -> DataFrame:
+        """The triggers whose layer has been quiet for long enough at the time ``now``."""
+        quiet_since = now - timedelta(seconds=self._quiet_seconds)
+        return self.result().where(F.col("last_at") < quiet_since)
+
     def _bursts_touched_by(self, number: int) -> DataFrame:
         """A slot is as long as the quiet time, so all its edits fall into one burst and one row."""
         arrived = summarize(

@@ -11,12 +11,14 @@ from tests import odd_tables
 from tests.helpers import save
 from tests.model.tables import Tables
 
+JAVA_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward,sf0.001",
-        help="what the queries are tested on: awkward, empty, or folders in TEST_DATA_DIR",
+        help="what the queries are tested on: awkward[:SEED], empty, or folders in TEST_DATA_DIR",
     )
     parser.addoption("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
@@ -36,7 +38,7 @@ def spark(request):
             "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_FOR_SHORT_JOBS,
             **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
         },
     )
@@ -47,14 +49,15 @@ def spark(request):
 
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory):
-    if request.param not in ("awkward", "empty"):
-        return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
-    folder = tmp_path_factory.mktemp(request.param)
-    if request.param == "awkward":
-        odd_tables.write_all(folder)
+    name, _, seed = request.param.partition(":")
+    if name not in ("awkward", "empty"):
+        return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+    folder = tmp_path_factory.mktemp(name)
+    if name == "awkward":
+        odd_tables.write_all(folder, int(seed or 7))
     else:
-        for name in TABLES:
-            save(folder, name, [])
+        for table in TABLES:
+            save(folder, table, [])
     return Tables(folder)
 
 

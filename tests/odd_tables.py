@@ -195,7 +195,7 @@ def _objects(chance, folder):
     return rows
 
 
-def write_all(folder, seed=7):
+def write_all(folder, seed):
     chance = random.Random(seed)
     source = _source(chance)
     exported = _files(chance, source)

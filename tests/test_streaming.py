@@ -12,7 +12,7 @@ from chronatlas.streaming.demand import RequestDemand
 from chronatlas.streaming.files import CombineLevels, PublishFiles
 from chronatlas.streaming.regions import LiveCatalog, MergeChanges
 from chronatlas.streaming.runner import replay
-from chronatlas.streaming.triggers import ExportTriggers
+from chronatlas.streaming.triggers import QUIET, ExportTriggers
 from tests import odd_tables
 from tests.helpers import assert_same_rows, files_in, frame
 from tests.model import files, slices
@@ -62,7 +62,11 @@ def test_catalog(spark, given, place, interrupted):
 
 def test_triggers(spark, given, place, interrupted):
     result = interrupted(lambda: ExportTriggers(spark, place), "region_changes")
-    assert_same_rows(result, list(slices.stream_export_triggers(given)))
+    bursts = list(slices.stream_export_triggers(given))
+    assert_same_rows(result, bursts)
+    latest = max(burst["last_at"] for burst in bursts)
+    due = ExportTriggers(spark, place).due(latest + QUIET)
+    assert_same_rows(due, [burst for burst in bursts if burst["last_at"] < latest])
 
 
 def test_demand(spark, given, place, interrupted):
