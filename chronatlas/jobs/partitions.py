@@ -46,7 +46,7 @@ def refresh_partitions(
         repeat_copies(arranged_for_partitions(rows.select(*_COLUMNS, "copies"), PARTITION))
         .write.partitionBy(*PARTITION)
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(table.uri, mode="overwrite" if table.entries() else "append")
+        .parquet(table.uri, mode="append" if table.is_empty() else "overwrite")
     )
 
 

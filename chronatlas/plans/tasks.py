@@ -14,8 +14,14 @@ _ROW_BYTES = 1 << 10
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep the whole cluster busy.
+
+    Executors come and go, so on a cluster the present number of cores is only a lower bound.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def across_cluster(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Parquet tables that are written once and never deleted from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from chronatlas.storage import Folder
 
@@ -35,58 +36,78 @@ def _text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name, kind in rows.dtypes if name in columns and kind == "string"]
 
 
+class _Part(NamedTuple):
+    first: int
+    last: int
+    name: str
+
+
 class BatchTable:
     """A table that grows by numbered batches, each added completely and once, or not at all.
 
     Every attempt writes a folder of its own and then an empty marker file. Readers see marked
-    folders only, so a failed attempt is ignored and a repeated batch is skipped. One writer at a
-    time is assumed.
+    folders only, so a failed attempt is ignored and a repeated batch is skipped. With ``bundle``,
+    every that many batches are written again as one folder, and so are that many bundles; a reader
+    then opens few folders however long the table has grown.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: Folder, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: Folder,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        bundle: int | None = None,
     ):
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(schema).add("batch", "long")
         self._partition_by = partition_by
+        self._bundle = bundle
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        return sorted(self._attempts())
+        return sorted({part.last for part in self._parts()})
 
     def next_batch(self) -> int:
         """The number after the last complete batch; 1 for an empty table."""
-        return max(self._attempts(), default=0) + 1
+        return max(self.batches(), default=0) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` as batch number ``batch``, unless the table has that batch already."""
-        if batch in self._attempts():
+        if batch in self.batches():
             return
-        attempt = f"{batch}-{uuid4().hex}"
-        rows = rows.selectExpr(*self._schema.names)
-        if self._partition_by:
-            rows = arranged_for_partitions(rows, self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._path(attempt))
-        self._folder.create(f"_complete/{attempt}").close()
+        self._write(rows.selectExpr(*self._schema.names[:-1], f"{batch}L AS batch"), batch, batch)
+        size = 1
+        while self._bundle and batch and batch % (size * self._bundle) == 0:
+            size *= self._bundle
+        if size > 1:
+            self._write(self.read(batch - size + 1, batch), batch - size + 1, batch)
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, with their number as ``batch``."""
-        paths = [
-            self._path(attempt)
-            for batch, attempt in self._attempts().items()
-            if batch >= first and (last is None or batch <= last)
-        ]
-        schema = StructType([*self._schema, StructField("attempt", StringType())])
-        reader = self._spark.read.schema(schema)
-        rows = (reader.option("basePath", self._folder.uri) if paths else reader).parquet(*paths)
-        return restored_from_partitions(rows, self._partition_by).selectExpr(
-            *self._schema.names, "bigint(substring_index(attempt, '-', 1)) AS batch"
-        )
-
-    def _attempts(self) -> dict[int, str]:
-        names = sorted(entry.base_name for entry in self._folder.entries("_complete"))
-        return {int(name.partition("-")[0]): name for name in names}
-
-    def _path(self, attempt: str) -> str:
-        return f"{self._folder.uri}/attempt={attempt}"
+        paths = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last, part.name)):
+            if part.first >= first and (last is None or part.last <= last):
+                paths.append(self._path(part.name))
+                first = part.last + 1
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.uri)
+        rows = reader.parquet(*paths)
+        return restored_from_partitions(rows, self._partition_by).selectExpr(*self._schema.names)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        name = f"{first}-{last}-{uuid4().hex}"
+        if self._partition_by:
+            rows = arranged_for_partitions(rows, self._partition_by)
+        rows.write.partitionBy(*self._partition_by).parquet(self._path(name))
+        self._folder.create(f"_complete/{name}").close()
+
+    def _parts(self) -> Iterator[_Part]:
+        for marker in self._folder.entries("_complete"):
+            first, last, _ = marker.base_name.split("-")
+            yield _Part(int(first), int(last), marker.base_name)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder.uri}/attempt={name}"

@@ -43,10 +43,18 @@ class Folder:
             raise ValueError(f"not a plain relative path: {path!r}")
         return f"{self._root}/{path}"
 
-    def entries(self, path: str = "") -> list[fs.FileInfo]:
-        """What lies directly in a subfolder, or nothing if there is no such folder."""
-        selector = fs.FileSelector(self.locate(path) if path else self._root, allow_not_found=True)
-        return self._system.get_file_info(selector)
+    def entries(self, path: str = "") -> Iterator[fs.FileInfo]:
+        """What lies directly in a subfolder, if it exists. A mounted one is read as a stream."""
+        located = self.locate(path) if path else self._root
+        if not self.is_mounted:
+            yield from self._system.get_file_info(fs.FileSelector(located, allow_not_found=True))
+        elif os.path.isdir(located):
+            with os.scandir(located) as found:
+                yield from (self._system.get_file_info(entry.path) for entry in found)
+
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing or does not exist."""
+        return next(self.entries(), None) is None
 
     def size(self, path: str) -> int | None:
         """A file's size in bytes, or None if there is no such file."""

@@ -7,7 +7,6 @@ from chronatlas.operators.requests import slices_on_offer, with_serving_slice
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import join_on
 from chronatlas.schemas import EXPORT_REQUESTS, SLICE
-from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
 from chronatlas.streaming.runner import StreamJob, between_times_of
 
@@ -25,10 +24,10 @@ class RequestDemand(StreamJob):
     """
 
     def __init__(self, source: DataFrame, home: Folder):
-        super().__init__(home)
+        super().__init__(source.sparkSession, home)
         self._offer = slices_on_offer(clean_versions(source))
-        self._seen = BatchTable(source.sparkSession, home / "seen", EXPORT_REQUESTS.simpleString())
-        self._counts = BatchTable(source.sparkSession, home / "counts", _COUNTS)
+        self._seen = self._table("seen", EXPORT_REQUESTS.simpleString())
+        self._counts = self._table("counts", _COUNTS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._seen.append(batch, number)

@@ -7,7 +7,6 @@ from chronatlas.jobs.publish import publish_contents
 from chronatlas.operators.features import typed_features
 from chronatlas.operators.publishing import KEY_PREFIX, NEEDS_UPLOAD, check_environment
 from chronatlas.plans.joins import broadcast_if_small, join_on
-from chronatlas.sinks.tables import BatchTable
 from chronatlas.sources.feature_files import one_row_per_file, parse_contents
 from chronatlas.storage import Folder
 from chronatlas.streaming.runner import StreamJob
@@ -26,11 +25,9 @@ class CombineLevels(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, home: Folder):
-        super().__init__(home)
-        self._features = BatchTable(spark, home / "features", _FEATURES, ["level"])
-        self.quarantine = BatchTable(
-            spark, home / "quarantine", "path string, level string, status string"
-        )
+        super().__init__(spark, home)
+        self._features = self._table("features", _FEATURES, "level")
+        self.quarantine = self._table("quarantine", "path string, level string, status string")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         wanted = f"{file_names.is_geojson('path')} AND {file_names.is_country_file('path')}"
@@ -50,11 +47,11 @@ class PublishFiles(StreamJob):
     """
 
     def __init__(self, objects: DataFrame, environment: str, bucket: Folder, home: Folder):
-        super().__init__(home)
+        super().__init__(objects.sparkSession, home)
         self._objects = objects
         self._environment = check_environment(environment)
         self._bucket = bucket
-        self._uploads = BatchTable(objects.sparkSession, home / "uploads", _UPLOADS)
+        self._uploads = self._table("uploads", _UPLOADS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if number in self._uploads.batches():

@@ -9,11 +9,8 @@ from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import broadcast_if_small, lookup
 from chronatlas.schemas import LAYER
 from chronatlas.sinks.region_table import RegionTable
-from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import StreamJob
-
-BATCHES_PER_SNAPSHOT = 100
+from chronatlas.streaming.runner import BATCHES_PER_BUNDLE, StreamJob
 
 _CATALOG = """
     country string, country_code string, level string, node_type_slug string,
@@ -25,12 +22,12 @@ class MergeChanges(StreamJob):
     """Keeps a region table, which starts as ``source``, current."""
 
     def __init__(self, source: DataFrame, home: Folder):
-        super().__init__(home)
+        super().__init__(source.sparkSession, home)
         self.regions = RegionTable(source.sparkSession, home / "regions").create(source)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.regions.merge(batch, number)
-        self.regions.compact(BATCHES_PER_SNAPSHOT)
+        self.regions.compact(BATCHES_PER_BUNDLE)
 
     def result(self) -> DataFrame:
         return self.regions.read()
@@ -40,9 +37,9 @@ class LiveCatalog(StreamJob):
     """Keeps the catalog of ``source`` current, slicing anew only the layers a batch touches."""
 
     def __init__(self, source: DataFrame, home: Folder):
-        super().__init__(home)
+        super().__init__(source.sparkSession, home)
         self._merge = MergeChanges(_catalog_columns_only(source), home)
-        self._catalog = BatchTable(source.sparkSession, home / "catalog", _CATALOG)
+        self._catalog = self._table("catalog", _CATALOG)
         if not self._catalog.batches():
             self._catalog.append(region_catalog(clean_versions(source)), 0)
 

@@ -7,8 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chronatlas.plans.tasks import task_slots
+from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
 
+BATCHES_PER_BUNDLE = 100
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its position in the stream under one ``home`` folder.
@@ -18,7 +21,8 @@ class StreamJob(ABC):
     a delivery counts however late it is.
     """
 
-    def __init__(self, home: Folder):
+    def __init__(self, spark: SparkSession, home: Folder):
+        self._spark = spark
         self.home = home
 
     @abstractmethod
@@ -44,6 +48,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _table(self, name: str, schema: str, *partition_by: str) -> BatchTable:
+        return BatchTable(self._spark, self.home / name, schema, partition_by, BATCHES_PER_BUNDLE)
+
 
 def read_deliveries(
     spark: SparkSession, inbox: Folder, schema: StructType, files_per_batch: int

@@ -11,7 +11,6 @@ from chronatlas.plans.joins import lookup
 from chronatlas.plans.ordering import number_runs
 from chronatlas.plans.scratch import materialize
 from chronatlas.schemas import LAYER
-from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
 from chronatlas.streaming.runner import StreamJob, between_times_of
 
@@ -34,10 +33,10 @@ class ExportTriggers(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, home: Folder, quiet: timedelta = QUIET):
-        super().__init__(home)
+        super().__init__(spark, home)
         self._quiet_seconds = int(quiet.total_seconds())
-        self._edits = BatchTable(spark, home / "edits", _EDITS)
-        self._triggers = BatchTable(spark, home / "triggers", _TRIGGERS)
+        self._edits = self._table("edits", _EDITS)
+        self._triggers = self._table("triggers", _TRIGGERS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._edits.append(having_layer(batch), number)

@@ -180,3 +180,12 @@ def test_a_batch_table_ignores_failed_and_repeated_batches(spark, place):
     table.append(rows, 1)
     assert sorted(table.read().collect()) == [(id_, kind, 1) for id_, kind in enumerate(kinds)]
     assert table.next_batch() == 2
+
+
+def test_bundled_batches_read_the_same_from_fewer_folders(spark, place):
+    table = BatchTable(spark, place, "id bigint", bundle=2)
+    for batch in range(8):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+    for first, last in ((0, 7), (2, 5), (4, 4)):
+        assert sorted(table.read(first, last).collect()) == [(n, n) for n in range(first, last + 1)]
