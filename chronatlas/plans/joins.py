@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronatlas.plans.grouping import summarize
 from chronatlas.plans.scratch import materialize, measuring
 from chronatlas.plans.tasks import across_cluster
 
@@ -53,23 +54,29 @@ def salted_join(
 ) -> DataFrame:
     """Inner join for keys with many rows on both sides, where the output dwarfs the input.
 
-    Adaptive execution judges skew by input size and would miss these. Here a key's left rows are
-    dealt into groups of about ``rows_per_salt``, and each group meets the right rows on its own.
+    Adaptive execution judges skew by input size and would miss these. Here each side's rows of a
+    key are dealt into groups of about ``rows_per_salt``, and every two groups meet on their own.
     """
-    crowded = broadcast_if_small(
-        left.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS n_salts"))
-        .where("n_salts > 1")
+    tagged = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    n_groups = summarize(
+        tagged,
+        keys,
+        f"ceil(count_if(is_left) / {rows_per_salt}) AS n_left",
+        f"ceil(count_if(NOT is_left) / {rows_per_salt}) AS n_right",
     )
-    dealt = lookup(left, crowded, keys, "left").selectExpr(
-        *left.columns, f"pmod(xxhash64({', '.join(left.columns)}), coalesce(n_salts, 1)) AS salt"
-    )
-    repeated = lookup(right, crowded, keys, "left").selectExpr(
-        *right.columns, "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
-    )
-    salted = [*keys, "salt"]
-    sides = (across_cluster(side, *salted) for side in (dealt, repeated))
-    return join_on(*sides, salted).drop("salt")
+    crowded = broadcast_if_small(n_groups.where("n_left > 1 OR n_right > 1"))
+    salted_keys = [*keys, "left_salt", "right_salt"]
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = lookup(rows, crowded, keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), greatest(n_{own}, 1)) AS {own}_salt",
+            f"explode(sequence(0L, greatest(n_{other}, 1) - 1)) AS {other}_salt",
+        )
+        return across_cluster(dealt, *salted_keys)
+
+    joined = join_on(salted(left, "left", "right"), salted(right, "right", "left"), salted_keys)
+    return joined.drop("left_salt", "right_salt")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import broadcast_if_small, lookup
 from chronatlas.plans.scratch import materialize
+from chronatlas.plans.tasks import evaluate_once, task_slots
 
 VALUES_PER_TASK = 1_000_000
 
@@ -37,6 +38,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return placed.selectExpr(f"serial + {shift} AS {name}", *rows.columns)
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
+    """Sort rows that stand for unequal work into one range of about equal work per task slot.
+
+    Spark balances ranges by their number of rows, so while they are drawn each row has as many
+    extra copies as the SQL ``weight`` says.
+    """
+    copies = rows.selectExpr("*", f"explode(sequence(0L, {weight})) AS copy_no")
+    ranged = copies.repartitionByRange(task_slots(rows.sparkSession), *order)
+    # A plain filter would be pushed below the shuffle.
+    originals = evaluate_once(ranged, is_original="copy_no = 0").where("is_original")
+    return originals.select(*rows.columns).sortWithinPartitions(*order)
+
+
 def top_share_threshold(
     values: DataFrame,
     keys: Sequence[str],

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronatlas.functions import file_names, json_text
 from chronatlas.functions.binding import let
 from chronatlas.plans.joins import broadcast_if_small, join_on, lookup
+from chronatlas.plans.ordering import sorted_evenly
 from chronatlas.plans.scratch import materialize, measuring
 from chronatlas.plans.tasks import across_cluster, map_rows
 from chronatlas.sources.collection_text import describe, split_features
@@ -19,6 +20,10 @@ from chronatlas.sources.folders import list_files
 from chronatlas.sources.splitting import PIECE_BYTES, split_files, whole_files
 from chronatlas.storage import Folder
 
+# Opening a file takes about as long as parsing this much of it.
+_BYTES_PER_WEIGHT = 16 << 10
+
+_PIECE = ("path", "size_bytes", "start", "stop", "first_feature_no")
 _DESCRIPTION = """
     path string, size_bytes bigint, start bigint, stop bigint, well_formed boolean,
     n_features bigint, property_names array<string>, envelope string, last_member string"""
@@ -64,8 +69,17 @@ def read_features(checked: DataFrame, folder: Folder) -> DataFrame:
     ``id``, ``geometry`` and ``properties`` are JSON text, or null where the member is absent;
     ``others`` is the text of all further members.
     """
-    pieces = checked.select("path", "size_bytes", "start", "stop", "first_feature_no")
-    return map_rows(across_cluster(pieces, "path", "start"), partial(_features, folder), _FEATURE)
+    return _read(across_cluster(checked.select(*_PIECE), "path", "start"), folder)
+
+
+def read_features_in_order(checked: DataFrame, folder: Folder, key: str, *more: str) -> DataFrame:
+    """Like ``read_features``, in partitions sorted by ``key``, path and number.
+
+    Only the list of pieces is shuffled for that. ``key`` and ``more`` columns are passed on.
+    """
+    pieces = checked.select(*_PIECE, key, *more)
+    weight = f"(stop - start) DIV {_BYTES_PER_WEIGHT}"
+    return _read(sorted_evenly(pieces, [key, "path", "start"], weight), folder, key, *more)
 
 
 def read_written_features(files: DataFrame, folder: Folder) -> DataFrame:
@@ -80,7 +94,7 @@ def parse_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = materialize(_judge(map_rows(pieces, partial(_descriptions, None), _DESCRIPTION)))
     refused = broadcast_if_small(checked.where("status != 'ok'").select("path"))
     accepted = join_on(pieces, refused, ["path"], "left_anti")
-    return checked, map_rows(accepted, partial(_features, None), _FEATURE)
+    return checked, _read(accepted, None)
 
 
 def _check(pieces: DataFrame, folder: Folder) -> DataFrame:
@@ -134,8 +148,13 @@ def _descriptions(folder: Folder | None, pieces: Iterator[dict]) -> Iterator[dic
         yield piece | description | {"size": len(description.get("envelope") or "")}
 
 
-def _features(folder: Folder | None, pieces: Iterator[dict]) -> Iterator[dict]:
-    for piece in pieces:
-        features = split_features(_text(folder, piece))
-        for number, feature in enumerate(features, piece["first_feature_no"]):
-            yield feature | {"path": piece["path"], "feature_no": number}
+def _read(pieces: DataFrame, folder: Folder | None, *passed_on: str) -> DataFrame:
+    def features(rows: Iterator[dict]) -> Iterator[dict]:
+        for piece in rows:
+            found = split_features(_text(folder, piece))
+            for number, feature in enumerate(found, piece["first_feature_no"]):
+                yield {**piece, **feature, "feature_no": number}
+
+    types = dict(pieces.dtypes)
+    schema = ", ".join([_FEATURE, *(f"{name} {types[name]}" for name in passed_on)])
+    return map_rows(pieces, features, schema)

@@ -78,6 +78,13 @@ def _source(chance):
     for id_ in range(600, 660):
         years = {"year_start": chance.choice(YEARS), "year_end": chance.choice(YEARS)}
         rows.append(chance.choice(rows) | {"version_id": id_} | (years if id_ % 2 else {}))
+    # A layer that is empty for ten years, and has no geometry for the ten after them.
+    alone = {"country": "BOREA", "region_id": "XB-1"}
+    rows += [
+        version(680, **alone, year_end=1990),
+        version(681, **alone, year_start=2000, year_end=2010, geometry=None),
+        version(682, **alone, year_start=2010, geometry=shape("Polygon", [square(0, 0)[:-1]])),
+    ]
     loop = [(0, 0), (4, 0), (5, 3), (2, 5), (-1, 3)]
     wound = [closed(*loop), closed(*loop * 2), closed((9, 9), (8, 9), (9, 9), (8, 9))]
     return rows + [
@@ -150,6 +157,7 @@ STRANGE_FILES = {
     "xa/metric-1-2.geo.json": collection_text([{}], crs=_crs("EPSG:3857")),
     "xb/metric-1-2.geo.json": collection_text([{}], crs="EPSG:4326"),
     "xc/metric-1-2.geo.json": collection_text([{}], crs=_crs(["EPSG:4326"])),
+    "xb/shire-1-1989.geo.json": "{}",
     "xz/mill-estate-1-2.geo.json": "",
     "xa/bad-1-2.geo.json": collection_text([{}]) + "x",
     "xb/bad-1-2.geo.json": collection_text([{}, None]),

@@ -8,10 +8,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chronatlas.operators.features import feature_text
+from chronatlas.plans.tasks import task_slots
 from chronatlas.sinks.documents import FEATURE_COLLECTION, in_file_order, write_documents
 from chronatlas.sinks.files import assemble_files, write_contents
 from chronatlas.sinks.tables import BatchTable
-from chronatlas.sources.feature_files import check_files, one_row_per_file, read_features
+from chronatlas.sources.feature_files import (
+    check_files,
+    one_row_per_file,
+    read_features,
+    read_features_in_order,
+)
 from chronatlas.sources.folders import list_files
 from chronatlas.storage import Folder
 from tests.helpers import files_in, put_files, rows_of, settings
@@ -68,6 +74,17 @@ def test_a_file_reads_the_same_in_pieces(spark, place, piece_bytes):
     ]
 
 
+def test_features_read_in_order_are_spread_by_their_bytes(spark, place):
+    sizes = {f"small-{n:03d}": 1 for n in range(200)} | {"large": 4000}
+    padded = {"properties": {"note": "x" * 2000}}
+    put_files(place, {path: collection_text([padded] * n) for path, n in sizes.items()})
+    checked = check_files(list_files(spark, place), place, 200_000).withColumn("key", F.lit(1))
+    features = read_features_in_order(checked, place, "key")
+    rows = features.select("path", "feature_no", F.spark_partition_id()).collect()
+    assert [row[:2] for row in rows] == [(p, n) for p in sorted(sizes) for n in range(sizes[p])]
+    assert len({task for path, _, task in rows if path == "large"}) > task_slots(spark) / 2
+
+
 def test_one_document_is_written_by_many_tasks_in_order(spark, place):
     records = spark.range(30_000).selectExpr(
         "IF(id % 100 = 0, concat('small/', id % 700), 'large') AS path",

@@ -40,9 +40,10 @@ def test_broadcast_depends_on_the_measured_size(spark, threshold, is_broadcast):
         assert joined.count() == 1000
 
 
-def test_a_salted_join_is_whole_and_spreads_one_key_over_tasks(spark):
-    left = spark.range(600).selectExpr("id AS a", "IF(id < 400, 0, id) AS key")
-    right = spark.range(500).selectExpr("id AS b", "IF(id < 30, 0, id) AS key")
+@pytest.mark.parametrize("n_left, n_right", [(400, 30), (1, 2000), (2000, 1)])
+def test_a_salted_join_is_whole_and_spreads_one_key_over_tasks(spark, n_left, n_right):
+    left = spark.range(-50, n_left).selectExpr("id AS a", "least(id, 0) AS key")
+    right = spark.range(-40, n_right).selectExpr("id AS b", "least(id, 0) AS key")
     joined = salted_join(left, right, ["key"], rows_per_salt=10)
     assert_same_rows(joined, rows_of(left.join(right, "key")))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
