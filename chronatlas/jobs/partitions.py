@@ -7,50 +7,45 @@ from pyspark.sql import functions as F
 
 from chronatlas.operators.base import dated_by_slice, repeat_copies, weighted_base
 from chronatlas.operators.cleaning import clean_versions
-from chronatlas.sinks.tables import arranged_for_partitions, restored_from_partitions
+from chronatlas.plans.grouping import summarize
+from chronatlas.plans.joins import broadcast_if_small, lookup
+from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
 
 PARTITION = ("country_code", "node_type_slug", "year_start", "year_end")
 
-_COLUMNS = {
-    "version_id": "bigint",
-    "region_id": "string",
-    "name": "string",
-    "biome": "string",
-    "country": "string",
-    "node_type_name": "string",
-    "parent_name": "string",
-    "parent_node_type_name": "string",
-    "level": "string",
-    "geometry": "string",
-    "written_in": "int",
-    "country_code": "string",
-    "node_type_slug": "string",
-    "year_start": "int",
-    "year_end": "int",
-}
-
-
-def refresh_partitions(
-    source: DataFrame, table: Folder, run: int, country_codes: Sequence[str] | None = None
-) -> None:
-    """Replace the partitions that the base rows of ``country_codes``, or of all codes, fall in.
-
-    All other partitions stay as they are. Rows remember ``run`` as ``written_in``.
+_SCHEMA = """
+    version_id bigint, region_id string, name string, biome string, country string,
+    node_type_name string, parent_name string, parent_node_type_name string, level string,
+    geometry string, country_code string, node_type_slug string, year_start int, year_end int"""
+
+
+class SlicedRegions:
+    """Base rows in a table whose partitions are overwritten one by one.
+
+    A run writes its partitions beside those of earlier runs, and they take over together once the
+    run is complete. So readers never see half a refresh, and no file has to be removed.
     """
-    versions = chosen = clean_versions(source)
-    if country_codes is not None:
-        chosen = versions.where(F.col("country_code").isin(list(country_codes)))
-    rows = dated_by_slice(weighted_base(versions, chosen)).withColumn("written_in", F.lit(run))
-    (
-        repeat_copies(arranged_for_partitions(rows.select(*_COLUMNS, "copies"), PARTITION))
-        .write.partitionBy(*PARTITION)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(table.uri, mode="append" if table.is_empty() else "overwrite")
-    )
-
-
-def read_partitions(spark: SparkSession, table: Folder) -> DataFrame:
-    """The table's rows. Filters on the partition columns skip whole folders."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return restored_from_partitions(spark.read.schema(schema).parquet(table.uri), PARTITION)
+
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self._runs = BatchTable(spark, folder, _SCHEMA, PARTITION)
+
+    def refresh(self, source: DataFrame, country_codes: Sequence[str] | None = None) -> None:
+        """Overwrite the partitions that the base rows of ``country_codes``, or of all, fall in."""
+        versions = chosen = clean_versions(source)
+        if country_codes is not None:
+            chosen = versions.where(F.col("country_code").isin(list(country_codes)))
+        rows = repeat_copies(dated_by_slice(weighted_base(versions, chosen)))
+        self._runs.append(rows, self._runs.next_batch())
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the run it was ``written_in``.
+
+        Filters on the partition columns skip whole folders.
+        """
+        overwritten = summarize(self._runs.read(first=2), PARTITION, "max(batch) AS latest")
+        return (
+            lookup(self._runs.read(), broadcast_if_small(overwritten), PARTITION, "left")
+            .where("latest IS NULL OR batch = latest")
+            .selectExpr("* EXCEPT (batch, latest)", "int(batch) AS written_in")
+        )

@@ -1,10 +1,11 @@
 """The tables that queries and jobs write beside their result."""
 
+import re
 from datetime import UTC, datetime
 
 import pytest
 
-from chronatlas.jobs.partitions import read_partitions, refresh_partitions
+from chronatlas.jobs.partitions import SlicedRegions
 from chronatlas.queries import files, geometry, maps, slicing, topology
 from tests.helpers import frame, identities, plan_of, save, shape, table_at, version
 from tests.model.tables import values
@@ -62,12 +63,14 @@ def test_fitted_geometries_and_the_layers_over_budget(spark, data_dir, place):
 
 def test_a_refresh_replaces_only_the_partitions_it_fills(spark, place):
     source = [version(1), version(2, region_id="xa-2"), version(3, region_id="XB-3")]
-    refresh_partitions(frame(spark, source), place, 1)
+    table = SlicedRegions(spark, place)
+    table.refresh(frame(spark, source))
     before = identities(place)
-    refresh_partitions(frame(spark, source), place, 2, ["XA"])
-    changed = {path for path, _ in identities(place).items() ^ before.items() if "/" in path}
-    assert {path.split("/")[0] for path in changed} == {"country_code=XA"}
-
-    table = read_partitions(spark, place)
-    assert sorted(table.select("version_id", "written_in").collect()) == [(1, 2), (2, 1), (3, 1)]
-    assert "PartitionFilters" in plan_of(table.where("country_code = 'XB'"))
+    table.refresh(frame(spark, [version(4), *source[1:]]), ["XA"])
+    assert before.items() < identities(place).items()
+    added = {path for path in identities(place).keys() - before if path.endswith(".parquet")}
+    assert {path.split("/")[1] for path in added} == {"country_code=XA"}
+
+    rows = table.read()
+    assert sorted(rows.select("version_id", "written_in").collect()) == [(2, 1), (3, 1), (4, 2)]
+    assert re.search("PartitionFilters.*XB", plan_of(rows.where("country_code = 'XB'")))
