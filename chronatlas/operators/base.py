@@ -8,22 +8,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chronatlas.operators.slicing import in_slices, slice_boundaries, timelines, with_boundaries
+from chronatlas.operators.slicing import (
+    in_slices,
+    slice_boundaries,
+    time_slices,
+    timelines,
+    with_boundaries,
+)
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import lookup
+from chronatlas.plans.ordering import join_in_even_ranges
+from chronatlas.plans.tasks import evaluate_once
 from chronatlas.schemas import LAYER, REGION
 
-# The number of a region's versions active in the slice slice_start to slice_end.
-COPIES = """
-    coalesce(
-        aggregate(history, 0L, (active, step) -> active
-            + IF(step.boundary <= slice_start, step.n_opened, 0)
-            - IF(step.boundary < slice_end, step.n_closed, 0)),
-        1L)"""
+_BY_ID = ("node_type_slug", "region_id", "version_id")
+_BYTES_BESIDE_GEOMETRY = 300
+
+
+def _copies(slice_start: str, slice_end: str) -> str:
+    """The number of a region's versions active in a slice."""
+    return f"""
+        coalesce(
+            aggregate(history, 0L, (active, step) -> active
+                + IF(step.boundary <= {slice_start}, step.n_opened, 0)
+                - IF(step.boundary < {slice_end}, step.n_closed, 0)),
+            1L)"""
 
 
 def with_history(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Keep the ``rows`` with a region id and add the ``history`` that ``COPIES`` reads.
+    """Keep the ``rows`` with a region id and add the ``history`` that counts its copies.
 
     It lists, per distinct year, how many of the region's ``versions`` start and end then. For a
     region with a single version it is null.
@@ -43,7 +56,8 @@ def weighted_base(versions: DataFrame, rows: DataFrame | None = None) -> DataFra
     """One row per version and slice it is exported in, with its number of ``copies``.
 
     ``rows`` may be a part of ``versions`` with further columns. Slices and copies always come from
-    all of ``versions``: a row that is filtered out still cuts slices.
+    all of ``versions``: a row that is filtered out still cuts slices. This suits small rows that
+    are summed up afterwards; for rows with geometry there is ``with_slices``.
     """
     rows = with_history(versions if rows is None else rows, versions)
     return _per_slice(with_boundaries(rows, versions))
@@ -51,7 +65,41 @@ def weighted_base(versions: DataFrame, rows: DataFrame | None = None) -> DataFra
 
 def _per_slice(rows: DataFrame) -> DataFrame:
     sliced = in_slices(rows, last="exported_until")
-    return sliced.selectExpr("* EXCEPT (history)", f"{COPIES} AS copies")
+    copies = _copies("slice_start", "slice_end")
+    return sliced.selectExpr("* EXCEPT (history)", f"{copies} AS copies")
+
+
+def with_slices(
+    versions: DataFrame, slices: DataFrame | None = None, rows: DataFrame | None = None
+) -> DataFrame:
+    """The exported versions, each with the array of its ``slices`` and their ``copies``.
+
+    ``slices`` may choose some and give them further columns, and ``rows`` may choose versions.
+    Slices and copies are worked out on ids and years alone. Geometry then passes one shuffle, into
+    ranges of level and id that will put out equally many bytes, so the repeats of one region spread
+    over as many tasks as they need.
+    """
+    rows = versions if rows is None else rows
+    slices = time_slices(versions).drop("n_active") if slices is None else slices
+    fields = [name for name in slices.columns if name not in LAYER]
+    offers = summarize(slices, LAYER, f"collect_list(struct({', '.join(fields)})) AS offered")
+    n_bytes = f"{_BYTES_BESIDE_GEOMETRY}D + coalesce(octet_length(geometry), 0) AS n_bytes"
+    narrow = rows.selectExpr("version_id", *REGION, "year_start", "exported_until", n_bytes)
+    covered = "filter(offered, s -> year_start <= s.slice_start AND exported_until >= s.slice_end)"
+    own = ", ".join(f"'{name}', s.{name}" for name in fields)
+    counted = f"named_struct({own}, 'copies', {_copies('s.slice_start', 's.slice_end')})"
+    planned = evaluate_once(
+        lookup(with_history(narrow, versions), offers, LAYER),
+        slices=f"transform({covered}, s -> {counted})",
+    )
+    weight = "n_bytes * aggregate(slices, 1L, (n, s) -> n + s.copies) AS weight"
+    facts = planned.where("size(slices) > 0").selectExpr("country", *_BY_ID, "slices", weight)
+    return join_in_even_ranges(rows.where("region_id IS NOT NULL"), facts, _BY_ID, LAYER)
+
+
+def each_slice(rows: DataFrame) -> DataFrame:
+    """One row for each of a row's ``slices``."""
+    return rows.selectExpr("* EXCEPT (slices)", "inline(slices)")
 
 
 def dated_by_slice(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from chronatlas.functions import file_names, geojson, json_text
 from chronatlas.operators import base
-from chronatlas.operators.cleaning import within_layers
 from chronatlas.operators.geometry import inspect_geometries, normalize_geometries
+from chronatlas.operators.slicing import time_slices
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import broadcast_if_small, lookup
 from chronatlas.plans.tasks import evaluate_once
 from chronatlas.schemas import LAYER, SLICE
 
@@ -74,20 +73,9 @@ def feature_records(versions: DataFrame, targets: DataFrame) -> DataFrame:
     they fan out to their slices, so a geometry is shuffled and rendered once however many files
     it goes to.
     """
-    packed = broadcast_if_small(
-        summarize(targets, LAYER, "collect_list(struct(slice_start, slice_end, path)) AS targets")
-    )
-    wanted = within_layers(versions, packed)
     by_id = ["region_id", "version_id"]
-    ranged = lookup(base.with_history(wanted, wanted), packed, LAYER).repartitionByRange(
-        "node_type_slug", *by_id
-    )
-    sliced = (
-        _with_templates(ranged)
-        .selectExpr("* EXCEPT (targets)", "inline(targets)")
-        .where("year_start <= slice_start AND exported_until >= slice_end")
-        .selectExpr("path", *by_id, f"{_FEATURE} AS text", f"{base.COPIES} AS copies")
-    )
+    rendered = _with_templates(base.with_slices(versions, targets.select(*SLICE, "path")))
+    sliced = base.each_slice(rendered).selectExpr("path", *by_id, f"{_FEATURE} AS text", "copies")
     return base.repeat_copies(sliced.sortWithinPartitions("path", *by_id))
 
 
@@ -96,9 +84,8 @@ def features_for_request(
 ) -> DataFrame:
     """One layer's base rows in the slices that contain the years, each with its ``feature``."""
     layer = versions.where((F.col("country") == country) & (F.col("node_type_slug") == slug))
-    rows = base.weighted_base(layer).where(
-        f"slice_start <= {first_year:d} AND slice_end >= {last_year:d}"
-    )
+    around = f"slice_start <= {first_year:d} AND slice_end >= {last_year:d}"
+    rows = base.each_slice(base.with_slices(layer, time_slices(layer).where(around).select(*SLICE)))
     return base.repeat_copies(_with_templates(rows).selectExpr("*", f"{_FEATURE} AS feature"))
 
 

@@ -1,5 +1,7 @@
 """Ranking and selection without sorting a whole group in one task."""
 
+import json
+from bisect import bisect
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,10 +10,14 @@ from pyspark.sql import functions as F
 
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import broadcast_if_small, lookup
-from chronatlas.plans.scratch import materialize
+from chronatlas.plans.scratch import materialize, measuring
 from chronatlas.plans.tasks import evaluate_once, task_slots
 
 VALUES_PER_TASK = 1_000_000
+BYTES_PER_TASK = 256 << 20
+_SAMPLES_PER_RANGE = 200
+_MOST_SAMPLES = 2_000_000
+_GROUP_BUCKETS = 4096
 
 # Buckets per doubling of the value. Each step splits one bucket of the step before into 2**16, and
 # a bucket of the last step holds no more than about as many different doubles.
@@ -38,6 +44,68 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return placed.selectExpr(f"serial + {shift} AS {name}", *rows.columns)
 
 
+def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0 in ``order``; one key may span many tasks."""
+    numbered = number_rows(rows, [F.col(column) for column in (key, *order)], "overall_no")
+    firsts = summarize(numbered, [key], "min(overall_no) AS first_no")
+    return lookup(numbered, broadcast_if_small(firsts), [key]).selectExpr(
+        *rows.columns, f"overall_no - first_no AS {name}"
+    )
+
+
+def in_even_ranges(
+    rows: DataFrame, weighed: DataFrame, total: float, order: Sequence[str]
+) -> DataFrame:
+    """Partition ``rows`` into ranges of ``order``, numbered ``range_no``, of equal output.
+
+    ``weighed`` gives the ``weight`` in bytes that each value of ``order`` will put out, ``total``
+    in all. Spark's own ranges go by input rows and cannot foresee that. As there, the borders come
+    from a bounded sample; here its rows are drawn in proportion to their weight.
+    """
+    n_ranges = max(task_slots(rows.sparkSession), int(total // BYTES_PER_TASK))
+    step = max(total, 1) / min(n_ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)
+    chance = f"(xxhash64({', '.join(order)}) / {2.0**64}D + 0.5D)"
+    drawn = weighed.where(f"{chance} * {step}D < weight")
+    sample = sorted(drawn.select(*order, "weight").collect())
+    reached = list(accumulate(max(row.weight, step) for row in sample))
+    places = (bisect(reached, reached[-1] * n / n_ranges) for n in range(1, n_ranges) if sample)
+    firsts = json.dumps([dict(zip(order, sample[place])) for place in places])
+    borders = F.from_json(F.lit(firsts), f"array<{rows.select(*order).schema.simpleString()}>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_beyond = F.get(borders, passed + stride - 1) <= F.struct(*order)
+        return F.when(is_beyond, passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+    numbered = rows.withColumn("range_no", F.aggregate(strides, F.lit(0), advance))
+    return numbered.repartitionById(n_ranges, "range_no")
+
+
+def join_in_even_ranges(
+    bulky: DataFrame, facts: DataFrame, order: Sequence[str], group: Sequence[str]
+) -> DataFrame:
+    """Inner join on the unique key ``order``, in one shuffle that also makes ``in_even_ranges``.
+
+    ``facts`` are small rows with a ``weight``. Most ``bulky`` rows of a ``group`` without any facts
+    are dropped before the shuffle.
+    """
+    added = [name for name in facts.columns if name not in (*bulky.columns, "weight")]
+    bucket = f"pmod(hash({', '.join(group)}), {_GROUP_BUCKETS})"
+    measures = f"struct(coalesce(sum(double(weight)), 0), collect_set({bucket}))"
+    facts, (total, buckets) = measuring(materialize, facts, measures)
+    in_use = bytes(map(set(buckets).__contains__, range(_GROUP_BUCKETS)))
+    both = bulky.where(f"substring(X'{in_use.hex()}', {bucket} + 1, 1) = X'01'").unionByName(
+        facts.select(*order, F.struct(*added).alias("fact")), allowMissingColumns=True
+    )
+    matched = f"first(fact, true) OVER (PARTITION BY range_no, {', '.join(order)}) AS matched"
+    return (
+        in_even_ranges(both, facts, total, order)
+        .selectExpr("*", matched)
+        .where("fact IS NULL AND matched IS NOT NULL")
+        .select(*bulky.columns, "matched.*")
+    )
+
+
 def sorted_evenly(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
     """Sort rows that stand for unequal work into one range of about equal work per task slot.
 

@@ -19,7 +19,7 @@ def task_slots(spark: SparkSession) -> int:
     Executors come and go, so on a cluster the present number of cores is only a lower bound.
     """
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

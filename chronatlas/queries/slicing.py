@@ -43,7 +43,8 @@ def region_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_base_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows without repeats, each with the number of ``copies`` that an export holds."""
-    return base.dated_by_slice(base.weighted_base(inputs.versions(spark, data_dir))).select(
+    rows = base.each_slice(base.with_slices(inputs.versions(spark, data_dir)))
+    return base.dated_by_slice(rows).select(
         "version_id",
         "region_id",
         "name",

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.functions import spark_partition_id
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chronatlas.schemas import REGION_VERSIONS, TABLES
@@ -112,6 +113,37 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def logged_tasks(spark, folder):
+    """Gives a list that holds, after the block, the metrics of its tasks from an event log."""
+    context, java = spark._jsc.sc(), spark._jvm
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = java.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks",
+        java.scala.Option.empty(),
+        java.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    metrics = []
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    with open(folder / "tasks") as events:
+        metrics += filter(None, (json.loads(event).get("Task Metrics") for event in events))
+
+
+def rows_per_task(result):
+    return [row["count"] for row in result.groupBy(spark_partition_id()).count().collect()]
+
+
 def assert_same_rows(result, expected, inexact=()):
     """Same columns and same rows, equally often, in any order; ``inexact`` columns may be close."""
     actual = result if isinstance(result, list) else rows_of(result)
@@ -125,9 +157,14 @@ def assert_same_rows(result, expected, inexact=()):
     unexpected, missing = actual_keys - expected_keys, expected_keys - actual_keys
     if unexpected or missing:
         raise AssertionError(f"unexpected: {_examples(unexpected)}\nmissing: {_examples(missing)}")
-    for got, wanted in zip(sorted(actual, key=key), sorted(expected, key=key)) if inexact else ():
-        for name in inexact:
-            assert math.isclose(got[name], wanted[name], rel_tol=1e-7, abs_tol=1e-13), (got, wanted)
+    for name in inexact:
+        sides = (
+            sorted((key(row), row[name]) for row in rows if row[name] is not None)
+            for rows in (actual, expected)
+        )
+        for got, wanted in zip(*sides, strict=True):
+            assert got[0] == wanted[0]
+            assert math.isclose(got[1], wanted[1], rel_tol=1e-7, abs_tol=1e-13), (name, got, wanted)
 
 
 def _examples(rows):

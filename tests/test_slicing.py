@@ -1,15 +1,28 @@
 """The slicing rules, each on a few literal rows."""
 
 import math
+import random
+import re
 
 import pytest
 
 from chronatlas.operators import base, catalog, features, slicing
 from chronatlas.operators.cleaning import clean_versions, rejected_versions
+from chronatlas.plans.tasks import task_slots
 from chronatlas.queries import inputs
+from chronatlas.queries.slicing import region_base
 from chronatlas.schemas import REGION_VERSIONS
 from chronatlas.sources.tables import conform
-from tests.helpers import frame, plan_of, save, version
+from tests.helpers import (
+    frame,
+    logged_tasks,
+    plan_of,
+    rows_per_task,
+    save,
+    settings,
+    shape,
+    version,
+)
 
 RULES = {
     "an end year is exclusive where a successor starts in it": (
@@ -47,10 +60,48 @@ def test_base_rows(spark, spans, expected):
         version(number, region_id=id_, year_start=start, year_end=end)
         for number, (id_, start, end) in enumerate(spans)
     ]
-    rows = base.repeat_copies(base.weighted_base(clean_versions(frame(spark, source)))).collect()
-    assert sorted((row.slice_start, row.slice_end, row.region_id) for row in rows) == [
-        (*years, id_) for years, ids in expected.items() for id_ in ids
-    ]
+    versions = clean_versions(frame(spark, source))
+    for weighted in (base.weighted_base(versions), base.each_slice(base.with_slices(versions))):
+        rows = base.repeat_copies(weighted).collect()
+        assert sorted((row.slice_start, row.slice_end, row.region_id) for row in rows) == [
+            (*years, id_) for years, ids in expected.items() for id_ in ids
+        ]
+
+
+@pytest.fixture(scope="module")
+def one_busy_region(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("busy")
+    busy = [version(-n, region_id="XA-1500-busy") for n in range(1, 3001)]
+    save(folder, "region_versions", busy + [version(n) for n in range(27_000)])
+    return str(folder)
+
+
+def _feature_records(spark, data_dir):
+    versions = inputs.versions(spark, data_dir)
+    return features.feature_records(versions, features.endpoints(versions))
+
+
+@pytest.mark.parametrize("rows_of_table", [region_base, _feature_records])
+def test_the_repeats_of_one_region_spread_over_all_tasks(spark, one_busy_region, rows_of_table):
+    counts = rows_per_task(rows_of_table(spark, one_busy_region))
+    assert sum(counts) == 3000**2 + 27_000
+    assert max(counts) < 2 * sum(counts) / task_slots(spark)
+
+
+@pytest.mark.parametrize("rows_of_table", [region_base, _feature_records])
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_geometry_is_shuffled_once(spark, tmp_path, rows_of_table, threshold):
+    chance = random.Random(0)
+    lines = [shape("LineString", [[chance.random(), n] for n in range(500)]) for _ in range(200)]
+    source = [version(n, region_id=f"XA-{n // 2}", geometry=line) for n, line in enumerate(lines)]
+    save(tmp_path, "region_versions", source)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with logged_tasks(spark, tmp_path / "events") as tasks:
+            plan = plan_of(rows := rows_of_table(spark, str(tmp_path)))
+            rows.write.format("noop").mode("append").save()
+    assert len(re.findall(r"\) Exchange\nInput.*geometry", plan)) == 1
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < sum(map(len, lines))
 
 
 def test_a_version_without_geometry_cuts_slices_but_is_not_counted(spark):
