@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from chronatlas.operators import slicing
-from chronatlas.operators.features import LACKS_GEOMETRY
 from chronatlas.operators.geometry import normalize_geometries
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import join_on, lookup
@@ -12,15 +11,12 @@ from chronatlas.schemas import REGION
 _SHAPE_DIGEST = "unhex(sha2(geometry, 256)) AS shape"
 
 
-def audit_files(catalog: DataFrame, files: DataFrame, features: DataFrame) -> DataFrame:
+def audit_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """A ``verdict`` for every path in the catalog or among the checked ``files``."""
     promised = summarize(
         catalog, ["endpoint_geojson AS path"], "sum(regions_count) AS catalog_count"
     )
-    drawn = summarize(features, ["path"], f"count_if(NOT {LACKS_GEOMETRY}) AS n_drawn")
-    present = join_on(files, drawn, ["path"], "left").selectExpr(
-        "path", "status", "IF(status = 'ok', coalesce(n_drawn, 0), NULL) AS file_count"
-    )
+    present = files.selectExpr("path", "status", "IF(status = 'ok', n_drawn, NULL) AS file_count")
     return join_on(promised, present, ["path"], "full").selectExpr(
         "path",
         """CASE WHEN status IS NULL THEN 'missing'

@@ -1,94 +1,182 @@
-"""Taking the text of a FeatureCollection apart without respelling any of its values."""
+"""Taking FeatureCollections apart without parsing or respelling any of their values.
+
+Quotes, braces and colons alone tell where each object and member begins and ends. They are found
+for a whole batch of texts at once, and members are handed on as Arrow slices, so no Python object
+is made per feature or coordinate. A text that is not JSON gives meaningless results of its own but
+does not disturb the others.
+"""
 
 import json
 import re
-from collections.abc import Callable
-
-FEATURE_MEMBERS = ("id", "geometry", "properties")
+from collections.abc import Sequence
 
-_LINE_BREAK = re.compile(r"[\r\n]\s*", re.ASCII)
-_OPENING = re.compile(r"\s*[\[{]\s*([\]}])?")
-_COLON = re.compile(r"\s*:\s*")
-_AFTER_ITEM = re.compile(r"\s*(?:,\s*|([\]}]))")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# A feature as the exports write it. Finding its members this way skips reading every number.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT_OBJECT = rf'\{{(?:[^{{}}"]++|{_STRING})*+\}}'
-_USUAL_FEATURE = re.compile(
-    rf'\{{"id": (?P<id>{_STRING}), (?P<others>"type": "Feature"), '
-    rf'"geometry": (?P<geometry>null|{_FLAT_OBJECT}), '
-    rf'"properties": (?P<properties>{_FLAT_OBJECT})\}}'
-)
-
-
-def describe(text: str | None) -> dict:
-    """What a collection holds, or ``{"well_formed": False}``.
+FEATURE_MEMBERS = ("id", "geometry", "properties")
 
-    ``envelope`` is the text of its members other than the features, and ``last_member`` is the
-    name of the one it ends with.
-    """
+_LINE_BREAK = re.compile(rb"[\r\n]\s*")
+_SPACE = " \t\r\n"
+_QUOTE, _OPEN, _CLOSE, _COLON = _MARKS = b'"{}:'
+_IS_MARK = bytes(code in _MARKS for code in range(256))
+
+
+class _Level:
+    """The objects that lie within equally many others, and their members."""
+
+    def __init__(self, data: bytes, codes: np.ndarray, places: np.ndarray, starts: np.ndarray):
+        self._data = data
+        self.opens, self.closes = places[codes == _OPEN], places[codes == _CLOSE] + 1
+        colons = np.flatnonzero(codes == _COLON)
+        self.owner = np.cumsum(codes == _OPEN)[colons] - 1
+        self.start, self.colon, self.end = starts[colons], places[colons], starts[colons + 1]
+        keys = _slices(data, self.start, self.colon).dictionary_encode()
+        self.names = [_decode_name(key) for key in keys.dictionary.to_pylist()]
+        self.name_no = keys.indices.to_numpy()
+
+    def is_named(self, *names: str) -> np.ndarray:
+        return np.array([name in names for name in self.names], bool)[self.name_no]
+
+    def member(self, name: str) -> np.ndarray:
+        """Each object's last member of this name, or -1."""
+        found, named = np.full(len(self.opens), -1), np.flatnonzero(self.is_named(name))
+        np.maximum.at(found, self.owner[named], named)
+        return found
+
+    def values(self, members: np.ndarray) -> pa.Array:
+        """The texts of ascending ``members``; null for -1."""
+        present = members[members >= 0]
+        texts = _slices(self._data, self.colon[present] + 1, self.end[present], ",")
+        return texts.take(pa.array(np.cumsum(members >= 0) - 1, mask=members < 0))
+
+    def others(self, *names: str) -> pa.Array:
+        """Per object, the text of all members but those named; null if there are none."""
+        chosen = ~self.is_named(*names)
+        texts = _slices(self._data, self.start[chosen], self.end[chosen], ",")
+        grouped = _lists(texts, self.owner[chosen], len(self.opens))
+        joined = pc.binary_join(grouped, ", ")
+        return pc.if_else(pc.equal(joined, ""), None, joined)
+
+
+class Collections:
+    """The outline of a batch of collections, given as UTF-8."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        texts = [_LINE_BREAK.sub(b"", text) if b"\n" in text else text for text in texts]
+        *marks, depths, is_object = self._scan(texts)
+        if not is_object.all():
+            texts = [text if fine else b"{}" for text, fine in zip(texts, is_object)]
+            *marks, depths, _ = self._scan(texts)
+        self._level = lambda depth: _Level(self._data, *(of[depths == depth] for of in marks))
+        self._top, self._inner = top, inner = self._level(1), self._level(2)
+        self._list = top.member("features")
+        holder = np.searchsorted(top.colon, inner.opens) - 1
+        owner = np.searchsorted(top.opens, inner.opens) - 1
+        self._features = np.flatnonzero((holder == self._list[owner]) & (holder >= 0))
+        self.owner = owner[self._features]
+        self.n_features = np.bincount(self.owner, minlength=len(texts))
+
+    def features(self) -> dict[str, pa.Array]:
+        """The JSON texts of all features' ``FEATURE_MEMBERS``, and of the ``others`` together.
+
+        Only line breaks and indentation are lost. ``owner`` tells each feature's collection.
+        """
+        inner = self._inner
+        named = {name: inner.values(inner.member(name)[self._features]) for name in FEATURE_MEMBERS}
+        return named | {"others": inner.others(*FEATURE_MEMBERS).take(self._features)}
+
+    def describe(self) -> dict[str, pa.Array | np.ndarray]:
+        """What each collection holds.
+
+        ``n_drawn`` counts the features with a geometry, ``envelope`` is the text of all members but
+        the features, and ``last_member`` is the name of the one that the text ends with.
+        """
+        top, n_texts = self._top, len(self.n_features)
+        geometries = self._inner.values(self._inner.member("geometry")[self._features])
+        is_drawn = pc.not_equal(geometries, "null").fill_null(False).to_numpy(zero_copy_only=False)
+        n_members = np.bincount(top.owner, minlength=n_texts)
+        last = pa.array(np.cumsum(n_members) - 1, mask=n_members == 0)
+        return {
+            "lists_objects": self._lists_objects(),
+            "n_features": self.n_features,
+            "n_drawn": np.bincount(self.owner[is_drawn], minlength=n_texts),
+            "property_names": self._property_names(),
+            "envelope": top.others("features"),
+            "last_member": pa.array(top.names, pa.string()).take(top.name_no).take(last),
+        }
+
+    def _scan(self, texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+        """The braces and colons outside strings, and which texts have one outermost object."""
+        self._data = masked = b"\n".join([*texts, b""])
+        if b"\\" in masked:
+            masked = masked.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+        places = np.flatnonzero(np.frombuffer(masked.translate(_IS_MARK), bool))
+        codes = np.frombuffer(masked, np.uint8)[places]
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+
+        def running(steps: np.ndarray) -> np.ndarray:
+            bounds, totals = np.searchsorted(places, text_starts), np.cumsum(np.append(0, steps))
+            return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+
+        is_quote = codes == _QUOTE
+        in_string = (running(is_quote) & 1).astype(bool)
+        last_string = np.maximum.accumulate(places * (is_quote & in_string))
+        outside = np.flatnonzero(~(is_quote | in_string))
+        codes, places = codes[outside], places[outside]
+        after_mark = np.append(0, places[:-1] + 1)[: len(places)]
+        starts = np.where(codes == _COLON, np.maximum(last_string[outside], after_mark), places)
+        steps = (codes == _OPEN).astype(np.int64) - (codes == _CLOSE)
+        depths = running(steps) + (codes == _CLOSE)
+
+        text = np.searchsorted(text_starts, places, "right") - 1
+        balance, n_outermost, n_stray = (
+            np.bincount(text, weights, len(texts))
+            for weights in (steps, (steps == 1) & (depths == 1), depths < 1)
+        )
+        return codes, places, starts, depths, (balance == 0) & (n_outermost == 1) & (n_stray == 0)
+
+    def _lists_objects(self) -> np.ndarray:
+        """Whether the features member is absent, null, or an array of nothing but objects."""
+        top, filled = self._top, self.n_features > 0
+        lists = self._list[self._list >= 0]
+        starts = np.sort(np.append(top.colon[lists] + 1, self._inner.closes[self._features]))
+        ends = np.sort(np.append(top.end[lists], self._inner.opens[self._features]))
+        owners = np.searchsorted(top.opens, starts, "right") - 1
+        gaps = _lists(_slices(self._data, starts, ends), owners, len(filled))
+        outline = r"^(|null|\[\s*\]|\[x(,x)*\])\s*,?$"
+        is_sound = pc.match_substring_regex(pc.binary_join(gaps, "x"), outline)
+        return is_sound.to_numpy(zero_copy_only=False)
+
+    def _property_names(self) -> pa.Array:
+        inner, deeper = self._inner, self._level(3)
+        members = inner.member("properties")[self._features]
+        is_object = pc.starts_with(inner.values(members), "{").fill_null(False)
+        is_object = is_object.to_numpy(zero_copy_only=False)
+        text_of = np.full(len(deeper.opens) + 1, -1)
+        objects = np.searchsorted(deeper.opens, inner.colon[members[is_object]])
+        text_of[objects] = self.owner[is_object]
+        used = np.unique(text_of[deeper.owner] << 32 | deeper.name_no)
+        used = used[used >= 0]
+        names = pa.array(deeper.names, pa.string()).take(used & 0xFFFFFFFF)
+        return _lists(names, used >> 32, len(self.n_features))
+
+
+def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray, padding: str = "") -> pa.Array:
+    """Ascending ranges of ``data`` as text, without white space and ``padding`` around them."""
+    offsets = np.maximum.accumulate(np.append(0, np.column_stack([starts, ends])))
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    with_gaps = pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+    return pc.ascii_trim(with_gaps.take(np.arange(1, len(with_gaps), 2)), _SPACE + padding)
+
+
+def _lists(values: pa.Array, owners: np.ndarray, n_owners: int) -> pa.Array:
+    offsets = np.searchsorted(owners, np.arange(n_owners + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _decode_name(key: str) -> str | None:
     try:
-        members = json.loads(text or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return {"well_formed": False}
-    if not isinstance(members, dict):
-        return {"well_formed": False}
-    last_member = next(reversed(members), None)
-    features = members.pop("features", None)
-    features = [] if features is None else features
-    if not isinstance(features, list) or not all(isinstance(f, dict) for f in features):
-        return {"well_formed": False}
-    properties = (feature.get("properties") for feature in features)
-    names = set().union(*(own for own in properties if isinstance(own, dict)))
-    return {
-        "well_formed": True,
-        "n_features": len(features),
-        "property_names": [name.encode(errors="replace").decode() for name in names],
-        "envelope": json.dumps(members)[1:-1] or None,
-        "last_member": last_member,
-    }
-
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def split_features(text: str) -> list[dict]:
-    """A well-formed collection's features, each as the JSON texts of its ``FEATURE_MEMBERS``.
-
-    Any further members stay together as ``others``. Only line breaks and indentation are lost.
-    """
-    text = _LINE_BREAK.sub("", text) if "\n" in text else text
-    scan = json.JSONDecoder().raw_decode
-
-    def items(at: int, read: Callable[[int], tuple]) -> tuple[list, int]:
-        found, mark = [], _OPENING.match(text, at)
-        while not mark[1]:
-            item, end = read(mark.end())
-            found.append(item)
-            mark = _AFTER_ITEM.match(text, end)
-        return found, mark.end()
-
-    def member(at: int) -> tuple[tuple[str, str], int]:
-        name, end = scan(text, at)
-        start = _COLON.match(text, end).end()
-        end = scan(text, start)[1]
-        return (name, text[start if name in FEATURE_MEMBERS else at : end]), end
-
-    def feature(at: int) -> tuple[dict, int]:
-        if usual := _USUAL_FEATURE.match(text, at):
-            return usual.groupdict() | {"size": usual.end() - at}, usual.end()
-        pairs, end = items(at, member)
-        members = dict(pairs)
-        parts = {name: members.pop(name, None) for name in FEATURE_MEMBERS}
-        return parts | {"others": ", ".join(members.values()) or None, "size": end - at}, end
-
-    def top_member(at: int) -> tuple[tuple[str, list], int]:
-        name, end = scan(text, at)
-        start = _COLON.match(text, end).end()
-        if name == "features" and text[start] == "[":
-            features, end = items(start, feature)
-            return (name, features), end
-        return (name, []), scan(text, start)[1]
-
-    return dict(items(0, top_member)[0]).get("features", [])
+        return json.decoder.scanstring(key, 1)[0].encode(errors="replace").decode()
+    except ValueError:
+        return None

@@ -5,46 +5,58 @@ contributes no feature, and no feature has to be shuffled to find that out.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chronatlas.functions import file_names, json_text
 from chronatlas.functions.binding import let
-from chronatlas.plans.joins import broadcast_if_small, join_on, lookup
+from chronatlas.plans.grouping import summarize
+from chronatlas.plans.joins import broadcast_if_small, join_on
 from chronatlas.plans.ordering import sorted_evenly
 from chronatlas.plans.scratch import materialize, measuring
-from chronatlas.plans.tasks import across_cluster, map_rows
-from chronatlas.sources.collection_text import describe, split_features
+from chronatlas.plans.tasks import across_cluster
+from chronatlas.sources.collection_text import Collections
 from chronatlas.sources.folders import list_files
-from chronatlas.sources.splitting import PIECE_BYTES, split_files, whole_files
+from chronatlas.sources.splitting import PIECE_BYTES, split_files
 from chronatlas.storage import Folder
 
 # Opening a file takes about as long as parsing this much of it.
 _BYTES_PER_WEIGHT = 16 << 10
+_BATCH_BYTES = 1 << 20
 
 _PIECE = ("path", "size_bytes", "start", "stop", "first_feature_no")
 _DESCRIPTION = """
-    path string, size_bytes bigint, start bigint, stop bigint, well_formed boolean,
-    n_features bigint, property_names array<string>, envelope string, last_member string"""
-_FEATURE = """
-    path string, feature_no bigint, id string, geometry string, properties string, others string"""
+    lists_objects boolean, n_features bigint, n_drawn bigint, property_names array<string>,
+    envelope string, last_member string"""
+_FEATURE = "feature_no bigint, id string, geometry string, properties string, others string"
 
 
 def check_files(files: DataFrame, folder: Folder, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Parse listed files. The result has a row per piece and is what ``read_features`` takes.
 
-    Each row has its file's ``status`` ('ok', 'other_crs' or 'broken'), ``n_features`` and
-    ``envelope``, and the ``property_names`` used in the piece.
+    Each row has its file's ``status`` ('ok', 'other_crs' or 'broken'), ``n_features``, ``n_drawn``
+    (those with a geometry) and ``envelope``, and the ``property_names`` used in the piece.
     """
-    stray_cut = "stop < size_bytes AND last_member != 'features'"
     pieces = split_files(files, folder, piece_bytes)
-    checked, n_stray = measuring(materialize, _check(pieces, folder), f"count_if({stray_cut})")
+    checked, n_stray = measuring(materialize, _check(pieces, folder), "count_if(ends_astray)")
     if not n_stray:
         return checked
-    # These files were cut within some other array than their features; they are read uncut.
-    uncut = whole_files(checked.where(stray_cut)).distinct()
-    return materialize(lookup(checked, uncut, ["path"], "left_anti").union(_check(uncut, folder)))
+    # Some cuts fell into another array than the features. Only these are undone.
+    numbered = checked.selectExpr(
+        "*",
+        "any(ends_astray) OVER (PARTITION BY path) AS is_miscut",
+        "count_if(NOT ends_astray) OVER (PARTITION BY path ORDER BY start DESC) AS piece_no",
+    )
+    rejoined = summarize(
+        numbered.where("is_miscut"),
+        ["path", "size_bytes", "piece_no"],
+        "min(start) AS start",
+        "max(stop) AS stop",
+    )
+    well_cut = numbered.where("NOT is_miscut").select(*checked.columns)
+    return materialize(well_cut.union(_check(rejoined, folder)))
 
 
 def check_folder(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -52,14 +64,15 @@ def check_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     return check_files(list_files(spark, folder).where(file_names.is_geojson("path")), folder)
 
 
-def one_row_per_file(checked: DataFrame) -> DataFrame:
-    """The files among checked pieces, with ``level`` and ``is_country_file``."""
+def one_row_per_file(checked: DataFrame, *more: str) -> DataFrame:
+    """The files among checked pieces, with ``level``, ``is_country_file`` and ``more``."""
     return checked.where("start = 0").selectExpr(
         "path",
         f"{file_names.level('path')} AS level",
         f"{file_names.is_country_file('path')} AS is_country_file",
         "status",
         "n_features",
+        *more,
     )
 
 
@@ -90,16 +103,32 @@ def read_written_features(files: DataFrame, folder: Folder) -> DataFrame:
 
 def parse_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check files given as ``path`` and ``content``, and read the features of the 'ok' ones."""
-    pieces = files.selectExpr("path", "content", "0L AS start", "0L AS first_feature_no")
-    checked = materialize(_judge(map_rows(pieces, partial(_descriptions, None), _DESCRIPTION)))
+    whole = (f"0L AS {name}" for name in _PIECE[1:])
+    pieces = files.selectExpr("path", "binary(content) AS content", *whole)
+    checked = materialize(_judge(_describe(pieces, None)))
     refused = broadcast_if_small(checked.where("status != 'ok'").select("path"))
     accepted = join_on(pieces, refused, ["path"], "left_anti")
     return checked, _read(accepted, None)
 
 
 def _check(pieces: DataFrame, folder: Folder) -> DataFrame:
-    spread = across_cluster(pieces, "path", "start")
-    return _judge(map_rows(spread, partial(_descriptions, folder), _DESCRIPTION))
+    return _judge(_describe(across_cluster(pieces, "path", "start"), folder))
+
+
+def _describe(pieces: DataFrame, folder: Folder | None) -> DataFrame:
+    """Tasks outline each piece; whether it is JSON at all is left to Spark's parser."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _texts(folder, batches):
+            own = {name: batch[name] for name in _PIECE[:4]}
+            own["text"] = pa.array(texts, pa.string())
+            yield pa.record_batch(own | Collections(texts).describe())
+
+    schema = f"path string, size_bytes long, start long, stop long, text string, {_DESCRIPTION}"
+    is_json = f"{json_text.read_object('text', [])} IS NOT NULL"
+    return pieces.mapInArrow(outline, schema).selectExpr(
+        "* EXCEPT (text, lists_objects)", f"lists_objects AND {is_json} AS well_formed"
+    )
 
 
 def _judge(described: DataFrame) -> DataFrame:
@@ -116,45 +145,63 @@ def _judge(described: DataFrame) -> DataFrame:
              WHEN {crs_name} RLIKE r':(4326|CRS84)\z' THEN 'ok'
              ELSE 'other_crs' END""",
     )
+    own_member = "IF(start = 0 OR envelope IS NOT NULL, last_member, NULL)"
+    ends_in = f"last({own_member}, true) OVER ({so_far})"
+    by_piece = described.selectExpr(
+        "* EXCEPT (last_member)",
+        f"sum(n_features) OVER ({so_far}) - n_features AS first_feature_no",
+        f"coalesce(stop < size_bytes AND {ends_in} != 'features', false) AS ends_astray",
+        f"""struct(sum(n_features) OVER {whole} AS n_in_file, sum(n_drawn) OVER {whole} AS n_drawn,
+                   bool_and(well_formed) OVER {whole} AS well_formed,
+                   concat_ws(', ', collect_list(envelope) OVER {whole}) AS envelope) AS file""",
+    )
     return (
-        described.selectExpr(
-            "* EXCEPT (well_formed, n_features, envelope)",
-            f"sum(n_features) OVER ({so_far}) - n_features AS first_feature_no",
-            f"sum(n_features) OVER {whole} AS n_in_file",
-            f"bool_and(well_formed) OVER {whole} AS well_formed",
-            f"concat_ws(', ', collect_list(envelope) OVER {whole}) AS envelope",
-        )
+        by_piece.selectExpr("* EXCEPT (well_formed, n_features, n_drawn, envelope, file)", "file.*")
         .selectExpr("* EXCEPT (well_formed)", f"{status} AS status")
         .selectExpr("* EXCEPT (n_in_file)", "IF(status = 'broken', NULL, n_in_file) AS n_features")
     )
 
 
-def _text(folder: Folder | None, piece: dict) -> str | None:
-    """A piece as a collection of its own, or None if it is not UTF-8."""
+def _texts(
+    folder: Folder | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Pieces with their texts, about a megabyte at a time."""
+    for batch in batches:
+        texts, size = [], 0
+        for end, piece in enumerate(batch.to_pylist(), 1):
+            texts.append(_text(folder, piece))
+            size += len(texts[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                yield batch.slice(end - len(texts), len(texts)), texts
+                texts, size = [], 0
+
+
+def _text(folder: Folder | None, piece: dict) -> bytes:
+    """A piece as a collection of its own; empty if it is not UTF-8."""
     if folder is None:
-        return piece.pop("content")
-    opening = b'{"features":[' if piece["start"] > 0 else b""
-    closing = b"]}" if piece["stop"] < piece["size_bytes"] else b""
-    body = folder.chunks(piece["path"], piece["start"], piece["stop"])
+        text = piece["content"] or b""
+    else:
+        opening = b'{"features":[' if piece["start"] > 0 else b""
+        closing = b"]}" if piece["stop"] < piece["size_bytes"] else b""
+        body = folder.chunks(piece["path"], piece["start"], piece["stop"])
+        text = b"".join([opening, *body, closing])
     try:
-        return b"".join([opening, *body, closing]).decode()
+        text.decode()
     except UnicodeDecodeError:
-        return None
-
-
-def _descriptions(folder: Folder | None, pieces: Iterator[dict]) -> Iterator[dict]:
-    for piece in pieces:
-        description = describe(_text(folder, piece))
-        yield piece | description | {"size": len(description.get("envelope") or "")}
+        return b""
+    return text
 
 
 def _read(pieces: DataFrame, folder: Folder | None, *passed_on: str) -> DataFrame:
-    def features(rows: Iterator[dict]) -> Iterator[dict]:
-        for piece in rows:
-            found = split_features(_text(folder, piece))
-            for number, feature in enumerate(found, piece["first_feature_no"]):
-                yield {**piece, **feature, "feature_no": number}
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _texts(folder, batches):
+            found = Collections(texts)
+            before = np.cumsum(found.n_features) - found.n_features
+            shift = batch["first_feature_no"].to_numpy() - before
+            own = {name: batch[name].take(found.owner) for name in ("path", *passed_on)}
+            numbers = {"feature_no": np.arange(len(found.owner)) + shift[found.owner]}
+            yield pa.record_batch(own | numbers | found.features())
 
     types = dict(pieces.dtypes)
-    schema = ", ".join([_FEATURE, *(f"{name} {types[name]}" for name in passed_on)])
-    return map_rows(pieces, features, schema)
+    schema = ", ".join([*(f"{name} {types[name]}" for name in ("path", *passed_on)), _FEATURE])
+    return pieces.mapInArrow(features, schema)

@@ -151,6 +151,7 @@ STRANGE_FILES = {
     "xa/strange-1-2-3-4.geo.json": collection_text(STRANGE_FEATURES, crs=None),
     "_x/.hidden.geo.json": collection_text(STRANGE_FEATURES, links=[{"a": 1}, {"b": 2}]),
     "x y/a:b[1]*%20é.geo.json": collection_text(STRANGE_FEATURES, crs=_crs("EPSG:4326")),
+    "xa/vast-1-2.geo.json": '{"type":"FeatureCollection","bbox":[1e999,0,1,1],"features":[{}]}',
     "xa/void-1-2.geo.json": collection_text(None),
     "xb/void-1-2.geo.json": ' {"type":"FeatureCollection"}\n',
     "xa/.geo.json": collection_text([{}]),
