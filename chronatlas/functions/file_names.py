@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 CATALOG_FILE = "metadata.json"
 COMBINED_FOLDER = "all/"
 GEOJSON_ENDING = ".geo.json"
+JSON_TYPE = "application/json"
 
 
 def endpoint(code: str, slug: str, first_year: str, last_year: str) -> str:
@@ -43,6 +44,21 @@ def level(path: str) -> str:
     return rf"regexp_replace(substring_index({path}, '/', -1), r'(-\d+-\d+)?{ending}\z', '')"
 
 
+def possible_slugs(path: str) -> str:
+    """The array of all slugs that a file may be an endpoint of, since years can be negative."""
+    ending = GEOJSON_ENDING.replace(".", r"\.")
+    readings = (
+        rf"regexp_extract({path}, r'([^/]+){years}{ending}\z')"
+        for years in (r"--\d+--?\d+", r"-\d+--\d+")
+    )
+    return f"array_union(array({level(path)}), array_remove(array({', '.join(readings)}), ''))"
+
+
+def content_type(path: str) -> str:
+    """The media type that a file is served with, by its ending."""
+    return f"IF(endswith({path}, '.json'), '{JSON_TYPE}', 'application/octet-stream')"
+
+
 def kind(path: str) -> str:
     """'catalog', 'combined' or 'endpoint', for a file that an extract writes."""
     return f"""

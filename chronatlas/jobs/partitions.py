@@ -1,14 +1,14 @@
 """The sliced regions as a Parquet table, partitioned the way the endpoint files are named."""
 
+import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronatlas.operators.base import dated_by_slice, repeat_copies, weighted_base
+from chronatlas.operators.base import dated_by_slice, each_slice, repeat_copies, with_slices
 from chronatlas.operators.cleaning import clean_versions
-from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import broadcast_if_small, lookup
 from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
 
@@ -24,28 +24,37 @@ class SlicedRegions:
     """Base rows in a table whose partitions are overwritten one by one.
 
     A run writes its partitions beside those of earlier runs, and they take over together once the
-    run is complete. So readers never see half a refresh, and no file has to be removed.
+    run is complete. So readers never see half a refresh, and no file has to be removed. A manifest
+    names the live folder of each partition, and readers neither list nor open any other.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self._runs = BatchTable(spark, folder, _SCHEMA, PARTITION)
+        self._manifests = folder / "_manifests"
 
     def refresh(self, source: DataFrame, country_codes: Sequence[str] | None = None) -> None:
         """Overwrite the partitions that the base rows of ``country_codes``, or of all, fall in."""
         versions = chosen = clean_versions(source)
         if country_codes is not None:
             chosen = versions.where(F.col("country_code").isin(list(country_codes)))
-        rows = repeat_copies(dated_by_slice(weighted_base(versions, chosen)))
-        self._runs.append(rows, self._runs.next_batch())
+        rows = repeat_copies(dated_by_slice(each_slice(with_slices(versions, rows=chosen))))
+        run, draft = self._runs.next_batch(), f"drafts/{uuid4().hex}"
+        self._runs.append(rows, run)
+        with self._manifests.create(draft) as file:
+            file.write(json.dumps(self._live() | self._runs.partition_folders(run)).encode())
+        self._manifests.adopt(self._manifests, draft, f"runs/{run}")
 
     def read(self) -> DataFrame:
         """The current rows, each with the run it was ``written_in``.
 
         Filters on the partition columns skip whole folders.
         """
-        overwritten = summarize(self._runs.read(first=2), PARTITION, "max(batch) AS latest")
-        return (
-            lookup(self._runs.read(), broadcast_if_small(overwritten), PARTITION, "left")
-            .where("latest IS NULL OR batch = latest")
-            .selectExpr("* EXCEPT (batch, latest)", "int(batch) AS written_in")
-        )
+        rows = self._runs.read_folders(list(self._live().values()))
+        return rows.selectExpr("* EXCEPT (batch)", "int(batch) AS written_in")
+
+    def _live(self) -> dict[str, str]:
+        runs = [int(manifest.base_name) for manifest in self._manifests.entries("runs")]
+        if not runs:
+            return {}
+        with self._manifests.open(f"runs/{max(runs)}") as file:
+            return json.loads(file.read())

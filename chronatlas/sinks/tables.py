@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from chronatlas.storage import Folder
 
+_ROWS_PER_PAGE = 1000
+
 
 def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write a new table and return it as read back. An existing one is an error."""
@@ -48,7 +51,8 @@ class BatchTable:
     Every attempt writes a folder of its own and then an empty marker file. Readers see marked
     folders only, so a failed attempt is ignored and a repeated batch is skipped. With ``bundle``,
     every that many batches are written again as one folder, and so are that many bundles; a reader
-    then opens few folders however long the table has grown.
+    then opens few folders however long the table has grown. With ``sort_by``, files are sorted by
+    that column in small pages, and a filter on it reads only the pages that can match.
     """
 
     def __init__(
@@ -58,12 +62,14 @@ class BatchTable:
         schema: str,
         partition_by: Sequence[str] = (),
         bundle: int | None = None,
+        sort_by: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema).add("batch", "long")
         self._partition_by = partition_by
         self._bundle = bundle
+        self._sort_by = sort_by
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
@@ -89,25 +95,37 @@ class BatchTable:
         paths = []
         for part in sorted(self._parts(), key=lambda part: (part.first, -part.last, part.name)):
             if part.first >= first and (last is None or part.last <= last):
-                paths.append(self._path(part.name))
+                paths.append(f"attempt={part.name}")
                 first = part.last + 1
+        return self.read_folders(paths)
+
+    def partition_folders(self, batch: int) -> dict[str, str]:
+        """The folder, relative to the table, of each partition that a batch has filled."""
+        depth = len(self._partition_by)
+        files = self.read(batch, batch).inputFiles()
+        folders = (unquote(file).split("/")[-depth - 2 : -1] for file in files)
+        return {"/".join(names[1:]): "/".join(names) for names in folders}
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.uri)
-        rows = reader.parquet(*paths)
+        rows = reader.parquet(*(f"{self._folder.uri}/{path}" for path in paths))
         return restored_from_partitions(rows, self._partition_by).selectExpr(*self._schema.names)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         name = f"{first}-{last}-{uuid4().hex}"
         if self._partition_by:
             rows = arranged_for_partitions(rows, self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._path(name))
+        writer = rows.write
+        if self._sort_by:
+            in_order = rows.sortWithinPartitions(self._sort_by)
+            writer = in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.partitionBy(*self._partition_by).parquet(f"{self._folder.uri}/attempt={name}")
         self._folder.create(f"_complete/{name}").close()
 
     def _parts(self) -> Iterator[_Part]:
         for marker in self._folder.entries("_complete"):
             first, last, _ = marker.base_name.split("-")
             yield _Part(int(first), int(last), marker.base_name)
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder.uri}/attempt={name}"

@@ -73,4 +73,6 @@ def test_a_refresh_replaces_only_the_partitions_it_fills(spark, place):
 
     rows = table.read()
     assert sorted(rows.select("version_id", "written_in").collect()) == [(2, 1), (3, 1), (4, 2)]
+    assert len(rows.inputFiles()) == 3
+    assert not re.search("attempt=1-[^/]*/country_code=XA", " ".join(rows.inputFiles()))
     assert re.search("PartitionFilters.*XB", plan_of(rows.where("country_code = 'XB'")))
