@@ -8,37 +8,36 @@ from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import join_on
 from chronatlas.schemas import EXPORT_REQUESTS, SLICE
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import StreamJob, between_times_of
+from chronatlas.streaming.runner import StreamJob, day_of, touched_by
 
 _COUNTS = """
     request_day date, country string, node_type_slug string, slice_start int, slice_end int,
     n_requests bigint"""
-_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(requested_at) / 86400)))"
 
 
 class RequestDemand(StreamJob):
     """Keeps the number of requests per UTC day, layer and serving slice of ``source``.
 
     Repeated deliveries are recognized in a log of the requests seen. A repeat has the time of its
-    original, so only the part of the log around a batch's times is read.
+    original, so only the days that occur in a batch are read.
     """
 
     def __init__(self, source: DataFrame, home: Folder):
         super().__init__(source.sparkSession, home)
         self._offer = slices_on_offer(clean_versions(source))
-        self._seen = self._table("seen", EXPORT_REQUESTS.simpleString())
+        self._seen = self._table("seen", f"{EXPORT_REQUESTS.toDDL()}, day int", sort_by="day")
         self._counts = self._table("counts", _COUNTS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._seen.append(batch, number)
+        self._seen.append(batch.selectExpr("*", f"{day_of('requested_at')} AS day"), number)
         arrived = self._seen.read(number, number)
-        same_times = f"requested_at {between_times_of(arrived, 'requested_at', 'requested_at')}"
-        earlier = self._seen.read(last=number - 1).where(same_times)
+        same_days = touched_by(arrived, "day")
+        earlier = self._seen.read(last=number - 1).where(same_days)
         seen_before = earlier.select("request_id").distinct()
         fresh = join_on(arrived.distinct(), seen_before, ["request_id"], "left_anti")
         counts = summarize(
             with_serving_slice(fresh, self._offer),
-            [f"{_UTC_DAY} AS request_day", *SLICE],
+            ["date_from_unix_date(day) AS request_day", *SLICE],
             "count(*) AS n_requests",
         )
         self._counts.append(counts, number)

@@ -9,13 +9,17 @@ from chronatlas.operators.publishing import KEY_PREFIX, NEEDS_UPLOAD, check_envi
 from chronatlas.plans.joins import broadcast_if_small, join_on
 from chronatlas.sources.feature_files import one_row_per_file, parse_contents
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import StreamJob
+from chronatlas.streaming.runner import StreamJob, bucket_of, touched_by
 
 _FEATURES = """
     path string, feature_no int, feature_id string, region_id string, name string, biome string,
     country string, node_type_slug string, node_type_name string, parent_name string,
     parent_node_type_name string, year_start int, year_end int, geometry string, level string"""
-_UPLOADS = "object_key string, action string, size_bytes bigint, etag string"
+_UPLOADS = "object_key string, action string, size_bytes bigint, etag string, bucket int"
+_LISTING = """
+    object_key string, environment string, size_bytes bigint, etag string,
+    last_modified timestamp, bucket int"""
+_BUCKET = bucket_of("object_key")
 
 
 class CombineLevels(StreamJob):
@@ -43,28 +47,31 @@ class CombineLevels(StreamJob):
 class PublishFiles(StreamJob):
     """Uploads arriving feature files that ``objects`` shows to be missing or outdated, each once.
 
-    The result is the log of uploads.
+    The result is the log of uploads. It and the listing, which is stored at the first start, are
+    bucketed by key, and a batch reads only its own buckets.
     """
 
     def __init__(self, objects: DataFrame, environment: str, bucket: Folder, home: Folder):
         super().__init__(objects.sparkSession, home)
-        self._objects = objects
         self._environment = check_environment(environment)
         self._bucket = bucket
-        self._uploads = self._table("uploads", _UPLOADS)
+        self._uploads = self._table("uploads", _UPLOADS, sort_by="bucket")
+        self._listing = self._table("listing", _LISTING, sort_by="bucket")
+        own = objects.where(f"environment = '{environment}'")
+        self._listing.append(own.selectExpr("*", _BUCKET), 0)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if number in self._uploads.batches():
             return
         files = batch.where(file_names.is_geojson("path"))
-        arrived = broadcast_if_small(
-            files.selectExpr("path", f"concat('{KEY_PREFIX}', path) AS object_key")
-        )
-        listed = join_on(self._objects, arrived, ["object_key"], "left_semi")
-        done = broadcast_if_small(join_on(self.result(), arrived, ["object_key"]).select("path"))
-        pending = join_on(files, done, ["path"], "left_anti")
+        keys = files.selectExpr("path", f"concat('{KEY_PREFIX}', path) AS object_key")
+        arrived = broadcast_if_small(keys.selectExpr("*", _BUCKET))
+        nearby = touched_by(arrived, "bucket")
+        listed = join_on(self._listing.read().where(nearby), arrived, ["object_key"], "left_semi")
+        done = join_on(self._uploads.read().where(nearby), arrived, ["object_key"])
+        pending = join_on(files, broadcast_if_small(done.select("path")), ["path"], "left_anti")
         after = publish_contents(pending, listed, self._environment, self._bucket)
-        self._uploads.append(after.where(NEEDS_UPLOAD), number)
+        self._uploads.append(after.where(NEEDS_UPLOAD).selectExpr("*", _BUCKET), number)
 
     def result(self) -> DataFrame:
-        return self._uploads.read().drop("batch")
+        return self._uploads.read().drop("batch", "bucket")

@@ -2,20 +2,32 @@
 
 from pyspark.sql import DataFrame
 
-from chronatlas.operators.catalog import catalog_of_layers, region_catalog
-from chronatlas.operators.changes import touched_layers
-from chronatlas.operators.cleaning import clean_versions
-from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import broadcast_if_small, lookup
+from chronatlas.operators.catalog import region_catalog
+from chronatlas.operators.changes import as_changes, deciding_changes
+from chronatlas.operators.cleaning import clean_versions, having_layer, within_layers
+from chronatlas.plans.grouping import greatest_per_group, summarize
+from chronatlas.plans.joins import broadcast_if_small, join_on, lookup
+from chronatlas.plans.scratch import materialize
 from chronatlas.schemas import LAYER
 from chronatlas.sinks.region_table import RegionTable
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import BATCHES_PER_BUNDLE, StreamJob
+from chronatlas.streaming.runner import BATCHES_PER_BUNDLE, StreamJob, bucket_of, touched_by
 
 _CATALOG = """
     country string, country_code string, level string, node_type_slug string,
     node_type_name string, year_start int, year_end int, regions_count bigint,
     endpoint_geojson string"""
+_PLACEMENT = """
+    bucket int, version_id bigint, changed_at timestamp, change_id bigint,
+    country string, node_type_slug string"""
+_STATE = f"""
+    {_PLACEMENT}, op string, region_id string, node_type_name string, level double,
+    year_start double, year_end double, geometry string"""
+_STAMP = ("changed_at", "change_id")
+
+# Versions that are edited together tend to have neighbouring ids.
+_VERSION_BUCKET = bucket_of("shiftright(version_id, 8)")
+_LAYER_BUCKET = bucket_of(*LAYER)
 
 
 class MergeChanges(StreamJob):
@@ -34,20 +46,30 @@ class MergeChanges(StreamJob):
 
 
 class LiveCatalog(StreamJob):
-    """Keeps the catalog of ``source`` current, slicing anew only the layers a batch touches."""
+    """Keeps the catalog of ``source`` current, slicing anew only the layers a batch touches.
+
+    Every state of a version is logged twice: bucketed by version, to tell which layer an edit takes
+    it out of, and bucketed by layer, to slice that. A batch reads only the buckets that it touches.
+    """
 
     def __init__(self, source: DataFrame, home: Folder):
         super().__init__(source.sparkSession, home)
-        self._merge = MergeChanges(_catalog_columns_only(source), home)
+        self._by_version = self._table("by_version", _PLACEMENT, sort_by="bucket")
+        self._by_layer = self._table("by_layer", _STATE, sort_by="bucket")
         self._catalog = self._table("catalog", _CATALOG)
         if not self._catalog.batches():
-            self._catalog.append(region_catalog(clean_versions(source)), 0)
+            first = _catalog_columns_only(as_changes(source))
+            self._by_version.append(first.selectExpr("*", _VERSION_BUCKET), 0)
+            self._by_layer.append(first.selectExpr("*", _LAYER_BUCKET), 0)
+            self._catalog.append(region_catalog(clean_versions(self._by_layer.read())), 0)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        regions = self._merge.regions
-        self._merge.apply(_catalog_columns_only(batch), number)
-        layers = broadcast_if_small(touched_layers(regions.read(number - 1), batch))
-        rows = catalog_of_layers(clean_versions(regions.read()), layers)
+        self._log(materialize(deciding_changes(_catalog_columns_only(batch))), number)
+        touched = having_layer(self._by_layer.read(number, number))
+        layers = broadcast_if_small(touched.select(*LAYER).distinct())
+        states = within_layers(self._by_layer.read().where(touched_by(touched, "bucket")), layers)
+        latest = greatest_per_group(states, ["version_id", *LAYER], _STAMP)
+        rows = region_catalog(materialize(clean_versions(latest.where("op != 'delete'"))))
         # A row without a count marks each touched layer, so that an emptied one is replaced too.
         self._catalog.append(rows.unionByName(layers, allowMissingColumns=True), number)
 
@@ -57,6 +79,21 @@ class LiveCatalog(StreamJob):
         current = lookup(rows, latest, [*LAYER, "batch"], "left_semi")
         return current.where("regions_count IS NOT NULL").drop("batch")
 
+    def _log(self, changes: DataFrame, number: int) -> None:
+        """Log the changes that are news. One that moves a version deletes it in its old layer."""
+        nearby = touched_by(changes.selectExpr(_VERSION_BUCKET), "bucket")
+        known = self._by_version.read(last=number - 1).where(nearby)
+        stamp, layer = (f"struct({', '.join(columns)})" for columns in (_STAMP, LAYER))
+        before = summarize(known, ["version_id"], f"max(struct({stamp} at, {layer} layer)) AS old")
+        compared = join_on(changes, before, ["version_id"], "left")
+        news = materialize(compared.where(f"old IS NULL OR {stamp} > old.at"))
+        departures = news.where(f"old.layer != {layer}").selectExpr(
+            "version_id", *_STAMP, "old.layer.*", "'delete' AS op"
+        )
+        states = news.unionByName(departures, allowMissingColumns=True)
+        self._by_version.append(news.selectExpr("*", _VERSION_BUCKET), number)
+        self._by_layer.append(states.selectExpr("*", _LAYER_BUCKET), number)
+
 
 def _catalog_columns_only(rows: DataFrame) -> DataFrame:
     """Blank what the catalog never reads. Of a geometry it needs to know only that there is one."""

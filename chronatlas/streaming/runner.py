@@ -1,6 +1,8 @@
 """Reading deliveries as a stream and applying them batch by batch."""
 
 from abc import ABC, abstractmethod
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from chronatlas.sinks.tables import BatchTable
 from chronatlas.storage import Folder
 
 BATCHES_PER_BUNDLE = 100
+_BUCKETS = 1 << 16
+_MOST_RANGES = 128
 
 
 class StreamJob(ABC):
@@ -48,8 +52,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, *partition_by: str) -> BatchTable:
-        return BatchTable(self._spark, self.home / name, schema, partition_by, BATCHES_PER_BUNDLE)
+    def _table(
+        self, name: str, schema: str, *partition_by: str, sort_by: str | None = None
+    ) -> BatchTable:
+        folder = self.home / name
+        return BatchTable(self._spark, folder, schema, partition_by, BATCHES_PER_BUNDLE, sort_by)
 
 
 def read_deliveries(
@@ -68,12 +75,28 @@ def replay(rows: DataFrame, inbox: Folder, n_batches: int = 3) -> DataFrame:
     return read_deliveries(spark, inbox, rows.schema, files_per_batch)
 
 
-def between_times_of(rows: DataFrame, first: str, last: str) -> str:
-    """SQL's ``BETWEEN`` for the time from the least ``first`` to the greatest ``last`` of ``rows``.
+def day_of(moment: str, plus_seconds: int = 0) -> str:
+    """The number of a timestamp's UTC day. Parquet keeps no ranges of Spark's timestamps."""
+    return f"int(floor((unix_seconds({moment}) + {plus_seconds}) / 86400))"
 
-    The bounds are literals, which lets the scan of a growing log skip its older files.
+
+def bucket_of(*keys: str) -> str:
+    """The ``bucket`` of a key, by which a table that is looked up by that key is sorted."""
+    return f"pmod(hash({', '.join(keys)}), {_BUCKETS}) AS bucket"
+
+
+def touched_by(rows: DataFrame, column: str, last_column: str | None = None) -> str:
+    """A filter for the days or buckets in ``column`` of ``rows``, as a few ranges of literals.
+
+    Literals reach the scan of a sorted table, which then skips the gaps between them. With
+    ``last_column``, the filtered rows are themselves ranges from ``column`` to that one.
     """
-    low, high = rows.selectExpr(
-        f"coalesce(unix_micros(min({first})), 1)", f"coalesce(unix_micros(max({last})), 0)"
-    ).first()
-    return f"BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+    values = sorted(row[0] for row in rows.select(column).distinct().dropna().collect())
+    gaps = [(before, after) for before, after in pairwise(values) if after - before > 1]
+    widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [*values[:1], *chain.from_iterable(widest), *values[-1:]]
+    ranges = (
+        f"({last_column or column} >= {low} AND {column} <= {high})"
+        for low, high in zip(ends[::2], ends[1::2])
+    )
+    return " OR ".join(ranges) or "false"

@@ -12,41 +12,45 @@ from chronatlas.plans.ordering import number_runs
 from chronatlas.plans.scratch import materialize
 from chronatlas.schemas import LAYER
 from chronatlas.storage import Folder
-from chronatlas.streaming.runner import StreamJob, between_times_of
+from chronatlas.streaming.runner import StreamJob, day_of, touched_by
 
 QUIET = timedelta(minutes=30)
 
 _EDITS = """
     country string, node_type_slug string, change_id bigint, changed_at timestamp,
-    version_id bigint, op string"""
+    version_id bigint, op string, day int"""
 _TRIGGERS = """
     country string, node_type_slug string, first_at timestamp, last_at timestamp,
-    n_changes bigint, n_deletes bigint, n_versions bigint"""
+    n_changes bigint, n_deletes bigint, n_versions bigint, day int, last_day int"""
 _BURST = (*LAYER, "first_at", "last_at")
+_DAYS = (f"{day_of('first_at')} AS day", f"{day_of('last_at')} AS last_day")
 
 
 class ExportTriggers(StreamJob):
     """Keeps a row per layer and burst: edits that follow each other within the ``quiet`` time.
 
     A late edit may extend a burst or join two. Bursts only ever grow, so each batch appends just
-    the bursts it changed, and a row is outdated exactly if a later one overlaps it.
+    the bursts it changed, and a row is outdated exactly if a later one overlaps it. Of the stored
+    edits and bursts, a batch reads only those of the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, home: Folder, quiet: timedelta = QUIET):
         super().__init__(spark, home)
         self._quiet_seconds = int(quiet.total_seconds())
-        self._edits = self._table("edits", _EDITS)
-        self._triggers = self._table("triggers", _TRIGGERS)
+        self._edits = self._table("edits", _EDITS, sort_by="day")
+        self._triggers = self._table("triggers", _TRIGGERS, sort_by="day")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._edits.append(having_layer(batch), number)
+        dated = having_layer(batch).selectExpr("*", f"{day_of('changed_at')} AS day")
+        self._edits.append(dated, number)
         bursts = materialize(self._bursts_touched_by(number))
         slots = bursts.selectExpr(
             "*", f"explode(sequence({self._slot('first_at')}, {self._slot('last_at')})) AS slot"
         )
+        days = bursts.selectExpr(*_DAYS).selectExpr("explode(sequence(day, last_day)) AS day")
         nearby = (
             self._edits.read(last=number)
-            .where(f"changed_at {between_times_of(bursts, 'first_at', 'last_at')}")
+            .where(touched_by(days, "day"))
             .selectExpr("* EXCEPT (batch)", f"{self._slot('changed_at')} AS slot")
         )
         counted = summarize(
@@ -56,10 +60,10 @@ class ExportTriggers(StreamJob):
             "count_if(op = 'delete') AS n_deletes",
             "count(DISTINCT version_id) AS n_versions",
         )
-        self._triggers.append(counted, number)
+        self._triggers.append(counted.selectExpr("*", *_DAYS), number)
 
     def result(self) -> DataFrame:
-        chained = self._chained(self._triggers.read())
+        chained = self._chained(self._triggers.read().drop("day", "last_day"))
         return greatest_per_group(chained, [*LAYER, "run_no"], ["batch"]).drop("run_no", "batch")
 
     def due(self, now: datetime) -> DataFrame:
@@ -69,14 +73,18 @@ class ExportTriggers(StreamJob):
 
     def _bursts_touched_by(self, number: int) -> DataFrame:
         """A slot is as long as the quiet time, so all its edits fall into one burst and one row."""
+        edits = self._edits.read(number, number)
         arrived = summarize(
-            self._edits.read(number, number),
+            edits,
             [*LAYER, f"{self._slot('changed_at')} AS slot", "batch"],
             "min(changed_at) AS first_at",
             "max(changed_at) AS last_at",
         ).drop("slot")
         layers = arrived.select(*LAYER).distinct()
-        known = within_layers(self._triggers.read(last=number - 1), layers)
+        early, late = (day_of("changed_at", sign * self._quiet_seconds) for sign in (-1, 1))
+        days = edits.selectExpr(f"explode(sequence({early}, {late})) AS day")
+        near = touched_by(days, "day", "last_day")
+        known = within_layers(self._triggers.read(last=number - 1).where(near), layers)
         merged = summarize(
             self._chained(arrived.union(known.select(*arrived.columns))),
             [*LAYER, "run_no"],

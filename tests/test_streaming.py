@@ -4,17 +4,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chronatlas.queries import inputs
-from chronatlas.schemas import REGION_CHANGES
+from chronatlas.schemas import REGION_CHANGES, TABLES
 from chronatlas.sinks.region_table import RegionTable
 from chronatlas.sinks.tables import BatchTable
-from chronatlas.sources.tables import read_table
+from chronatlas.sources.tables import conform, read_table
 from chronatlas.streaming.demand import RequestDemand
 from chronatlas.streaming.files import CombineLevels, PublishFiles
 from chronatlas.streaming.regions import LiveCatalog, MergeChanges
 from chronatlas.streaming.runner import replay
 from chronatlas.streaming.triggers import QUIET, ExportTriggers
 from tests import odd_tables
-from tests.helpers import assert_same_rows, files_in, frame
+from tests.helpers import assert_same_rows, files_in, frame, logged_tasks
 from tests.model import files, slices
 from tests.model.tables import Tables, pick
 
@@ -105,3 +105,53 @@ def test_a_snapshot_remembers_deletes_and_times(spark, given, place):
         table.compact()
     table.merge(frame(spark, newest_first[-20:], REGION_CHANGES))
     assert_same_rows(table.read(), slices.merged(given))
+
+
+HISTORY = 60_000
+_MOMENT = "timestamp_seconds(1700000000 + id * 3600)"
+_EDIT = {
+    "change_id": "id",
+    "changed_at": _MOMENT,
+    "version_id": "id",
+    "op": "'update'",
+    "region_id": "concat('XA-', id)",
+    "country": "'ARCADIA'",
+    "node_type_slug": "concat('shire', id DIV 100)",
+    "geometry": "''",
+}
+_REQUEST = _EDIT | {"request_id": "id", "requested_at": _MOMENT}
+_FILE = {"path": "concat(id, '.geo.json')", "modified_at": _MOMENT, "content": "'{}'"}
+_OBJECT = {
+    "object_key": f"concat('{files.PREFIX}', id, '.geo.json')",
+    "environment": "'review'",
+    "size_bytes": "1",
+}
+
+
+def _generated(ids, table, values):
+    return conform(
+        ids.selectExpr(*(f"{values.get(name, 'NULL')} AS {name}" for name in TABLES[table].names)),
+        TABLES[table],
+    )
+
+
+@pytest.mark.parametrize("kind", ["catalog", "triggers", "demand", "uploads"])
+def test_a_batch_with_a_late_row_reads_little_of_a_long_history(spark, place, tmp_path, kind):
+    history = spark.range(0, HISTORY, 1, 1)
+    table, values = "region_changes", _EDIT
+    if kind == "catalog":
+        job = LiveCatalog(_generated(history, "region_versions", _EDIT), place)
+    elif kind == "triggers":
+        job, values = ExportTriggers(spark, place), _EDIT | {"node_type_slug": "'shire'"}
+    elif kind == "demand":
+        job, table, values = RequestDemand(frame(spark, []), place), "export_requests", _REQUEST
+    else:
+        listing = _generated(history, "bucket_objects", _OBJECT)
+        job, table, values = PublishFiles(listing, "review", place, place), "export_files", _FILE
+    if kind in ("triggers", "demand"):
+        job.apply(_generated(history, table, values), 1)
+
+    late_and_new = spark.range(5, 2 * HISTORY, HISTORY, 1)
+    with logged_tasks(spark, tmp_path / "events") as tasks:
+        job.apply(_generated(late_and_new, table, values), 2)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < HISTORY / 5
