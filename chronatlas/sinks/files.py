@@ -14,33 +14,35 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from chronatlas.functions import file_names
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.scratch import materialize
 from chronatlas.plans.tasks import across_cluster, map_rows
 from chronatlas.storage import Folder
 
 STAGED = "path string, name string, size_bytes bigint, n_records bigint"
+CONTENT_TYPE = f"{file_names.content_type('path')} AS content_type"
 
 # Is shown the files that are about to be renamed into place, for example to log them.
 BeforeCommit = Callable[[DataFrame], None]
 
 
 def write_contents(files: DataFrame, folder: Folder) -> DataFrame:
-    """Write each row's ``content`` to its ``path``. Returns path, ``size_bytes`` and ``md5``."""
+    """Write each row's ``content`` to its ``path``. Gives ``size_bytes``, ``etag`` and type."""
 
     def stage(staging: Folder, rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             name, content = uuid4().hex, row.pop("content")
-            with staging.create(name) as file:
+            with staging.create(name, row["content_type"]) as file:
                 file.write(content)
             md5 = hashlib.md5(content, usedforsecurity=False).hexdigest()
-            yield row | {"name": name, "size_bytes": len(content), "md5": md5}
+            yield row | {"name": name, "size_bytes": len(content), "etag": md5}
 
     with folder.temporary("staging") as staging:
         staged = map_rows(
-            files.selectExpr("path", "binary(content) AS content"),
+            files.selectExpr("path", "binary(content) AS content", CONTENT_TYPE),
             partial(stage, staging),
-            "path string, name string, size_bytes bigint, md5 string",
+            "path string, name string, size_bytes bigint, etag string, content_type string",
         )
         return _commit(across_cluster(materialize(staged), "path"), staging, folder)
 
@@ -87,6 +89,7 @@ def assemble_files(
         "path",
         "name",
         "is_ready",
+        CONTENT_TYPE,
         "IF(cut = start, prefix, '') AS prefix",
         "IF(cut = start, n_records, 0) AS n_records",
         "offset + IF(cut = start, 0, octet_length(prefix) + cut - start) AS offset",
@@ -108,13 +111,14 @@ def assemble_files(
 
 
 def _copy_ranges(source: Folder, staging: Folder, rows: Iterator[dict]) -> Iterator[dict]:
-    for (path, is_ready), ranges in groupby(rows, itemgetter("path", "is_ready")):
+    by_file = groupby(rows, itemgetter("path", "is_ready", "content_type"))
+    for (path, is_ready, kind), ranges in by_file:
         if is_ready:
             yield from (part | {"size_bytes": _size(part)} for part in ranges)
             continue
         shared = staging.is_mounted
         name = hashlib.sha256(path.encode()).hexdigest() if shared else uuid4().hex
-        with staging.open_for_update(name) if shared else staging.create(name) as file:
+        with staging.open_for_update(name) if shared else staging.create(name, kind) as file:
             for part in ranges:
                 if shared:
                     file.seek(part["offset"])

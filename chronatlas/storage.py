@@ -80,9 +80,10 @@ class Folder:
         """Open a file of a mounted folder that other tasks are writing other ranges of."""
         return open(os.open(self._prepare(path), os.O_WRONLY | os.O_CREAT, 0o666), "wb")
 
-    def create(self, path: str) -> pa.NativeFile:
-        """Open a new file for writing."""
-        return self._system.open_output_stream(self._prepare(path), compression=None)
+    def create(self, path: str, content_type: str | None = None) -> pa.NativeFile:
+        """Open a new file for writing. An object store keeps its ``content_type`` when it moves."""
+        metadata = {"Content-Type": content_type} if content_type else None
+        return self._system.open_output_stream(self._prepare(path), None, metadata=metadata)
 
     def adopt(self, source: "Folder", name: str, path: str) -> None:
         """Move a finished file here from ``source``, replacing an earlier one in a single step."""

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 from tests.model import geometry, slices
+from tests.model.borders import Borders
 from tests.model.slices import YEARS
 from tests.model.tables import LAYER, REGION, distinct, filled, grouped, pick, runs, values
 
@@ -135,13 +136,35 @@ def extract_all_regions(t):
         }
 
 
+def _is_of(slug, path):
+    dated = re.search(rf"/{re.escape(slug)}(--?[0-9]+){{2}}\.geo\.json\Z", path)
+    return dated or level_of(path) == slug
+
+
+def export_topojson(t):
+    for path, rows in export(t.source).items():
+        texts = {row["version_id"]: geometry.normal(row["geometry"]) for row in rows}
+        layer = Borders({id_: text for id_, text in texts.items() if text})
+        n_refs = Counter(id_ for id_, *_ in layer.arcs)
+        for row in rows:
+            text = texts[row["version_id"]]
+            yield pick(row, "region_id", "name") | {
+                "path": path.removesuffix(".geo.json") + ".topo.json",
+                "geometry_type": text and geometry.parse(text)["type"],
+                "n_arc_refs": text and n_refs[row["version_id"]],
+                "area": text and geometry.area(text),
+                "length": text and geometry.length(text),
+                "n_file_arcs": len(layer.users),
+            }
+
+
 def extract_selected_countries(t):
     codes, catalog = ("XA", "XC", "HB", "ZZ"), slices.catalog(t.source)
     fresh = export(t.source, codes)
     written = {"metadata.json": len(catalog)} | {path: len(rows) for path, rows in fresh.items()}
     for slug in {row["node_type_slug"] for row in catalog if row["country_code"] in codes}:
-        old = [f for f in _country_files(t) if f["level"] == slug and f["path"] not in fresh]
-        new = [rows for path, rows in fresh.items() if level_of(path) == slug]
+        old = [f for f in _country_files(t) if _is_of(slug, f["path"]) and f["path"] not in fresh]
+        new = [rows for path, rows in fresh.items() if _is_of(slug, path)]
         if (old or new) and all(file["status"] == "ok" for file in old):
             written[f"all/{slug}.geo.json"] = sum(map(len, new + [f["features"] for f in old]))
     for path in t.contents | written:
@@ -345,6 +368,19 @@ def publish_files(t, environment="production"):
         yield {"object_key": key, "action": action, "size_bytes": size, "etag": etag}
 
 
+def invalidate_published_paths(t):
+    actions = {row["object_key"]: row["action"] for row in publish_files(t)}
+    cached = [key for key, action in actions.items() if action in ("skipped", "untouched")]
+    taken = {key[:length] for key in cached for length in range(len(key) + 1)}
+    covered = defaultdict(list)
+    for key in actions.keys() - cached:
+        starts = (key[:length] for length in range(len(PREFIX), len(key) + 1))
+        covered[next((start for start in starts if start not in taken), key)].append(key)
+    for stem, keys in covered.items():
+        path = f"/{stem}*" if len(keys) > 1 else f"/{keys[0]}"
+        yield {"path": path, "is_wildcard": len(keys) > 1, "n_keys": len(keys)}
+
+
 def stream_publish_files(t):
     for row in publish_files(t, "review"):
         is_uploaded = row["action"] not in ("skipped", "untouched")

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 
 import pytest
 
@@ -9,7 +10,19 @@ from chronatlas.cli import main
 from chronatlas.jobs.publish import list_bucket, publish_folder
 from chronatlas.jobs.release import release
 from chronatlas.queries import publishing
-from tests.helpers import files_in, frame, identities, put_files, save, version
+from chronatlas.sources.folders import entity_tags, list_files
+from chronatlas.storage import Folder
+from tests.helpers import (
+    closed,
+    files_in,
+    frame,
+    identities,
+    put_files,
+    save,
+    shape,
+    table_at,
+    version,
+)
 from tests.model import files, slices
 
 
@@ -30,6 +43,82 @@ def test_release_of_the_tables(result_of, tables):
             assert (row["action"], row["size_bytes"]) == ("kept", listed[key]["size_bytes"])
 
 
+def test_release_of_selected_countries(result_of, tables):
+    extracted = {row["path"]: row["n_records"] for row in files.extract_selected_countries(tables)}
+    fresh = {path for path, n_records in extracted.items() if n_records is not None}
+    fresh |= {file["path"] for file in files.checked(tables) if file["status"] != "broken"}
+    plain = {row["object_key"]: row["action"] for row in files.publish_files(tables)}
+    listed = files.listed(tables, "production")
+
+    rows = result_of(publishing.release_selected_countries).to_pylist()
+    keys = plain.keys() | {files.PREFIX + path for path in fresh}
+    assert sorted(row["object_key"] for row in rows) == sorted(keys)
+    for row in rows:
+        key, path = row["object_key"], row["object_key"].removeprefix(files.PREFIX)
+        assert row["n_records"] == extracted.get(path)
+        if path in fresh or plain[key] in ("new", "resized", "newer"):
+            assert row["action"] == ("replaced" if key in listed else "created")
+            assert row["served_as_json"] == key.endswith(".json")
+        else:
+            assert (row["action"], row["served_as_json"]) == ("kept", None)
+            assert row["size_bytes"] == listed[key]["size_bytes"]
+
+
+def test_a_release_uploads_shrunk_files_and_reports_those_that_stay_large(spark, place, tmp_path):
+    angles = [math.pi * step / 500 for step in range(1000)]
+    disc = shape("Polygon", [closed(*((math.cos(a), math.sin(a)) for a in angles))])
+    source = [version(1, geometry=disc), version(2, geometry=None), version(3, region_id="XB-3")]
+    source += [version(n, node_type_slug="silo") for n in range(10, 30)]
+    save(tmp_path, "region_versions", source)
+    source, folder, log, bucket = (
+        str(tmp_path / name) for name in ("region_versions.parquet", "export", "log", "bucket")
+    )
+    options = ["--max-bytes", "3000", "--country-codes", "XA"]
+    assert main(["release", source, folder, log, "review", bucket, *options]) == 0
+
+    published = files_in(place / "bucket/data/regions")
+    del published["metadata.json"]
+    counts = {path: len(json.loads(text)["features"]) for path, text in published.items()}
+    assert counts == {
+        **dict.fromkeys(["xa/shire-1-9999.geo.json", "all/shire.geo.json"], 3),
+        **dict.fromkeys(["xa/silo-1-9999.geo.json", "all/silo.geo.json"], 20),
+    }
+    too_large = {path for path, text in published.items() if len(text) > 3000}
+    assert len(disc) > 3000 and too_large == {path for path in published if "silo" in path}
+    assert {row["path"] for row in table_at(place / "log/runs/1/oversize_files")} == too_large
+    [wildcard] = table_at(place / "log/runs/1/paths_to_invalidate")
+    assert (wildcard["path"], wildcard["n_keys"]) == ("/data/regions/*", 5)
+
+    # This file is broken on purpose.
+    put_files(place / "export", {"xc/mill.geo.json": "{" * 9000})
+    assert main(["simplify", folder, f"{log}-2", "--max-bytes", "9000"]) == 1
+
+
+def test_an_object_store_is_told_the_content_type(spark, place):
+    class Store(Folder):
+        """Stands for an object store, and notes the types that it is given."""
+
+        def __init__(self, uri):
+            super().__init__(uri)
+            self.is_mounted = False
+
+        def create(self, path, content_type=None):
+            notes.create(content_type).close()
+            return super().create(path, content_type)
+
+    notes, bucket = place / "types", Store(place.uri) / "bucket"
+    folder = put_files(place / "export", {"metadata.json": "[]"})
+    publish_folder(folder, list_bucket(spark, bucket, "review"), "review", bucket)
+    assert list(files_in(notes)) == ["application/json"]
+
+
+def test_a_large_upload_is_tagged_from_its_parts(spark, place):
+    put_files(place, {"large": "abcdefg"})
+    parts = b"".join(hashlib.md5(part).digest() for part in (b"abc", b"def", b"g"))
+    tags = entity_tags(list_files(spark, place), place, part_bytes=3)
+    assert tags.collect() == [("large", 7, f"{hashlib.md5(parts).hexdigest()}-3")]
+
+
 def test_publishing_copies_bytes_and_deletes_nothing(spark, place):
     bucket = put_files(place / "bucket", {"data/regions/old": "old", "data/regions/grown": "x"})
     contents = {"grown": b"\x00\xff", "xa/.DS_Store": b"", "xa/é.geo.json": "é".encode()}
@@ -38,9 +127,13 @@ def test_publishing_copies_bytes_and_deletes_nothing(spark, place):
     objects = list_bucket(spark, bucket, "review")
     first = publish_folder(folder, objects, "review", bucket).collect()
     assert files_in(bucket / "data/regions") == contents | {"old": b"old"}
-    assert ("data/regions/grown", "resized", 2, hashlib.md5(b"\x00\xff").hexdigest()) in first
+    uploads = {row.path: row[1:5] for row in first}
+    md5 = hashlib.md5(b"\x00\xff").hexdigest()
+    assert uploads["grown"] == ("resized", 2, md5, "application/octet-stream")
+    assert uploads["xa/é.geo.json"][-1] == "application/json"
 
     before = identities(bucket)
+    objects = list_bucket(spark, bucket, "review")
     second = publish_folder(folder, objects, "review", bucket).collect()
     assert {row.action for row in second} == {"skipped", "untouched"}
     assert identities(bucket) == before
