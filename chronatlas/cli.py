@@ -9,9 +9,8 @@ from chronatlas.jobs.combine import combine_levels, country_files
 from chronatlas.jobs.extract import Extract
 from chronatlas.jobs.publish import list_bucket, publish_folder
 from chronatlas.jobs.release import release
-from chronatlas.jobs.shrink import MAX_FILE_BYTES, shrink_oversize_files
+from chronatlas.jobs.shrink import MAX_FILE_BYTES, STYLES, shrink_oversize_files
 from chronatlas.operators.catalog import BASE_URL
-from chronatlas.operators.passes import cartographic_pass, standard_pass
 from chronatlas.operators.publishing import ENVIRONMENTS
 from chronatlas.schemas import BUCKET_OBJECTS, REGION_VERSIONS
 from chronatlas.session import build_session
@@ -33,13 +32,25 @@ _ARGUMENTS = {
     "--country-codes": {"nargs": "+", "help": "write only the endpoints of these codes"},
     "--base-url": {"default": BASE_URL, "help": "the export folder's public address"},
     "--max-bytes": {"type": int, "default": MAX_FILE_BYTES, "help": "size limit of a file"},
-    "--cartographic": {"action": "store_true", "help": "weigh by angle and repair crossings"},
+    "--style": {"choices": STYLES, "default": "standard", "help": "how files are simplified"},
+    "--keep-going": {"action": "store_true", "help": "publish even if some levels failed"},
+    "--columns": {"nargs": "+", "default": [], "help": "the view's own names, as STORED=OWN"},
+    "--split-column": {"help": "the view's column by whose ranges the connections share it"},
+    "--enter-snapshot": {"help": "SQL that makes a connection see one fixed state of the database"},
 }
 
 
 def _snapshot(spark: SparkSession, given: argparse.Namespace) -> bool:
     """Copy the region view out of its database."""
-    copy = database.snapshot(database.read_view(spark, given.url, given.view), given.table)
+    view = database.read_view(
+        spark,
+        given.url,
+        given.view,
+        {"sessionInitStatement": given.enter_snapshot} if given.enter_snapshot else None,
+        columns=dict(pair.split("=", 1) for pair in given.columns),
+        split_column=given.split_column,
+    )
+    copy = database.snapshot(view, given.table, frozen=bool(given.enter_snapshot))
     print(f"{copy.count()} versions")
     return True
 
@@ -60,8 +71,8 @@ def _combine(spark: SparkSession, given: argparse.Namespace) -> bool:
 
 def _simplify(spark: SparkSession, given: argparse.Namespace) -> bool:
     """Shrink the oversize feature files in place."""
-    one_pass = cartographic_pass if given.cartographic else standard_pass
-    files = shrink_oversize_files(spark, given.folder, given.log, given.max_bytes, one_pass)
+    style = STYLES[given.style]
+    files = shrink_oversize_files(spark, given.folder, given.log, given.max_bytes, **style)
     return "failed" not in _tally(files, "action")
 
 
@@ -76,18 +87,23 @@ def _release(spark: SparkSession, given: argparse.Namespace) -> bool:
     """Extract, simplify and publish."""
     source = read_parquet(spark, given.source, REGION_VERSIONS, spread=True)
     target = (_objects(spark, given), given.environment, given.bucket)
-    after = release(source, given.folder, given.log, *target, given.base_url, given.max_bytes)
+    options = (given.base_url, given.max_bytes, given.country_codes, given.style, given.keep_going)
+    after = release(source, given.folder, given.log, *target, *options)
     _tally(after, "action")
     return True
 
 
 _COMMANDS = {
-    "snapshot": (_snapshot, "url view table"),
+    "snapshot": (_snapshot, "url view table --columns --split-column --enter-snapshot"),
     "extract": (_extract, "source folder log --country-codes --base-url"),
     "combine": (_combine, "folder log"),
-    "simplify": (_simplify, "folder log --max-bytes --cartographic"),
+    "simplify": (_simplify, "folder log --max-bytes --style"),
     "publish": (_publish, "folder environment bucket --objects"),
-    "release": (_release, "source folder log environment bucket --objects --base-url --max-bytes"),
+    "release": (
+        _release,
+        "source folder log environment bucket --objects --base-url --max-bytes --country-codes "
+        "--style --keep-going",
+    ),
 }
 
 

@@ -33,6 +33,13 @@ class RegionTable:
         """The versions, with ``last_change_id``, as they are now or were after ``batch``."""
         return live_versions(self._state(batch))
 
+    def high_marks(self) -> tuple[int, int, int, int]:
+        """The least and greatest version id ever used, and the last change's id and microsecond."""
+        marks = self._state(None).selectExpr(
+            "min(version_id)", "max(version_id)", "max(change_id)", "max(unix_micros(changed_at))"
+        )
+        return tuple(mark or 0 for mark in marks.first())
+
     def compact(self, min_batches: int = 1) -> None:
         """Write a new snapshot if at least ``min_batches`` were merged since the last one."""
         since = self._snapshots.batches()[-1]

@@ -1,9 +1,68 @@
-"""Taking a consistent copy of a view that may change while it is read."""
+"""Copying a database view, and keeping the stored table in step with one."""
+
+import math
+from collections import Counter
+from uuid import uuid4
 
 import pytest
 
+from chronatlas.cli import main
+from chronatlas.jobs.sync import sync_view
+from chronatlas.sinks.region_table import RegionTable
 from chronatlas.sources import database
-from tests.helpers import assert_same_rows, files_in, frame, version
+from tests.helpers import assert_same_rows, files_in, frame, rows_per_task, table_at, version
+from tests.model.tables import without
+
+OWN_NAMES = {"region_id": "unit_code", "geometry": "outline"}
+
+
+def _keyless(spark, rows):
+    return frame(spark, rows).drop("version_id").withColumnsRenamed(OWN_NAMES)
+
+
+def _in_process_database(view):
+    url = f"jdbc:derby:memory:regions{uuid4().hex}"
+    short_texts = {"createTableColumnTypes": "UNIT_CODE varchar(40)"}
+    writer = view.toDF(*map(str.upper, view.columns)).coalesce(1).write
+    writer.jdbc(f"{url};create=true", "regions", properties=short_texts)
+    return url
+
+
+def test_a_view_with_other_names_and_no_key_is_read_in_even_ranges(spark, place):
+    rows = [version(n, level=None if n < 10 else n**3) for n in range(398)]
+    rows += [version(398, region_id="O'ddly \\ named")] * 2
+    expected = [without(row, "version_id") for row in rows]
+    url = _in_process_database(_keyless(spark, rows))
+    for split_column in (None, "level"):
+        view = database.read_view(spark, url, "regions", None, 4, OWN_NAMES, split_column)
+        assert_same_rows(view, expected)
+        assert all(85 <= share <= 115 for share in rows_per_task(view))
+
+    names = ["--columns", *map("=".join, OWN_NAMES.items())]
+    assert main(["snapshot", url, "regions", (place / "copy").uri, *names]) == 0
+    copy = table_at(place / "copy")
+    assert len({row.pop("version_id") for row in copy}) == len(rows)
+    assert_same_rows(copy, expected)
+    with pytest.raises(ValueError, match="geometry, region_id"):
+        database.read_view(spark, url, "regions")
+
+
+def test_a_sync_keeps_the_least_ids_of_equal_rows_and_reuses_no_id(spark, place):
+    odd, twin = version(1, level=math.nan, year_start=-0.0, name=None), version(2)
+    stored = [odd, twin, version(9), *(version(3) | {"version_id": id_} for id_ in (7, 3, 5))]
+    seen = [odd | {"year_start": 0.0}, odd | {"name": ""}, *[twin] * 3, *[version(3)] * 2]
+    table = RegionTable(spark, place).create(frame(spark, stored))
+
+    actions = sync_view(table, _keyless(spark, seen), OWN_NAMES)
+    assert Counter(row[:2] for row in actions.collect()) == {
+        **{("kept", id_): 1 for id_ in (1, 2, 3, 5)},
+        **{("deleted", 7): 1, ("deleted", 9): 1, ("inserted", None): 3},
+    }
+    assert sorted(row.version_id for row in table.read().collect()) == [1, 2, 3, 5, 10, 11, 12]
+    again = sync_view(table, _keyless(spark, seen), OWN_NAMES)
+    assert [row.action for row in again.collect()] == ["kept"] * len(seen)
+    with pytest.raises(ValueError, match="biome"):
+        sync_view(table, _keyless(spark, seen).drop("biome"), OWN_NAMES)
 
 
 def _view_with_states(spark, monkeypatch, *names):
