@@ -21,14 +21,18 @@ def locate_points(shapes: DataFrame) -> DataFrame:
     sites = with_positions(shapes.where(f"{geojson.type_of('compact')} = 'Point'")).selectExpr(
         "shape_id AS site_id", "positions[0].x AS x", "positions[0].y AS y"
     )
+    sites = materialize(sites)
     areas = shapes.where(geojson.has_rings("compact")).selectExpr(
         "shape_id AS area_id", "compact", "unhex(sha2(compact, 256)) AS digest"
     )
     polygons = _polygons(areas.drop("area_id").dropDuplicates(["digest"]))
     inside = _containing(sites.select("x", "y").distinct(), polygons)
     owners = polygons.select("polygon_id", "digest")
-    hits = lookup(inside, owners, ["polygon_id"]).drop("polygon_id").distinct()
-    by_site = materialize(lookup(sites, hits, ["x", "y"]).select("site_id", "digest"))
+    # Spark would shuffle again to normalize keys that are doubles, and pack the salts together.
+    place = "concat_ws(' ', x, y) AS place"
+    hits = lookup(inside, owners, ["polygon_id"]).selectExpr(place, "digest").distinct()
+    placed = salted_join(sites.selectExpr("site_id", place), materialize(hits), ["place"])
+    by_site = materialize(placed.drop("place"))
     return salted_join(by_site, areas.drop("compact"), ["digest"]).select("site_id", "area_id")
 
 
@@ -59,11 +63,14 @@ def _band(y: str) -> str:
 
 
 def _containing(points: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Match boxes on a grid, then cast a ray from each point through the edges of its band."""
+    """Match boxes on a grid, then cast a ray from each point through the edges of its band.
+
+    A cell or band may hold many points and many boxes or edges, so both joins are salted.
+    """
     boxes = covering_cells(polygons.drop("edges", "digest"))
     placed = enclosing_cells(points, levels_in_use(polygons))
-    candidates = (
-        lookup(placed, boxes, ["cell_x", "cell_y", "level"])
+    candidates = materialize(
+        salted_join(placed, boxes, ["cell_x", "cell_y", "level"])
         .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
         .selectExpr("x", "y", "polygon_id", f"{_band('y')} AS band")
     )
@@ -79,7 +86,7 @@ def _containing(points: DataFrame, polygons: DataFrame) -> DataFrame:
     touches = f"{side} = 0 AND struct(x, y) BETWEEN west AND east"
     passes = f"(west.y > y) != (east.y > y) AND ({side} > 0) = (east.y > west.y)"
     verdicts = summarize(
-        lookup(candidates, edges, ["polygon_id", "band"]),
+        salted_join(candidates, edges, ["polygon_id", "band"]),
         ["x", "y", "polygon_id"],
         f"bool_or({touches}) OR count_if({passes}) % 2 = 1 AS inside",
     )

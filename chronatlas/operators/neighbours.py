@@ -17,7 +17,6 @@ from chronatlas.schemas import LAYER
 
 SEGMENT = ("ax", "ay", "bx", "by")
 SEGMENT_LENGTH = "hypot(bx - ax, by - ay)"
-SEGMENTS_PER_GEOMETRY = 200_000
 
 
 def ring_segments(rings: DataFrame) -> DataFrame:
@@ -142,24 +141,3 @@ def outline_summary(rings: DataFrame, dissolved: DataFrame, group: Sequence[str]
         "count_if(NOT on_outline) AS n_inner_segments",
         f"sum(IF(on_outline, {SEGMENT_LENGTH}, 0D)) AS outline_length",
     )
-
-
-def outline_geometries(
-    dissolved: DataFrame,
-    summary: DataFrame,
-    group: Sequence[str],
-    segments_per_geometry: int = SEGMENTS_PER_GEOMETRY,
-) -> DataFrame:
-    """Each outline as a MultiLineString ``geometry``; a huge one as several, by ``piece_no``."""
-    owner = f"struct({', '.join(group)}) AS owner"
-    huge = summary.where(f"n_outline_segments > {segments_per_geometry}").selectExpr(
-        owner, f"ceil(n_outline_segments / {segments_per_geometry}) AS n_pieces"
-    )
-    lines = dissolved.where("on_outline").selectExpr("*", owner)
-    a, b = (geojson.write_position(planar.position(f"{end}x", f"{end}y")) for end in "ab")
-    texts = f"array_join(sort_array(collect_list(concat('[', {a}, ',', {b}, ']'))), ',')"
-    return summarize(
-        lookup(lines, broadcast_if_small(huge), ["owner"], "left"),
-        [*group, f"pmod(xxhash64({', '.join(SEGMENT)}), coalesce(n_pieces, 1)) AS piece_no"],
-        f"""concat('{{"type":"MultiLineString","coordinates":[', {texts}, ']}}') AS geometry""",
-    )

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronatlas.jobs.outlines import write_outlines
 from chronatlas.operators import biomes, containment, geometry, hierarchy, neighbours, sharding
+from chronatlas.operators.overlay import overlay
 from chronatlas.plans.scratch import materialize
 from chronatlas.queries import inputs
 from chronatlas.queries.inputs import MAP_YEAR
@@ -61,16 +63,14 @@ def dissolve_to_parents(
 ) -> DataFrame:
     """Each parent's outline, made of its children's borders without those between them.
 
-    The outlines are written to a table as GeoJSON; the result gives their sizes.
+    Each outline is written as one GeoJSON geometry; the result gives their sizes.
     """
     parent = ("parent_node_type_name", "parent_name")
     group = (*LAYER, *parent)
     rings = _rings(spark, data_dir, year, *parent).where("parent_name IS NOT NULL")
     dissolved = materialize(neighbours.dissolve(rings, group))
-    summary = materialize(neighbours.outline_summary(rings, dissolved, group))
-    outlines = neighbours.outline_geometries(dissolved, summary, group)
-    write_table(outlines, inputs.workspace(spark, output) / "outlines")
-    return summary
+    write_outlines(dissolved, group, inputs.workspace(spark, output))
+    return neighbours.outline_summary(rings, dissolved, group)
 
 
 def locate_points(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:
@@ -88,6 +88,12 @@ def locate_points(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> D
     )
 
 
+def overlay_divisions(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:
+    """How the area of every lease, parcel and zone divides among the administrative divisions."""
+    shapes = _shapes(spark, data_dir, year, "level")
+    return overlay(shapes.selectExpr("* EXCEPT (level)", "level IS NOT NULL AS is_division"))
+
+
 def cluster_layer_shards(spark: SparkSession, data_dir: str, year: int = MAP_YEAR) -> DataFrame:
     """Compact spatial shards of each layer, for serving a large layer as several files."""
     regions = inputs.year_map(spark, data_dir, year, "geometry")

@@ -6,7 +6,7 @@ from bisect import bisect_right
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 from functools import cache
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 DEPTHS = {
     "Point": 0,
@@ -241,3 +241,37 @@ def contains(text, site):
                 meets = a[0] + (p[1] - a[1]) / (b[1] - a[1]) * (b[0] - a[0])
                 inside[part_no] = inside.get(part_no, False) != (meets > p[0])
     return any(inside.values())
+
+
+def common_ground(*texts):
+    """The area within all of the geometries, summed over horizontal strips without crossings."""
+    low, high = max(box(text)["min_y"] for text in texts), min(box(text)["max_y"] for text in texts)
+    x0 = box(texts[0])["min_x"]
+    edges = sorted(
+        (a[1] - low, b[1] - low, a[0] - x0, (b[0] - a[0]) / (b[1] - a[1]), (number, part_no))
+        for number, text in enumerate(texts)
+        for part_no, _, ring in rings(text)
+        for a, b in (sorted(step, key=lambda p: p[1]) for step in pairwise(ring))
+        if a[1] < b[1] and a[1] < high and b[1] > low
+    )
+
+    def x_at(edge, y):
+        return edge[2] + (y - edge[0]) * edge[3]
+
+    def width(active, y):
+        inside, total = set(), 0
+        for (x, polygon), (next_x, _) in pairwise(sorted((x_at(e, y), e[4]) for e in active)):
+            inside ^= {polygon}
+            total += (next_x - x) * (len({number for number, _ in inside}) == len(texts))
+        return total
+
+    total, active = 0, []
+    for bottom, top in pairwise(sorted({min(max(y, 0), high - low) for e in edges for y in e[:2]})):
+        while edges and edges[0][0] <= bottom:
+            active.append(edges.pop(0))
+        active, cuts = [edge for edge in active if edge[1] >= top], {bottom, top}
+        for (a, c), (b, d) in combinations([(x_at(e, bottom), x_at(e, top)) for e in active], 2):
+            if (a - b) * (c - d) < 0:
+                cuts.add(bottom + (top - bottom) * (a - b) / (a - b - c + d))
+        total += sum((b - a) * width(active, (a + b) / 2) for a, b in pairwise(sorted(cuts)))
+    return total

@@ -299,3 +299,30 @@ def locate_points(t):
                     "area_slug": area["node_type_slug"],
                     "same_country": country == area["country"],
                 }
+
+
+def overlay_divisions(t):
+    regions = [
+        row | geometry.box(row["geometry"])
+        for row in valid(year_map(t.source))
+        if geometry.in_range(row["geometry"]) and geometry.rings(row["geometry"])
+    ]
+    divisions = grouped(filled(regions, "level"), "country")
+    for holding in (row for row in regions if row["level"] is None):
+        if (whole := geometry.common_ground(holding["geometry"])) < 1e-15:
+            continue
+        for division in divisions.get((holding["country"],), []):
+            apart = any(
+                a[f"max_{axis}"] <= b[f"min_{axis}"]
+                for a, b in ((holding, division), (division, holding))
+                for axis in "xy"
+            )
+            area = 0 if apart else geometry.common_ground(holding["geometry"], division["geometry"])
+            if area >= whole / 1000:
+                yield {
+                    "version_id": holding["version_id"],
+                    "division_version_id": division["version_id"],
+                    "division_slug": division["node_type_slug"],
+                    "common_area": area,
+                    "share": area / whole,
+                }

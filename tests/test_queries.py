@@ -69,6 +69,7 @@ QUERIES = [
     maps.contiguous_blocks,
     maps.dissolve_to_parents,
     maps.locate_points,
+    maps.overlay_divisions,
     files.folder_manifest,
     files.check_feature_files,
     files.read_feature_files,
@@ -77,6 +78,7 @@ QUERIES = [
     files.rebuild_versions_from_files,
     files.combine_levels,
     exports.export_feature_collections,
+    exports.export_topojson,
     exports.collections_by_country,
     exports.extract_all_regions,
     exports.extract_selected_countries,
@@ -85,6 +87,7 @@ QUERIES = [
     publishing.environment_drift,
     publishing.publish_diff,
     publishing.publish_files,
+    publishing.invalidate_published_paths,
     streams.stream_merge_changes,
     streams.stream_region_catalog,
     streams.stream_export_triggers,
@@ -96,6 +99,7 @@ MODELS = vars(slice_model) | vars(shape_model) | vars(file_model)
 
 # Sums of doubles depend on the order of their terms.
 SUMS = {"area", "length", "area_before", "area_after", "shared_length", "outline_length"}
+SUMS |= {"common_area", "share"}
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

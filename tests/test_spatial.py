@@ -3,12 +3,25 @@
 import json
 import math
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
-from chronatlas.operators import containment, geometry, neighbours
+from chronatlas.operators import containment
 from chronatlas.operators.hierarchy import ancestry
+from chronatlas.operators.overlay import overlay
 from chronatlas.operators.proximity import distance_clusters
-from tests.helpers import assert_same_rows, closed, frame, shape, square, version
+from chronatlas.plans.joins import salted_join
+from chronatlas.queries import maps
+from tests.helpers import (
+    assert_same_rows,
+    closed,
+    files_in,
+    rows_per_task,
+    save,
+    shape,
+    square,
+    table_at,
+    version,
+)
 from tests.model import geometry as model
 from tests.model.borders import components
 
@@ -52,19 +65,54 @@ def test_points_in_a_ragged_polygon_with_a_hole(spark):
     )
 
 
-def test_a_long_outline_is_written_in_pieces_that_add_up(spark):
-    cells = [version(n, geometry=shape("Polygon", [square(n % 10, n // 10)])) for n in range(100)]
-    rings = geometry.explode_rings(geometry.valid_geometries(frame(spark, cells)))
-    group = ["country", "parent_name"]
-    dissolved = neighbours.dissolve(rings, group)
-    summary = neighbours.outline_summary(rings, dissolved, group)
-    rim = [[[n, side], [n + 1, side]] for n in range(10) for side in (0, 10)]
-    rim += [[a[::-1], b[::-1]] for a, b in rim]
-    for limit, n_pieces in ((40, 1), (15, 3)):
-        rows = neighbours.outline_geometries(dissolved, summary, group, limit).collect()
-        assert [model.status(row.geometry) for row in rows] == ["valid"] * n_pieces
-        lines = [line for row in rows for line in json.loads(row.geometry)["coordinates"]]
-        assert sorted(lines) == sorted(rim)
+def test_a_crowded_cell_spreads_over_tasks_in_every_join(spark, monkeypatch):
+    def counted_join(*arguments):
+        made.append(rows_per_task(joined := salted_join(*arguments)))
+        return joined
+
+    made = []
+    monkeypatch.setattr(containment, "salted_join", counted_join)
+    texts = [shape("Polygon", [square(0.1 + n / 1e5, 0.1, 0.5)]) for n in range(40)]
+    texts += [shape("Point", [0.2 + n / 1e5, 0.3]) for n in range(8000)]
+    shapes = spark.createDataFrame(list(enumerate(texts)), "shape_id int, compact string")
+    assert containment.locate_points(shapes).count() == 40 * 8000
+    assert len(made) == 4
+    for counts in made:
+        assert max(counts) < sum(counts) / 2
+
+
+def test_a_long_outline_is_written_as_one_geometry(spark, place, tmp_path):
+    ring = closed(*((n / 1000, n % 2 / 1000) for n in range(200_099)), (100, 50))
+    half = len(ring) // 2
+    children = [closed(*ring[: half + 1], (100, 50)), closed(*ring[half:-1])]
+    source = [
+        version(n, parent_name=parent, geometry=shape("Polygon", [child]))
+        for n, (parent, child) in enumerate(zip("AAB", [*children, square(0, 0)]))
+    ]
+    save(tmp_path, "region_versions", source)
+    maps.dissolve_to_parents(spark, str(tmp_path), place.uri)
+    files = files_in(place / "outline_files")
+    outlines = {row["parent_name"]: files.pop(row["path"]) for row in table_at(place / "outlines")}
+    assert not files and model.status(outlines["B"].decode()) == "valid"
+    lines = sorted(map(sorted, pairwise(ring)))
+    assert json.loads(outlines["A"]) == {"type": "MultiLineString", "coordinates": lines}
+    assert len(lines) == 200_100
+
+
+def test_overlay_goes_by_the_even_odd_rule_and_counts_overlaps_once(spark):
+    texts = [
+        shape("Polygon", [square(0, 0, 4), square(1, 1)]),
+        shape("Polygon", [closed((0, 0), (2, 2), (2, 0), (0, 2))]),
+        shape("MultiPolygon", [[square(3, 0, 2)], [square(3, 1, 2)[::-1]]]),
+        shape("Polygon", [square(4, 0)]),
+        shape("Polygon", [square(-46, -46, 100)]),
+    ]
+    shapes = spark.createDataFrame(
+        [(n, "ARCADIA", "shire", n == 0, text) for n, text in enumerate(texts)],
+        ["version_id", "country", "node_type_slug", "is_division", "compact"],
+    )
+    found = overlay(shapes).select("version_id", "common_area", "share")
+    assert sorted(found.collect()) == [(1, 1.5, 0.75), (2, 3.0, 0.5), (4, 15.0, 0.0015)]
 
 
 def test_ancestors_along_a_long_chain_that_ends_in_a_cycle(spark):
