@@ -78,7 +78,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key: rows without one go, and of rows sharing one the greatest stays.
+    """Make ``doc_id`` a key: rows without one go, and each id keeps its greatest text.
 
     Only ids are shuffled, besides the rows that do share one.
     """
@@ -87,9 +87,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     repeated = join_side(repeated)
-    greatest = F.max(F.struct(*map(quoted, docs.columns))).alias("chosen")
-    chosen = docs.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(greatest)
-    return chosen.select("chosen.*").unionByName(docs.join(repeated, "doc_id", "anti"))
+    chosen = _greatest_per_id(docs.join(repeated, "doc_id", "semi"))
+    whole = chosen.unionByName(docs.join(repeated, "doc_id", "anti"))
+    return whole.select(*map(quoted, docs.columns))
 
 
 def join_side(numbers: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -118,6 +118,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
         .limit(max_rows)
     )
-    sample = docs.drop("label").join(F.broadcast(chosen), "doc_id")
-    greatest = F.max(F.struct(*map(quoted, sample.columns))).alias("chosen")
-    return sample.groupBy("doc_id").agg(greatest).select("chosen.*")
+    return _greatest_per_id(docs.drop("label").join(F.broadcast(chosen), "doc_id"))
+
+
+def _greatest_per_id(docs: DataFrame) -> DataFrame:
+    """Rows with equal texts are ordered by their JSON, since not every type can be compared."""
+    greatest = F.expr("max_by(struct(*), struct(text, to_json(struct(*)))) AS chosen")
+    return docs.groupBy("doc_id").agg(greatest).select("chosen.*")

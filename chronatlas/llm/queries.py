@@ -51,8 +51,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document encoded and decoded again; see ``round_trip_digests``."""
-    return round_trip_digests(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    """Every document encoded and decoded again, by the vocabulary at the path ``tokenizer``."""
+    vocabulary = bpe.load_vocabulary(tokenizer) if tokenizer else default_vocabulary()
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return with_round_trip(encoded, vocabulary, "doc_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,20 +106,19 @@ def cycling_weights(sources: list[str | None]) -> list[int]:
     return [1 + number % 3 for number in range(len(sources))]
 
 
-def round_trip_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Per row, its number of tokens, and the SHA-256 of their ids and of the text they decode to.
+def default_vocabulary() -> bpe.Vocabulary:
+    """The tokenizer ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.load_vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
-    ``tokenizer`` is the path of a vocabulary; by default ``byte_bpe_50k.json`` in the folder that
-    the environment variable ``TOKENIZER_DIR`` names.
-    """
-    path = tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    vocabulary = bpe.load_vocabulary(path)
-    encoded = bpe.encode(docs, vocabulary).selectExpr(
+
+def with_round_trip(encoded: DataFrame, vocabulary: bpe.Vocabulary, *keep: str) -> DataFrame:
+    """``keep``, and of ``tokens`` their number, their SHA-256 and that of the text they spell."""
+    digested = encoded.selectExpr(
         "*", "octet_length(tokens) DIV 4 AS n_tokens", "sha2(tokens, 256) AS ids_sha256"
     )
-    digests = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(encoded, vocabulary, keep=digests)
-    return decoded.selectExpr(*digests, "sha2(text, 256) AS decoded_sha256")
+    kept = [*keep, "n_tokens", "ids_sha256"]
+    decoded = bpe.decode(digested, vocabulary, kept)
+    return decoded.selectExpr(*kept, "sha2(text, 256) AS decoded_sha256")
 
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:

@@ -43,7 +43,8 @@ def test_slices_keep_every_row_and_bound_their_bytes():
 
 def test_an_id_keeps_its_greatest_row(spark):
     docs = documents(spark, ["a", "c", "b", "d", "d", "e"], ids=[1, 1, 2, 3, 3, None])
-    assert sorted(one_row_per_id(docs).collect()) == [(1, "c"), (2, "b"), (3, "d")]
+    kept = one_row_per_id(docs.selectExpr("map(1, 2) AS chosen", "*")).sort("doc_id")
+    assert kept.collect() == [({1: 2}, 1, "c"), ({1: 2}, 2, "b"), ({1: 2}, 3, "d")]
 
 
 def test_a_join_side_is_broadcast_only_when_it_counts_small(spark):
