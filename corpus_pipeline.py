@@ -8,8 +8,8 @@ passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronatlas.llm import jaccard, mixing, secrets, toxicity
-from chronatlas.llm.queries import cycling_weights, round_trip_digests
+from chronatlas.llm import bpe, jaccard, mixing, secrets, toxicity
+from chronatlas.llm.queries import cycling_weights, default_vocabulary, with_round_trip
 from chronatlas.llm.tables import read_corpus_table, training_labels
 from chronatlas.plans.scratch import store
 
@@ -50,8 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, repeats included; a null text counts as empty."""
-    return round_trip_digests(docs)
+    """Every row's ``tokens``, with digests of them and of their decoding. Null counts as empty."""
+    vocabulary = default_vocabulary()
+    encoded = bpe.encode(docs, vocabulary, ["doc_id", "source"])
+    return with_round_trip(encoded, vocabulary, *encoded.columns)
 
 
 STAGES = [
