@@ -30,6 +30,7 @@ MAX_TRAINING_TEXTS = 8_000
 _ROUNDS = 3
 _SENTENCES_PER_ROUND = 1_500
 _EXAMPLES = 12
+_STEM_BYTES = (4, 6)
 _CACHED_WORDS = 500_000
 _SLICE_BYTES = 2 << 20
 _PRIOR_CALIBRATION = np.array([2.0, 0.0, 0.0, 0.0])
@@ -49,7 +50,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_texts: int = MAX_TRAINING_TEXTS,
     n_landmarks: int = 384,
-    cost: float = 3.0,
+    cost: float = 0.7,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), on at most ``max_texts`` texts.
@@ -124,9 +125,11 @@ def train(
     suspicion, n_clean = _suspicion(sentences, toxic)
     chosen = np.argsort(-suspicion, kind="stable")[: n_landmarks - n_landmarks // 2]
     margins = np.maximum.reduceat(suspicion[sentences.words], sentences.word_bounds[:-1])
-    # So strong a leaning would arise by chance for less than one word of the vocabulary.
-    telling = chosen[suspicion[chosen] > np.log(len(vocabulary))]
-    examples = [suspects[margins[suspects] == suspicion[word]][:_EXAMPLES] for word in telling]
+    # A sentence is an example of its most suspicious word if that rivals all others in the text,
+    # or leans so strongly that chance would give less than one such word in the vocabulary.
+    strongest = np.maximum.reduceat(margins, sentences.bounds[:-1])[text_of[suspects]]
+    telling = suspects[margins[suspects] > np.clip(0.7 * strongest, 2, np.log(len(vocabulary)))]
+    examples = [telling[margins[telling] == suspicion[word]][:_EXAMPLES] for word in chosen]
     negatives = random.permutation(clean)[:_SENTENCES_PER_ROUND]
 
     for _ in range(_ROUNDS):
@@ -184,14 +187,29 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word, the evidence that it belongs to toxic texts only, and its number of clean ones."""
-    by_text = sentences.word_bounds[sentences.bounds]
-    words, bounds = arrays.distinct_in_rows(sentences.words, by_text)
-    n_texts = np.bincount(words)
-    n_toxic = np.bincount(words[np.repeat(toxic, np.diff(bounds))], minlength=len(n_texts))
+    """Per word, the evidence that it belongs to toxic texts only, and its number of clean ones.
+
+    The forms of an inflected insult may each be too rare to tell. So a word that leans to toxic
+    texts at all also gets the evidence of its stem, from the texts that use that repeatedly.
+    """
+    text_of_word = arrays.owners(sentences.word_bounds[sentences.bounds])
     usual = toxic.mean()
-    own = (n_toxic + usual) / (n_texts + 1)
-    return n_toxic * own**2 * np.log(own / usual) * (2 * own > 1 + usual) + own, n_texts - n_toxic
+
+    def leaning(group_of: np.ndarray, least_uses: int) -> tuple[np.ndarray, ...]:
+        uses, counts = np.unique(text_of_word << 32 | group_of[sentences.words], return_counts=True)
+        text, group = np.divmod(uses[counts >= least_uses], 1 << 32)
+        n_texts = np.bincount(group, minlength=len(group_of))[group_of]
+        n_toxic = np.bincount(group[toxic[text]], minlength=len(group_of))[group_of]
+        share = (n_toxic + usual) / (n_texts + 1)
+        evidence = n_toxic * share**2 * np.log(share / usual) * (2 * share > 1 + usual)
+        return evidence, share, n_texts - n_toxic
+
+    evidence, share, n_clean = leaning(np.arange(len(sentences.vocabulary), dtype=np.int32), 1)
+    for length in _STEM_BYTES:
+        stems = pc.binary_slice(sentences.vocabulary, 0, length).dictionary_encode()
+        of_stem = leaning(stems.indices.to_numpy(), 2)[0]
+        evidence = np.maximum(evidence, of_stem * share * (share > 2 * usual * (1 - usual)))
+    return evidence + share, n_clean
 
 
 def _chosen(sentences: Sentences, rows: np.ndarray) -> Sentences:
