@@ -1,6 +1,7 @@
 """Tables of documents: running array code over their texts, and choosing among their rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,19 +106,28 @@ def join_side(numbers: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(stored)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` documents with their ``label``, chosen by a hash of ``doc_id``.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int | Mapping[int, int], seed: int
+) -> DataFrame:
+    """At most ``max_rows`` documents, in all or per label, chosen by a hash of ``doc_id``.
 
-    Labels other than 0 and 1 are ignored, and a document that has both counts as 1.
+    Each has its ``label``. Others than 0 and 1 are ignored, and a document with both counts as 1.
     """
-    chosen = (
+
+    def drawn(rows: DataFrame, most: int) -> DataFrame:
+        return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
+
+    usable = (
         labels.where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
         .join(docs.select("doc_id").hint("merge"), "doc_id", "semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    if isinstance(max_rows, Mapping):
+        strata = (drawn(usable.where(f"label = {label}"), n) for label, n in max_rows.items())
+        chosen = reduce(DataFrame.union, strata)
+    else:
+        chosen = drawn(usable, max_rows)
     return _greatest_per_id(docs.drop("label").join(F.broadcast(chosen), "doc_id"))
 
 

@@ -26,13 +26,14 @@ from chronatlas.llm.sentences import Sentences, join_sentences, split_sentences
 from chronatlas.llm.string_kernel import Landmarks
 from chronatlas.llm.words import shingles, split_words
 
-MAX_TRAINING_TEXTS = 8_000
+MAX_TOXIC_TEXTS = 1_000
+MAX_CLEAN_TEXTS = 3_000
 _ROUNDS = 3
 _SENTENCES_PER_ROUND = 1_500
 _EXAMPLES = 12
 _STEM_BYTES = (4, 6)
 _CACHED_WORDS = 500_000
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _PRIOR_CALIBRATION = np.array([2.0, 0.0, 0.0, 0.0])
 
 
@@ -48,19 +49,24 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_texts: int = MAX_TRAINING_TEXTS,
+    max_toxic: int = MAX_TOXIC_TEXTS,
+    max_clean: int = MAX_CLEAN_TEXTS,
     n_landmarks: int = 384,
     cost: float = 0.7,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), on at most ``max_texts`` texts.
+    """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), on a bounded sample.
 
+    The sample has at most ``max_toxic`` and ``max_clean`` texts, so toxic ones may well be rare.
     Null labels and labels of unknown documents are ignored, and copies of a text count once.
     Unless both labels occur, all texts get about the same score; without any, it is below one half.
     """
     valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    sample = labelled_sample(valid, labels, max_texts, seed).toArrow().sort_by("doc_id")
-    return train(sample, n_landmarks, cost, np.random.default_rng(seed))
+    sample = labelled_sample(valid, labels, {1: max_toxic, 0: max_clean}, seed)
+    random = np.random.default_rng(seed)
+    model = train(sample.toArrow().sort_by("doc_id"), n_landmarks, cost, random)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(

@@ -60,6 +60,8 @@ def test_a_training_sample_is_bounded_and_ignores_useless_labels(spark):
     everything = labelled_sample(docs, labels, 10, 0).select("doc_id", "label")
     assert sorted(everything.collect()) == [(0, 1), (3, 0), (4, 1)]
     assert labelled_sample(docs, labels, 2, 0).count() == 2
+    by_label = labelled_sample(docs, labels, {0: 5, 1: 1}, 0)
+    assert sorted(row.label for row in by_label.collect()) == [0, 1]
 
 
 def test_a_crowded_key_is_spread_over_buckets_and_keeps_its_first_holder(spark):
