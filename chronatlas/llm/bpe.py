@@ -23,7 +23,7 @@ from chronatlas.llm.pretokenizer import split_pieces
 
 SHORT_WORD_BYTES = 48
 _NO_MERGE = np.iinfo(np.int32).max
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -76,17 +76,29 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
+) -> DataFrame:
     """For each row, its ``keep`` columns and ``tokens``: little-endian unsigned 32-bit ids.
 
     The whole ``text`` is encoded; a null or empty one has no tokens, and bytes that are not UTF-8
     count as replacement characters. The text of a special token gives its id; none is added.
     Repeated rows are each encoded, a kept column named ``tokens`` is replaced, nothing is shuffled.
+    With ``round_trip``, the same task also gives the tokens' text as ``decoded``.
     """
+    shared = _broadcast(docs, vocabulary)
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        tokens = encode_texts(texts, shared())
+        return [tokens, decode_tokens(tokens, shared())] if round_trip else [tokens]
+
     name = unused_name(docs, "text")
     valid = docs.withColumn(name, F.make_valid_utf8("text"))
-    kernel = _with_vocabulary(docs, vocabulary, encode_texts)
-    return map_texts(valid, kernel, "tokens binary", keep, [name], _SLICE_BYTES)
+    schema = "tokens binary, decoded string" if round_trip else "tokens binary"
+    return map_texts(valid, kernel, schema, keep, [name], _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -95,8 +107,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     No or null tokens give the empty text, unknown ids are skipped, and a character that is cut off
     becomes the replacement character.
     """
-    kernel = _with_vocabulary(rows, vocabulary, decode_tokens)
-    return map_texts(rows, kernel, "text string", keep, ["tokens"], _SLICE_BYTES)
+    shared = _broadcast(rows, vocabulary)
+    return map_texts(
+        rows, lambda tokens: [decode_tokens(tokens, shared())], "text string", keep, ["tokens"]
+    )
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -117,9 +131,9 @@ def decode_tokens(tokens: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _with_vocabulary(rows: DataFrame, vocabulary: Vocabulary, function: Callable) -> Callable:
+def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[], Vocabulary]:
     shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-    return lambda column: [function(column, Vocabulary(*shared.value))]
+    return lambda: Vocabulary(*shared.value)
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:

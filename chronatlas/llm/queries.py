@@ -53,8 +53,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, by the vocabulary at the path ``tokenizer``."""
     vocabulary = bpe.load_vocabulary(tokenizer) if tokenizer else default_vocabulary()
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    return with_round_trip(encoded, vocabulary, "doc_id")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_digests(bpe.encode(docs, vocabulary, round_trip=True)).drop("tokens")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +111,14 @@ def default_vocabulary() -> bpe.Vocabulary:
     return bpe.load_vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def with_round_trip(encoded: DataFrame, vocabulary: bpe.Vocabulary, *keep: str) -> DataFrame:
-    """``keep``, and of ``tokens`` their number, their SHA-256 and that of the text they spell."""
-    digested = encoded.selectExpr(
-        "*", "octet_length(tokens) DIV 4 AS n_tokens", "sha2(tokens, 256) AS ids_sha256"
+def with_digests(round_trips: DataFrame) -> DataFrame:
+    """Add the number and SHA-256 of ``tokens``, and replace ``decoded`` by its SHA-256."""
+    return round_trips.selectExpr(
+        "* EXCEPT (decoded)",
+        "octet_length(tokens) DIV 4 AS n_tokens",
+        "sha2(tokens, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    kept = [*keep, "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(digested, vocabulary, kept)
-    return decoded.selectExpr(*kept, "sha2(text, 256) AS decoded_sha256")
 
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
