@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronatlas.llm import bpe, jaccard, mixing, secrets, toxicity
-from chronatlas.llm.queries import cycling_weights, default_vocabulary, with_round_trip
+from chronatlas.llm.queries import cycling_weights, default_vocabulary, with_digests
 from chronatlas.llm.tables import read_corpus_table, training_labels
 from chronatlas.plans.scratch import store
 
@@ -51,9 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``tokens``, with digests of them and of their decoding. Null counts as empty."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs, vocabulary, ["doc_id", "source"])
-    return with_round_trip(encoded, vocabulary, *encoded.columns)
+    encoded = bpe.encode(docs, default_vocabulary(), ["doc_id", "source"], round_trip=True)
+    return with_digests(encoded)
 
 
 STAGES = [
