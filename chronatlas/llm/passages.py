@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from chronatlas.llm import arrays
 from chronatlas.llm.compact_windows import compact_windows, overlaps
 from chronatlas.llm.documents import join_side, map_texts, one_row_per_id, quoted, unused_name
-from chronatlas.llm.postings import CROWDED, POSTINGS_PER_BUCKET, Postings, shared_postings
+from chronatlas.llm.postings import (
+    CROWDED,
+    POSTINGS_PER_BUCKET,
+    Postings,
+    by_bucket,
+    shared_postings,
+)
 from chronatlas.llm.words import shingles, split_words
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import join_on, lookup
@@ -134,13 +140,10 @@ def _propose(docs: DataFrame, rules: PassageRules, crowded: int) -> DataFrame:
     payload = {"position": np.uint32, "to_first": extent, "to_last": extent}
     schema = "doc_id long, source long, first long, last long, shift long"
     votes = shared_postings(docs, post, payload, vote, schema, n_windows, crowded)
-    n_groups = max(n_windows // POSTINGS_PER_BUCKET, 4 * task_slots(docs.sparkSession))
-    return (
-        votes.selectExpr("*", f"pmod(xxhash64(doc_id), {n_groups}) AS lot")
-        .groupBy("lot")
-        .applyInArrow(
-            lambda some: _count_votes(some, rules), ", ".join(f"{n} long" for n in _STRETCH)
-        )
+    n_buckets = max(n_windows // POSTINGS_PER_BUCKET, 4 * task_slots(docs.sparkSession))
+    dealt = votes.selectExpr("*", f"pmod(hash(doc_id), {n_buckets}) AS bucket")
+    return by_bucket(dealt, n_windows).applyInArrow(
+        lambda some: _count_votes(some, rules), ", ".join(f"{name} long" for name in _STRETCH)
     )
 
 

@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chronatlas.llm.arrays import find, from_blobs, ranges, run_bounds, scramble_with, to_blobs
 from chronatlas.llm.documents import map_small_batches, slices
 from chronatlas.plans.grouping import summarize
+from chronatlas.plans.tasks import task_slots
 
 POSTINGS_PER_BUCKET = 1 << 20
 CROWDED = 1 << 16
@@ -70,8 +71,9 @@ def shared_postings(
             bucket[salted], key[salted] = n_buckets + salt, numbers
             order, bucket = _sort_small(bucket)
             bounds = run_bounds(bucket)
+            buckets = bucket[bounds[:-1]].astype(np.int32)
             blobs = [to_blobs(chunk[n].astype(kind)[order], bounds) for n, kind in packed.items()]
-            yield pa.record_batch([bucket[bounds[:-1]], *blobs], ["bucket", *packed])
+            yield pa.record_batch([buckets, *blobs], ["bucket", *packed])
 
     def resolve(group: tuple, rows: pa.Table) -> pa.Table:
         postings = {name: from_blobs(rows[name], kind)[0] for name, kind in packed.items()}
@@ -83,8 +85,14 @@ def shared_postings(
             numbers = np.repeat(np.arange(len(holders.key)), holders.n_holders)
         return report(postings | {name: of[numbers] for name, of in holders._asdict().items()})
 
-    blobs = ", ".join(["bucket long", *(f"{name} binary" for name in packed)])
-    return map_small_batches(docs, pack, blobs).groupBy("bucket").applyInArrow(resolve, schema)
+    blobs = ", ".join(["bucket int", *(f"{name} binary" for name in packed)])
+    return by_bucket(map_small_batches(docs, pack, blobs), n_postings).applyInArrow(resolve, schema)
+
+
+def by_bucket(rows: DataFrame, n_postings: int) -> GroupedData:
+    """Group by ``bucket``, dealt to tasks in turn; hashing would give some tasks far more."""
+    n_tasks = max(task_slots(rows.sparkSession), n_postings // (2 * POSTINGS_PER_BUCKET))
+    return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], post: Callable) -> Iterator[Postings]:
