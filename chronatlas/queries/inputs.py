@@ -49,8 +49,10 @@ def year_map(spark: SparkSession, data_dir: str, year: int, *columns: str) -> Da
     return slicing.as_of_year(versions(spark, data_dir), year, *columns)
 
 
-def export_folder(spark: SparkSession, data_dir: str, place: Folder) -> Folder:
-    """Restore the archived export folder, a table with one row per file, under ``place``."""
+def export_folder(
+    spark: SparkSession, data_dir: str, place: Folder, table: str = "export_files"
+) -> Folder:
+    """Restore an archived export folder, a table with one row per file, under ``place``."""
     folder = place / "export"
-    write_contents(read_table(spark, data_dir, "export_files"), folder)
+    write_contents(read_table(spark, data_dir, table), folder)
     return folder

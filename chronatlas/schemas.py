@@ -71,5 +71,6 @@ TABLES = {
     "region_changes": REGION_CHANGES,
     "export_requests": EXPORT_REQUESTS,
     "export_files": EXPORT_FILES,
+    "detailed_files": EXPORT_FILES,
     "bucket_objects": BUCKET_OBJECTS,
 }

@@ -212,4 +212,5 @@ def write_all(folder, seed):
     save(folder, "region_changes", _changes(chance, source))
     save(folder, "export_requests", _requests(chance))
     save(folder, "export_files", exported)
+    save(folder, "detailed_files", exported[:3])
     save(folder, "bucket_objects", _objects(chance, exported))
