@@ -31,7 +31,8 @@ from chronatlas.plans.joins import join_on, lookup
 from chronatlas.plans.scratch import measuring, store
 from chronatlas.plans.tasks import across_cluster
 
-BLOCK_DOCS = 256
+# Documents to a block: few while a crowded cell is being connected, many for what remains.
+BLOCK_DOCS = (64, 1024)
 _CELL = ["anchor", "band"]
 _SEAT = ["doc_id", "n_shingles", "reach", "probes", "answers", "component_id"]
 # A long document fills a block as several short ones do.
@@ -43,7 +44,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 75,
-    block_docs: int = BLOCK_DOCS,
+    block_docs: tuple[int, int] = BLOCK_DOCS,
     crowded: int = CROWDED,
 ) -> DataFrame:
     """Per document, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
@@ -62,7 +63,7 @@ def near_duplicate_groups(
     leaders = members.where("doc_id = leader AND n_shingles > 0").drop("leader")
     shared = _shared_shingles(docs, shingle_words, n_postings, crowded)
     seats, most_blocks = measuring(
-        store, _seats(shared, leaders, min_percent, block_docs), "max(n_blocks)"
+        store, _seats(shared, leaders, min_percent, block_docs[0]), "max(n_blocks)"
     )
     seated = docs.join(join_side(seats.select("doc_id").distinct()), "doc_id", "semi")
     sets = store(
@@ -74,7 +75,7 @@ def near_duplicate_groups(
     links = store(_link_tiles(_diagonal_tiles(seats), sets, min_percent))
     groups = _components(links)
     if most_blocks > 1:
-        tiles = _remaining_tiles(seats.where("n_blocks > 1"), groups, 4 * block_docs)
+        tiles = _remaining_tiles(seats.where("n_blocks > 1"), groups, block_docs[1])
         more, n_more = measuring(store, _link_tiles(tiles, sets, min_percent), "count(*)")
         if n_more:
             groups = _components(more.union(groups))
@@ -236,12 +237,14 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
     doc, size, reach, probes, answers, component = (tile[name].to_numpy().copy() for name in _SEAT)
     values, bounds = arrays.from_blobs(tile["shingles"], np.uint64)
     bitmaps = _bitmaps(values, bounds)
-    links = []
+    links, n_components = [], len(np.unique(component))
 
     def suffices(overlap: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         return (100 + percent) * overlap >= percent * (size[one] + size[others])
 
     for one in np.flatnonzero(probes[:-1]).tolist():
+        if len(links) == n_components - 1:
+            break
         others = one + 1 + np.flatnonzero((answers & (component != component[one]))[one + 1 :])
         others = others[suffices(np.minimum(reach[one], reach[others]), one, others)]
         if not len(others):

@@ -47,7 +47,7 @@ def tangled():
     return texts
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_docs": 3, "crowded": 20}])
+@pytest.mark.parametrize("sizes", [{}, {"block_docs": (3, 12), "crowded": 20}])
 def test_groups_equal_brute_force_however_the_work_is_cut(spark, tangled, sizes):
     docs = with_clashes(documents(spark, tangled), "n_shingles", "component_id", "anchor")
     assert_same_rows(near_duplicate_groups(docs, **sizes), brute_force(tangled))
@@ -56,7 +56,7 @@ def test_groups_equal_brute_force_however_the_work_is_cut(spark, tangled, sizes)
 def test_other_thresholds_on_a_tiny_vocabulary(spark):
     chance = random.Random(2)
     texts = [chance.choices("abcdefg", k=chance.randint(0, 25)) for _ in range(150)]
-    found = near_duplicate_groups(documents(spark, texts), 2, 40, block_docs=8)
+    found = near_duplicate_groups(documents(spark, texts), 2, 40, block_docs=(8, 32))
     assert_same_rows(found, brute_force(texts, 2, 40))
 
 
