@@ -93,6 +93,7 @@ def _write_fragments(
     staging: Folder, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     """Write one complete document for each path of the partition."""
+    staging.check_shared()
     rank = TaskContext.get().partitionId()
     for path, runs in groupby(_runs(batches), itemgetter(0)):
         name, n_records = f"{rank}/{uuid4().hex}", 0

@@ -31,6 +31,7 @@ def write_contents(files: DataFrame, folder: Folder) -> DataFrame:
     """Write each row's ``content`` to its ``path``. Gives ``size_bytes``, ``etag`` and type."""
 
     def stage(staging: Folder, rows: Iterator[dict]) -> Iterator[dict]:
+        staging.check_shared()
         for row in rows:
             name, content = uuid4().hex, row.pop("content")
             with staging.create(name, row["content_type"]) as file:
@@ -111,6 +112,7 @@ def assemble_files(
 
 
 def _copy_ranges(source: Folder, staging: Folder, rows: Iterator[dict]) -> Iterator[dict]:
+    staging.check_shared()
     by_file = groupby(rows, itemgetter("path", "is_ready", "content_type"))
     for (path, is_ready, kind), ranges in by_file:
         if is_ready:

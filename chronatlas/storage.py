@@ -52,6 +52,11 @@ class Folder:
             with os.scandir(located) as found:
                 yield from (self._system.get_file_info(entry.path) for entry in found)
 
+    def check_shared(self) -> None:
+        """Fail if this folder, which another machine made, does not exist on this one."""
+        if self.is_mounted and not os.path.isdir(self._root):
+            raise OSError(f"{self.uri} is not on a file system that all executors share")
+
     def is_empty(self) -> bool:
         """Whether the folder holds nothing or does not exist."""
         return next(self.entries(), None) is None
