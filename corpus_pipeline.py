@@ -2,9 +2,11 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. All but the last return the columns of ``documents``; any others are dropped. An empty table
-passes through every stage.
+passes through every stage. As a script, this takes that folder and a new one for the result.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from chronatlas.llm import bpe, jaccard, mixing, secrets, toxicity
 from chronatlas.llm.queries import cycling_weights, default_vocabulary, with_digests
 from chronatlas.llm.tables import read_corpus_table, training_labels
 from chronatlas.plans.scratch import store
+from chronatlas.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,3 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(build_session("corpus pipeline"), tables).write.parquet(output)
