@@ -32,9 +32,15 @@ def slices(
 
 def map_small_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` in batches of a few megabytes, unless the session has chosen their size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers outlive their tasks, and would hold on to this memory while they are idle.
+        pa.default_memory_pool().release_unused()
+
     if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_SETTING, "4m")
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(

@@ -12,7 +12,8 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def fit_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
     """A support vector machine with squared hinge loss, solved in the primal."""
-    rows = _with_bias(features) * np.where(labels, 1.0, -1.0)[:, None]
+    rows = _with_bias(features)
+    rows *= np.where(labels, 1.0, -1.0)[:, None]
     ridge = np.diag([1 / cost] * features.shape[1] + [1e-3])
 
     def loss(weights: np.ndarray) -> float:

@@ -148,7 +148,7 @@ def train(
 
         landmarks = Landmarks(vocabulary.take(chosen).to_pylist())
         to_features = landmarks.nystrom_map()
-        features = np.vstack([_kernel_sums(part, landmarks) @ to_features for part in parts])
+        features = np.vstack([_features(part, landmarks, to_features) for part in parts])
         *weights, bias = fit_svm(features, np.arange(len(features)) >= len(negatives), cost)
         weights = to_features @ weights
         values = landmarks.weighted_sums(vocabulary, weights)
@@ -198,14 +198,14 @@ def _suspicion(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.
     The forms of an inflected insult may each be too rare to tell. So a word that leans to toxic
     texts at all also gets the evidence of its stem, from the texts that use that repeatedly.
     """
-    text_of_word = arrays.owners(sentences.word_bounds[sentences.bounds])
-    usual = toxic.mean()
+    by_text, usual = sentences.word_bounds[sentences.bounds], toxic.mean()
 
     def leaning(group_of: np.ndarray, least_uses: int) -> tuple[np.ndarray, ...]:
-        uses, counts = np.unique(text_of_word << 32 | group_of[sentences.words], return_counts=True)
-        text, group = np.divmod(uses[counts >= least_uses], 1 << 32)
-        n_texts = np.bincount(group, minlength=len(group_of))[group_of]
-        n_toxic = np.bincount(group[toxic[text]], minlength=len(group_of))[group_of]
+        users = np.zeros((2, len(group_of)), np.int32)
+        for label, words in zip(toxic.astype(int), np.split(sentences.words, by_text[1:-1])):
+            groups, counts = np.unique(group_of[words], return_counts=True)
+            users[label, groups[counts >= least_uses]] += 1
+        n_texts, n_toxic = users.sum(axis=0)[group_of], users[1, group_of]
         share = (n_toxic + usual) / (n_texts + 1)
         evidence = n_toxic * share**2 * np.log(share / usual) * (2 * share > 1 + usual)
         return evidence, share, n_texts - n_toxic
@@ -235,11 +235,11 @@ def _misspelt(sentences: Sentences, random: np.random.Generator) -> Sentences:
     return sentences._replace(vocabulary=spelled, words=np.arange(len(places)))
 
 
-def _kernel_sums(sentences: Sentences, landmarks: Landmarks) -> np.ndarray:
+def _features(sentences: Sentences, landmarks: Landmarks, to_features: np.ndarray) -> np.ndarray:
     rows = np.arange(len(sentences.word_bounds) - 1)
     sums = []
-    for some in np.array_split(rows, len(rows) // 256 + 1):
+    for some in np.array_split(rows, len(rows) // 64 + 1):
         part = _chosen(sentences, some)
         of_words = np.vstack(list(landmarks.compare(part.vocabulary)))
-        sums.append(arrays.row_sums(of_words[part.words], part.word_bounds))
-    return np.vstack(sums)
+        sums.append(arrays.row_sums(of_words[part.words], part.word_bounds) @ to_features)
+    return np.vstack(sums, dtype=np.float32)
