@@ -23,7 +23,7 @@ POSTINGS_PER_BUCKET = 1 << 20
 CROWDED = 1 << 16
 MAX_CROWDED_KEYS = 1 << 20
 _MIN_BUCKETS = 128
-_CHUNK_POSTINGS = 1 << 20
+_CHUNK_POSTINGS = 1 << 19
 
 Postings = dict[str, np.ndarray]
 
