@@ -99,6 +99,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return whole.select(*map(quoted, docs.columns))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the small results of many tasks before storing them, so that files are not tiny."""
+    return rows.hint("rebalance")
+
+
 def join_side(numbers: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Store a table of numbers that is to be joined to texts.
 

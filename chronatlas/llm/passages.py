@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 
 from chronatlas.llm import arrays
 from chronatlas.llm.compact_windows import compact_windows, overlaps
-from chronatlas.llm.documents import join_side, map_texts, one_row_per_id, quoted, unused_name
+from chronatlas.llm.documents import (
+    in_few_files,
+    join_side,
+    map_texts,
+    one_row_per_id,
+    quoted,
+    unused_name,
+)
 from chronatlas.llm.postings import (
     CROWDED,
     POSTINGS_PER_BUCKET,
@@ -75,8 +82,8 @@ def repeated_passages(
     if rules.width < 1 or not 0 < rules.min_votes <= rules.n_hashes:
         raise ValueError(f"no passage can meet {rules}")
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    stretches = store(_propose(docs, rules, crowded))
-    verified = store(_verify(docs, stretches, rules))
+    stretches = store(in_few_files(_propose(docs, rules, crowded)))
+    verified = store(in_few_files(_verify(docs, stretches, rules)))
     passages = verified.selectExpr("doc_id", "inline(passages)")
     return passages.union(_equal_windows(verified.selectExpr("doc_id", "inline(open)"), rules))
 
