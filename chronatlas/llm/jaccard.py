@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronatlas.llm import arrays
-from chronatlas.llm.documents import join_side, map_texts, one_row_per_id, quoted
+from chronatlas.llm.documents import in_few_files, join_side, map_texts, one_row_per_id, quoted
 from chronatlas.llm.postings import CROWDED, Postings, shared_postings
 from chronatlas.llm.words import shingles, split_words
 from chronatlas.plans.components import connected_components
@@ -106,9 +106,8 @@ def _equal_sets(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, int]:
         each = np.split(values, bounds[1:-1])
         return [np.diff(bounds), list(map(xxhash.xxh3_128_digest, each))]
 
-    described, total = measuring(
-        store, map_texts(docs, describe, "n_shingles long, digest binary"), "sum(n_shingles)"
-    )
+    described = in_few_files(map_texts(docs, describe, "n_shingles long, digest binary"))
+    described, total = measuring(store, described, "sum(n_shingles)")
     firsts = summarize(described.where("n_shingles > 0"), ["digest"], "min(doc_id) AS leader")
     members = lookup(described, firsts, ["digest"], "left")
     return members.selectExpr("doc_id", "n_shingles", "coalesce(leader, doc_id) AS leader"), total
@@ -218,9 +217,10 @@ def _remaining_tiles(seats: DataFrame, groups: DataFrame, block_docs: int) -> Da
 def _link_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     keys = [*_CELL, "probe_block", "partner_block"]
     filled = across_cluster(lookup(tiles.select(*keys, *_SEAT), sets, ["doc_id"]), *keys)
-    return filled.groupBy(*keys).applyInArrow(
+    links = filled.groupBy(*keys).applyInArrow(
         lambda tile: _spanning_links(tile, percent), "a long, b long"
     )
+    return in_few_files(links)
 
 
 def _bitmaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
