@@ -9,11 +9,12 @@
 4. In a tile, the bit count of two bitmaps' difference bounds the overlap from above. Pairs that
    survive are intersected exactly, as sorted arrays.
 
-A pair that is already connected is not compared, so a group of near copies costs about as much as
-it has members, not pairs.
+``similarity_join`` returns every link. ``near_duplicate_groups`` skips the pairs that are already
+connected, so a group of near copies costs it about as much as it has members, not pairs.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,13 @@ _LOAD = "1 + n_shingles / 1000"
 _BITS_PER_SHINGLE = 4
 
 
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus. Documents with equal sets of shingles stand behind one ``leader``."""
+
+    members: DataFrame  # doc_id, n_shingles, leader
+    pairs: DataFrame  # leaders a < b, similarity
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -56,22 +64,9 @@ def near_duplicate_groups(
     without one are left out, other columns are ignored, and an empty table gives no rows.
     ``block_docs`` and ``crowded`` size the tasks and do not change the result.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
-    docs = one_row_per_id(docs.select("doc_id", "text"))
-    members, n_postings = _equal_sets(docs, shingle_words)
-    leaders = members.where("doc_id = leader AND n_shingles > 0").drop("leader")
-    shared = _shared_shingles(docs, shingle_words, n_postings, crowded)
-    seats, most_blocks = measuring(
-        store, _seats(shared, leaders, min_percent, block_docs[0]), "max(n_blocks)"
-    )
-    seated = docs.join(join_side(seats.select("doc_id").distinct()), "doc_id", "semi")
-    sets = store(
-        map_texts(
-            seated, lambda texts: [arrays.to_blobs(*_sets(texts, shingle_words))], "shingles binary"
-        )
+    members, seats, most_blocks, sets = _candidates(
+        docs, shingle_words, min_percent, block_docs[0], crowded
     )
-
     links = store(_link_tiles(_diagonal_tiles(seats), sets, min_percent))
     groups = _components(links)
     if most_blocks > 1:
@@ -93,6 +88,57 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return kept.select(*map(quoted, docs.columns))
 
 
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    block_docs: int = BLOCK_DOCS[1],
+    crowded: int = CROWDED,
+) -> SimilarityJoin:
+    """Every link between different sets of shingles once, with its exact Jaccard ``similarity``.
+
+    Links and odd rows are as in ``near_duplicate_groups``; a text without words leads only itself.
+    Exact copies add no pairs, but m different near copies have up to m(m-1)/2, which are found in
+    tiles of ``block_docs`` by ``block_docs``.
+    """
+    members, seats, _, sets = _candidates(docs, shingle_words, min_percent, block_docs, crowded)
+    # Two documents may meet at several anchors.
+    pairs = _link_tiles(_all_tiles(seats), sets, min_percent, spanning=False).distinct()
+    return SimilarityJoin(members, store(pairs))
+
+
+def count_links(join: SimilarityJoin) -> DataFrame:
+    """Per document, ``n_links``: how many others are similar to it, copies included."""
+    classes = summarize(join.members, ["leader"], "count(*) AS n")
+    ends = join.pairs.selectExpr("stack(2, a, b, b, a) AS (own, leader)")
+    partners = lookup(ends, classes, ["leader"]).selectExpr("own AS leader", "n")
+    copies = classes.selectExpr("leader", "n - 1")
+    totals = summarize(partners.union(copies), ["leader"], "sum(n) AS n_links")
+    return lookup(join.members, totals, ["leader"]).select("doc_id", "n_links")
+
+
+def _candidates(
+    docs: DataFrame, shingle_words: int, min_percent: int, block_docs: int, crowded: int
+) -> tuple[DataFrame, DataFrame, int, DataFrame]:
+    """Each document's leader, the leaders' seats, a cell's most blocks, and the seated sets."""
+    if not 0 < min_percent <= 100:
+        raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    members, n_postings = _equal_sets(docs, shingle_words)
+    leaders = members.where("doc_id = leader AND n_shingles > 0").drop("leader")
+    shared = _shared_shingles(docs, shingle_words, n_postings, crowded)
+    seats, most_blocks = measuring(
+        store, _seats(shared, leaders, min_percent, block_docs), "max(n_blocks)"
+    )
+    seated = docs.join(join_side(seats.select("doc_id").distinct()), "doc_id", "semi")
+    sets = store(
+        map_texts(
+            seated, lambda texts: [arrays.to_blobs(*_sets(texts, shingle_words))], "shingles binary"
+        )
+    )
+    return members, seats, most_blocks, sets
+
+
 def _sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     return arrays.distinct_in_rows(*shingles(words.hashes(), words.bounds, shingle_words))
@@ -176,6 +222,23 @@ def _diagonal_tiles(seats: DataFrame) -> DataFrame:
     )
 
 
+def _all_tiles(seats: DataFrame) -> DataFrame:
+    """Every block of a cell's probing documents against every block of the cell."""
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "* EXCEPT (probes)",
+            f"{own == 'probe'} AS probes",
+            f"{own == 'partner'} AS answers",
+            "doc_id AS component_id",
+            f"pmod(xxhash64(anchor, doc_id), n_blocks) AS {own}_block",
+            f"explode(sequence(0L, n_blocks - 1)) AS {other}_block",
+        )
+
+    probes = dealt(seats.where("probes"), "probe", "partner")
+    return probes.unionByName(dealt(seats, "partner", "probe"))
+
+
 def _remaining_tiles(seats: DataFrame, groups: DataFrame, block_docs: int) -> DataFrame:
     """All tiles of crowded cells, but those that lie within a cell's largest component.
 
@@ -214,13 +277,15 @@ def _remaining_tiles(seats: DataFrame, groups: DataFrame, block_docs: int) -> Da
     return probes.unionByName(dealt(seats, "partner", "probe"))
 
 
-def _link_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link_tiles(
+    tiles: DataFrame, sets: DataFrame, percent: int, spanning: bool = True
+) -> DataFrame:
     keys = [*_CELL, "probe_block", "partner_block"]
     filled = across_cluster(lookup(tiles.select(*keys, *_SEAT), sets, ["doc_id"]), *keys)
     links = filled.groupBy(*keys).applyInArrow(
-        lambda tile: _spanning_links(tile, percent), "a long, b long"
+        lambda tile: _tile_links(tile, percent, spanning), "a long, b long, similarity double"
     )
-    return in_few_files(links)
+    return in_few_files(links.drop("similarity")) if spanning else links
 
 
 def _bitmaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -231,8 +296,8 @@ def _bitmaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Verified links that connect whatever all links of the tile would connect."""
+def _tile_links(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
+    """The tile's verified links: all, or if ``spanning`` just enough to connect what all would."""
     tile = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
     doc, size, reach, probes, answers, component = (tile[name].to_numpy().copy() for name in _SEAT)
     values, bounds = arrays.from_blobs(tile["shingles"], np.uint64)
@@ -243,7 +308,7 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
         return (100 + percent) * overlap >= percent * (size[one] + size[others])
 
     for one in np.flatnonzero(probes[:-1]).tolist():
-        if len(links) == n_components - 1:
+        if spanning and len(links) == n_components - 1:
             break
         others = one + 1 + np.flatnonzero((answers & (component != component[one]))[one + 1 :])
         others = others[suffices(np.minimum(reach[one], reach[others]), one, others)]
@@ -257,12 +322,16 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
             theirs = values[arrays.ranges(bounds[tried], size[tried])]
             common = arrays.find(values[bounds[one] : bounds[one + 1]], theirs) >= 0
             overlap = arrays.row_sums(common, arrays.bounds_of(size[tried]), np.int64)
-            for other in tried[suffices(overlap, one, tried)].tolist():
+            similar = suffices(overlap, one, tried)
+            for other, n_common in zip(tried[similar].tolist(), overlap[similar].tolist()):
                 if component[other] != component[one]:
-                    links.append((doc[one], doc[other]))
-                    component[component == component[other]] = component[one]
+                    links.append((one, other, n_common))
+                    if spanning:
+                        component[component == component[other]] = component[one]
             others, step = others[component[others] != component[one]], 2 * step
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
+    a, b, overlap = np.array(links, np.int64).reshape(-1, 3).T
+    similarity = overlap / (size[a] + size[b] - overlap)
+    return pa.table([*np.sort([doc[a], doc[b]], axis=0), similarity], ["a", "b", "similarity"])
 
 
 def _components(links: DataFrame) -> DataFrame:

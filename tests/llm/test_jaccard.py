@@ -4,7 +4,12 @@ from itertools import combinations
 import pytest
 
 from chronatlas.llm import queries
-from chronatlas.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from chronatlas.llm.jaccard import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similarity_join,
+)
 from tests.helpers import assert_same_rows, load
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -53,6 +58,30 @@ def test_groups_equal_brute_force_however_the_work_is_cut(spark, tangled, sizes)
     assert_same_rows(near_duplicate_groups(docs, **sizes), brute_force(tangled))
 
 
+def test_the_join_finds_and_counts_every_link(spark, tangled):
+    sets = [shingles_of(words_of(text), 5) for text in tangled]
+    links = {
+        (a, b): len(one & other) / len(one | other)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if one and 100 * len(one & other) >= 75 * len(one | other)
+    }
+    leaders = [sets.index(s) if s else n for n, s in enumerate(sets)]
+    docs = with_clashes(documents(spark, tangled), "a", "leader", "similarity")
+
+    join = similarity_join(docs, block_docs=16)
+    assert_same_rows(
+        join.members.drop("n_shingles"), [{"doc_id": n, "leader": m} for n, m in enumerate(leaders)]
+    )
+    between_leaders = [pair for pair in links if set(pair) <= set(leaders)]
+    assert_same_rows(
+        join.pairs, [{"a": a, "b": b, "similarity": links[a, b]} for a, b in between_leaders]
+    )
+    assert_same_rows(
+        count_links(join),
+        [{"doc_id": n, "n_links": sum(n in pair for pair in links)} for n in range(len(sets))],
+    )
+
+
 def test_other_thresholds_on_a_tiny_vocabulary(spark):
     chance = random.Random(2)
     texts = [chance.choices("abcdefg", k=chance.randint(0, 25)) for _ in range(150)]
@@ -70,6 +99,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert count_links(similarity_join(documents(spark, []))).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
