@@ -16,6 +16,9 @@ from chronatlas.plans.tasks import across_cluster
 
 ROWS_PER_SALT = 500
 
+# The aggregate that measures a join side, in bytes.
+TABLE_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -44,9 +47,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Deciding before the join starts spares the other side its shuffle, which matters when that
     side carries geometry.
     """
-    stored, size = measuring(materialize, table, "sum(octet_length(to_json(struct(*))))")
-    small = size <= _broadcast_threshold(table.sparkSession)
-    return F.broadcast(stored) if small else stored
+    return broadcast_if_measured_small(*measuring(materialize, table, TABLE_BYTES))
+
+
+def broadcast_if_measured_small(stored: DataFrame, size: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for a table whose ``TABLE_BYTES`` were taken as it was kept."""
+    return F.broadcast(stored) if size <= _broadcast_threshold(stored.sparkSession) else stored
 
 
 def salted_join(

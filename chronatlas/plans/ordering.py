@@ -3,6 +3,7 @@
 import json
 from bisect import bisect
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -158,13 +159,20 @@ def top_share_threshold(
             .where(f"ceil(n_values * {percent}BD * 0.01) BETWEEN n_above + 1 AND n_above + n")
         )
 
+    settled = []
     for scale in _BUCKET_SCALES:
         if largest_group <= values_per_task:
             break
         buckets = broadcast_if_small(deciding_bucket(f"rint(log2(value) * {scale})"))
-        largest_group = buckets.where("low < high").agg(F.max("n")).first()[0] or 0
-        candidates = lookup(values, buckets, keys).where("value BETWEEN low AND high")
-    return deciding_bucket("value").selectExpr(*keys, "n_values", "low AS threshold")
+        settled.append(buckets.where("low = high"))
+        undecided = buckets.where("low < high")
+        largest_group = undecided.agg(F.max("n")).first()[0] or 0
+        candidates = lookup(values, undecided, keys).where("value BETWEEN low AND high")
+    if largest_group <= values_per_task:
+        # One shuffle then serves both the counting of ties and the ranking.
+        candidates = candidates.repartition(*keys)
+    decided = reduce(DataFrame.union, settled, deciding_bucket("value"))
+    return decided.selectExpr(*keys, "n_values", "low AS threshold")
 
 
 def number_runs(ranges: DataFrame, keys: Sequence[str], first: str, reach: str) -> DataFrame:
