@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronatlas.llm import arrays
-from chronatlas.llm.documents import labelled_sample, map_texts, slices, unused_name, unused_name
+from chronatlas.llm.documents import labelled_sample, map_texts, slices, unused_name
 from chronatlas.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from chronatlas.llm.sentences import Sentences, join_sentences, split_sentences
 from chronatlas.llm.string_kernel import Landmarks
