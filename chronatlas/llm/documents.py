@@ -6,7 +6,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -72,6 +72,22 @@ def map_texts(
     return map_small_batches(rows.selectExpr(*plainly_named), run, result)
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Callable]) -> Callable:
+    """A kernel that each Python worker makes once and keeps from one task to the next.
+
+    It lives in the worker's own copy of a broadcast, and is freed when the worker turns to other
+    work. Its state may spare it effort, but must not change its results.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def kernel(*columns: pa.Array) -> Sequence:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0](*columns)
+
+    return kernel
+
+
 def quoted(name: str) -> str:
     """A column name as SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -10,7 +10,7 @@ machine improves (Andrews, Tsochantaridis and Hofmann, 2002); so are a few sente
 that hardly occurs outside toxic texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronatlas.llm import arrays
-from chronatlas.llm.documents import labelled_sample, map_texts, slices, unused_name
+from chronatlas.llm.documents import labelled_sample, map_texts, per_worker, slices, unused_name
 from chronatlas.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from chronatlas.llm.sentences import Sentences, join_sentences, split_sentences
 from chronatlas.llm.string_kernel import Landmarks
+from chronatlas.llm.word_cache import WordCache
 from chronatlas.llm.words import shingles, split_words
 
 MAX_TOXIC_TEXTS = 1_000
@@ -32,7 +33,6 @@ _ROUNDS = 3
 _SENTENCES_PER_ROUND = 1_500
 _EXAMPLES = 12
 _STEM_BYTES = (4, 6)
-_CACHED_WORDS = 500_000
 _SLICE_BYTES = 1 << 20
 _PRIOR_CALIBRATION = np.array([2.0, 0.0, 0.0, 0.0])
 
@@ -79,7 +79,8 @@ def score_toxicity(
     """
     valid = unused_name(docs, "text")
     docs = docs.withColumn(valid, F.make_valid_utf8("text"))
-    return map_texts(docs, _Scorer(model), f"{name} double", keep, [valid], _SLICE_BYTES)
+    scorer = per_worker(docs.sparkSession, lambda: _scorer(model))
+    return map_texts(docs, scorer, f"{name} double", keep, [valid], _SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -88,31 +89,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return score_toxicity(docs, model, docs.columns, name).where(F.col(name) < threshold).drop(name)
 
 
-class _Scorer:
-    """Scores batches within one task, remembering the words that it has seen."""
+def _scorer(model: ToxicityModel) -> Callable[[pa.Array], list[np.ndarray]]:
+    """Scores batches of texts, remembering the words that it has seen."""
+    landmarks = Landmarks(model.landmarks)
+    word_values = WordCache(lambda words: landmarks.weighted_sums(words, model.weights))
 
-    def __init__(self, model: ToxicityModel):
-        self._model = model
-        self._landmarks = None
-        self._words, self._values = pa.array([], pa.binary()), np.empty(0)
-
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        model, sentences = self._model, split_sentences(texts)
-        margins = _margins(sentences, self._word_values(sentences.vocabulary), model.bias)
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        sentences = split_sentences(texts)
+        margins = _margins(sentences, word_values(sentences.vocabulary), model.bias)
         evidence = _evidence(sentences, margins) * model.calibration[:-1]
         return [sigmoid(evidence.sum(axis=1) + model.calibration[-1])]
 
-    def _word_values(self, words: pa.Array) -> np.ndarray:
-        self._landmarks = self._landmarks or Landmarks(self._model.landmarks)
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        values = np.full(len(words), np.nan)
-        values[places[places >= 0]] = self._values[places >= 0]
-        new = np.isnan(values)
-        values[new] = self._landmarks.weighted_sums(words.filter(new), self._model.weights)
-        if len(self._words) < _CACHED_WORDS:
-            self._words = pa.concat_arrays([self._words, words.filter(new)])
-            self._values = np.concatenate([self._values, values[new]])
-        return values
+    return score
 
 
 def train(
