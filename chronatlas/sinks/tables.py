@@ -1,5 +1,6 @@
 """Parquet tables that are written once and never deleted from."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from chronatlas.storage import Folder
 
 _ROWS_PER_PAGE = 1000
+_MARKERS = "_complete"
+_SHELF_LEVELS = 3
 
 
 def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -51,8 +54,9 @@ class BatchTable:
     Every attempt writes a folder of its own and then an empty marker file. Readers see marked
     folders only, so a failed attempt is ignored and a repeated batch is skipped. With ``bundle``,
     every that many batches are written again as one folder, and so are that many bundles; a reader
-    then opens few folders however long the table has grown. With ``sort_by``, files are sorted by
-    that column in small pages, and a filter on it reads only the pages that can match.
+    then opens few folders however long the table has grown. It lists few markers too, since they
+    lie on nested shelves, one per bundle. With ``sort_by``, files are sorted by that column in
+    small pages, and a filter on it reads only the pages that can match.
     """
 
     def __init__(
@@ -73,15 +77,19 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        return sorted({part.last for part in self._parts()})
+        return sorted({part.last for part in self._parts(bundles=False)})
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch is complete."""
+        return any(self._parts(batch, batch))
 
     def next_batch(self) -> int:
         """The number after the last complete batch; 1 for an empty table."""
-        return max(self.batches(), default=0) + 1
+        return max((part.last for part in self._parts()), default=0) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` as batch number ``batch``, unless the table has that batch already."""
-        if batch in self.batches():
+        if self.has(batch):
             return
         self._write(rows.selectExpr(*self._schema.names[:-1], f"{batch}L AS batch"), batch, batch)
         size = 1
@@ -92,9 +100,9 @@ class BatchTable:
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, with their number as ``batch``."""
-        paths = []
-        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last, part.name)):
-            if part.first >= first and (last is None or part.last <= last):
+        parts, paths = self._parts(first, math.inf if last is None else last), []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last, part.name)):
+            if part.first >= first:
                 paths.append(f"attempt={part.name}")
                 first = part.last + 1
         return self.read_folders(paths)
@@ -123,9 +131,30 @@ class BatchTable:
             in_order = rows.sortWithinPartitions(self._sort_by)
             writer = in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         writer.partitionBy(*self._partition_by).parquet(f"{self._folder.uri}/attempt={name}")
-        self._folder.create(f"_complete/{name}").close()
-
-    def _parts(self) -> Iterator[_Part]:
-        for marker in self._folder.entries("_complete"):
-            first, last, _ = marker.base_name.split("-")
-            yield _Part(int(first), int(last), marker.base_name)
+        self._mark(_Part(first, last, name))
+
+    def _mark(self, part: _Part) -> None:
+        path = [_MARKERS]
+        for level in range(_SHELF_LEVELS if self._bundle and part.first else 0, 0, -1):
+            if (size := self._bundle**level) > part.last - part.first + 1:
+                before = (part.first - 1) // size * size
+                path.append(f"{before + 1}-{before + size}")
+        self._folder.create("/".join([*path, part.name])).close()
+
+    def _parts(
+        self, first: int = 0, last: float = math.inf, bundles: bool = True, path: str = _MARKERS
+    ) -> Iterator[_Part]:
+        """The marked parts within a range of batches; shelves that they cover stay closed."""
+        parts, shelves = [], []
+        for entry in self._folder.entries(path):
+            low, high, *attempt = entry.base_name.split("-")
+            found = _Part(int(low), int(high), entry.base_name)
+            if not attempt:
+                shelves.append(found)
+            elif first <= found.first and found.last <= last and (bundles or low == high):
+                parts.append(found)
+        yield from parts
+        for shelf in shelves:
+            covered = any(part.first <= shelf.first and shelf.last <= part.last for part in parts)
+            if shelf.first <= last and first <= shelf.last and not covered:
+                yield from self._parts(first, last, bundles, f"{path}/{shelf.name}")

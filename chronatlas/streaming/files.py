@@ -61,7 +61,7 @@ class PublishFiles(StreamJob):
         self._listing.append(own.selectExpr("*", _BUCKET), 0)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if number in self._uploads.batches():
+        if self._uploads.has(number):
             return
         files = batch.where(file_names.is_geojson("path"))
         keys = files.selectExpr("path", f"concat('{KEY_PREFIX}', path) AS object_key")

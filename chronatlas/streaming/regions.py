@@ -57,7 +57,7 @@ class LiveCatalog(StreamJob):
         self._by_version = self._table("by_version", _PLACEMENT, sort_by="bucket")
         self._by_layer = self._table("by_layer", _STATE, sort_by="bucket")
         self._catalog = self._table("catalog", _CATALOG)
-        if not self._catalog.batches():
+        if not self._catalog.has(0):
             first = _catalog_columns_only(as_changes(source))
             self._by_version.append(first.selectExpr("*", _VERSION_BUCKET), 0)
             self._by_layer.append(first.selectExpr("*", _LAYER_BUCKET), 0)

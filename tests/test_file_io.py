@@ -11,7 +11,7 @@ from chronatlas.operators.features import feature_text
 from chronatlas.plans.tasks import task_slots
 from chronatlas.sinks.documents import FEATURE_COLLECTION, in_file_order, write_documents
 from chronatlas.sinks.files import assemble_files, write_contents
-from chronatlas.sinks.tables import BatchTable
+from chronatlas.sinks.tables import BatchTable, _Part
 from chronatlas.sources.feature_files import (
     check_files,
     one_row_per_file,
@@ -251,3 +251,36 @@ def test_bundled_batches_read_the_same_from_fewer_folders(spark, place):
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
     for first, last in ((0, 7), (2, 5), (4, 4)):
         assert sorted(table.read(first, last).collect()) == [(n, n) for n in range(first, last + 1)]
+
+
+def test_a_long_table_lists_few_markers(spark, place, monkeypatch):
+    table = BatchTable(spark, place, "id bigint", bundle=10)
+    spans = [(n - size + 1, n) for size in (1, 10, 100, 1000) for n in range(size, 2346, size)]
+    # The run that should have bundled these batches stopped too soon.
+    spans.remove((2311, 2320))
+    for first, last in [(0, 0), *spans]:
+        table._mark(_Part(first, last, f"{first}-{last}-x"))
+    assert table.batches() == list(range(2346))
+
+    listed, entries = [], place.entries
+
+    def counted_entries(path):
+        listed.extend(found := list(entries(path)))
+        return found
+
+    def batches_in(paths):
+        ends = (path.removeprefix("attempt=").split("-") for path in paths)
+        return [n for first, last, _ in ends for n in range(int(first), int(last) + 1)]
+
+    monkeypatch.setattr(place, "entries", counted_entries)
+    monkeypatch.setattr(table, "read_folders", batches_in)
+    for ask, answer in [
+        (table.read, list(range(2346))),
+        (lambda: table.read(995, 1203), list(range(995, 1204))),
+        (table.next_batch, 2346),
+        (lambda: table.has(1234), True),
+        (lambda: table.has(2346), False),
+    ]:
+        listed.clear()
+        assert ask() == answer
+        assert len(listed) < 120
