@@ -6,9 +6,10 @@
 3. An interval join finds the stretches where enough hash functions vote for the same place.
 4. Each is verified against that place by the exact Jaccard similarity of the two passages.
 
-Earlier documents with fragments of a passage can draw its votes away from the true source. So
-windows that are shared under all hash functions, yet remain unexplained, are compared with each
-other exactly. No verbatim repeat of ``min_words`` is therefore missed.
+Earlier documents with fragments or a loose variant of a passage can draw its votes away from the
+true source. So windows that are shared under enough hash functions, yet remain unexplained, are
+searched for exactly in all stretches that are so shared, whoever holds their min-hashes first. No
+verbatim repeat of ``min_words`` is missed, and other documents cannot hide a near one.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from chronatlas.llm.documents import (
     quoted,
     unused_name,
 )
+from chronatlas.llm.near_windows import SHINGLE_BYTES, Likeness, near_windows, pack_shingles
 from chronatlas.llm.postings import (
     CROWDED,
     POSTINGS_PER_BUCKET,
@@ -38,7 +40,7 @@ from chronatlas.llm.postings import (
 from chronatlas.llm.words import shingles, split_words
 from chronatlas.plans.grouping import summarize
 from chronatlas.plans.joins import join_on, lookup
-from chronatlas.plans.scratch import store
+from chronatlas.plans.scratch import measuring, store
 from chronatlas.plans.tasks import task_slots
 
 _PASSAGE = (
@@ -48,6 +50,7 @@ _PASSAGE = (
 _STRETCH = {
     name: pa.int64() for name in ("doc_id", "first", "last", "source", "low_shift", "high_shift")
 }
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class PassageRules(NamedTuple):
@@ -65,6 +68,11 @@ class PassageRules(NamedTuple):
         """The shingles in a passage of the least length."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def likeness(self) -> Likeness:
+        """What a window of the least length asks of its source."""
+        return Likeness(self.width, self.min_similarity)
+
 
 def repeated_passages(
     docs: DataFrame, rules: PassageRules = PassageRules(), crowded: int = CROWDED
@@ -72,20 +80,29 @@ def repeated_passages(
     """One row per passage that a document repeats from one with a smaller id.
 
     The columns are ``doc_id``, ``first_word`` and ``end_word`` (from 0, exclusive), the same for
-    the source, and the Jaccard ``similarity`` of their shingles. Passages from different sources
-    may overlap. Words are separated by ASCII white space and compared with A-Z in lower case.
+    the source, and the Jaccard ``similarity`` of their shingles. Passages may overlap. Words are
+    separated by ASCII white space and compared with A-Z in lower case.
 
     Null, empty and short texts have no passages, long ones are searched whole, and repeats within
     one document are not reported. Rows that share a ``doc_id`` are one document, rows without one
     are left out, other columns are ignored, and an empty table gives no rows.
     """
-    if rules.width < 1 or not 0 < rules.min_votes <= rules.n_hashes:
+    if rules.width < 1 or rules.min_similarity <= 0 or not 0 < rules.min_votes <= rules.n_hashes:
         raise ValueError(f"no passage can meet {rules}")
     docs = one_row_per_id(docs.select("doc_id", "text"))
     stretches = store(in_few_files(_propose(docs, rules, crowded)))
-    verified = store(in_few_files(_verify(docs, stretches, rules)))
-    passages = verified.selectExpr("doc_id", "inline(passages)")
-    return passages.union(_equal_windows(verified.selectExpr("doc_id", "inline(open)"), rules))
+    verified, n_bytes = measuring(
+        store, _verify(docs, stretches, rules), "sum(octet_length(shared))"
+    )
+    shared = verified.where("octet_length(shared) > 0").selectExpr("doc_id", "shared AS text")
+    ranges = near_windows(shared, n_bytes // SHINGLE_BYTES, rules.likeness, crowded)
+    tail = rules.shingle_words - 1
+    here, there = ["first", f"end + {tail}"], ["source_first", f"source_end + {tail}"]
+    searched = store(in_few_files(ranges)).selectExpr(
+        "doc_id", *here, "source", *there, "similarity", "false"
+    )
+    found = verified.selectExpr("doc_id", "inline(passages)", "true AS voted").union(searched)
+    return _without_parts(found.union(_joined_up(docs, found, rules))).drop("voted")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -164,16 +181,14 @@ def _count_votes(votes: pa.Table, rules: PassageRules) -> pa.Table:
     low, high = place[won], place[won + 1] - 1
     proposed = [doc[low], *starts, source[low], shift[low], shift[high]]
 
-    # A window that comes first under enough hashes needs no search: its copies will vote for it.
-    by_doc, leads = arrays.run_bounds(doc), ((source == doc) & (shift == 0)).astype(np.int64)
-    weights, needed = np.array([np.ones_like(leads), -leads]), [rules.n_hashes, 1 - rules.min_votes]
-    shared, *starts = overlaps(arrays.owners(by_doc), first, last, weights, needed)
+    by_doc, every = arrays.run_bounds(doc), np.ones_like(foreign)
+    shared, *starts = overlaps(arrays.owners(by_doc), first, last, every, [rules.min_votes])
     suspected = [doc[by_doc[shared]], *starts, *[pa.nulls(len(shared), pa.int64())] * 3]
     return pa.concat_tables(pa.table(part, pa.schema(_STRETCH)) for part in (proposed, suspected))
 
 
 def _verify(docs: DataFrame, stretches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, its verified ``passages`` and the ``open`` windows that none explains."""
+    """Per document, its verified ``passages`` and the ``shared`` shingles left to search."""
 
     def tokens_of(ids: DataFrame) -> DataFrame:
         def shorten(texts: pa.Array) -> list[pa.Array]:
@@ -205,15 +220,15 @@ def _verify(docs: DataFrame, stretches: DataFrame, rules: PassageRules) -> DataF
     return map_texts(
         join_on(per_doc, tokens_of(stretches.select("doc_id")), ["doc_id"]),
         verify,
-        f"passages array<struct<{_PASSAGE}>>, open array<struct<digest long, start long>>",
+        f"passages array<struct<{_PASSAGE}>>, shared binary",
         reads=["tokens", "todo"],
     )
 
 
 def _verify_document(tokens: np.ndarray, stretches: list[dict], rules: PassageRules) -> tuple:
     digests = _window_digests(tokens, rules.width)
-    suspected, explained = np.zeros((2, len(digests)), bool)
-    passages = set()
+    suspected, copied = np.zeros((2, len(digests)), bool)
+    passages, slack = set(), rules.likeness.slack
     for stretch in stretches:
         starts = slice(stretch["first"], stretch["last"] + 1)
         if stretch["source"] is None:
@@ -221,15 +236,36 @@ def _verify_document(tokens: np.ndarray, stretches: list[dict], rules: PassageRu
             continue
         excerpt = np.frombuffer(stretch["excerpt"], np.uint32)
         twins = _first_places(_window_digests(excerpt, rules.width), digests[starts])
-        explained[starts] |= twins >= 0
+        # A window that is copied along with its surroundings is no better a source than its twin.
+        for low, high in _runs((twins[:-1] >= 0) & (np.diff(twins) == 1)):
+            low, high = starts.start + low, starts.start + high + 1
+            low, high = low + slack * (low > 0), high - slack * (high < len(copied))
+            copied[low : max(high, low)] = True
         for first, end, their_first, their_end, similarity in _match(
             tokens[starts.start : starts.stop + rules.width - 1], excerpt, twins, stretch, rules
         ):
             here, there, tail = stretch["first"], stretch["origin"], rules.shingle_words - 1
             words = here + first, here + end + tail, there + their_first, there + their_end + tail
             passages.add((*words[:2], stretch["source"], *words[2:], similarity))
-    unexplained = np.flatnonzero(suspected & ~explained)
-    return sorted(passages), list(zip(digests[unexplained].tolist(), unexplained.tolist()))
+    covered = np.zeros(len(tokens) + rules.shingle_words - 1, bool)
+    for first, end, *_ in passages:
+        covered[first:end] = True
+    sums = arrays.bounds_of(covered)
+    opens = suspected & (sums[rules.min_words :] - sums[: -rules.min_words] < rules.min_words)
+    return sorted(passages), _shared_shingles(tokens, opens, suspected & ~copied, rules)
+
+
+def _shared_shingles(
+    tokens: np.ndarray, opens: np.ndarray, sources: np.ndarray, rules: PassageRules
+) -> bytes:
+    """The windows to search for, and those to search in with their margins."""
+    kept, wanted = np.zeros((2, len(tokens)), bool)
+    tail, slack = rules.width - 1, rules.likeness.slack
+    for low, high in _runs(opens):
+        wanted[low : high + tail] = True
+    for low, high in _runs(opens | sources):
+        kept[max(low - slack, 0) : high + tail + slack] = True
+    return pack_shingles(tokens, kept, wanted, np.append(opens, np.zeros(tail, bool)))
 
 
 def _match(
@@ -238,9 +274,8 @@ def _match(
     """The similar ranges of a stretch and an excerpt, trimmed to shingles that they share."""
     width, shared = rules.width, _first_places(excerpt, own) >= 0
     sums = arrays.bounds_of(shared)
-    needed = 2 * width * rules.min_similarity / (1 + rules.min_similarity)
     to_excerpt = stretch["first"] - stretch["origin"]
-    for low, high in _runs(sums[width:] - sums[:-width] >= needed):
+    for low, high in _runs(sums[width:] - sums[:-width] >= rules.likeness.needed):
         first, last = low + np.flatnonzero(shared[low : high + width - 1])[[0, -1]]
         if last - first + 1 < width:
             continue
@@ -257,26 +292,37 @@ def _match(
             yield low + start, low + stop + width - 1, min(theirs), max(theirs) + width, 1.0
 
 
-def _equal_windows(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Passages made of the ``windows`` that an earlier document has too."""
-    firsts = summarize(
-        windows, ["digest"], "min(struct(doc_id, start)) AS source", "max(doc_id) AS latest"
+def _joined_up(docs: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The longer passages that searched ones form with overlapping ones of the same source."""
+    in_order = "PARTITION BY doc_id, source_doc_id ORDER BY first_word, end_word"
+    apart = f"first_word > max(end_word) OVER ({in_order} {_BEFORE}) AS apart"
+    low, high = "source_first_word - first_word", "source_end_word - end_word"
+    stretches = summarize(
+        found.selectExpr("*", apart).selectExpr("*", f"count_if(apart) OVER ({in_order}) AS chain"),
+        ["doc_id", "source_doc_id AS source", "chain"],
+        "min(first_word) AS first",
+        f"max(end_word) - {rules.min_words} AS last",
+        f"min(least({low}, {high})) AS low_shift",
+        f"max(greatest({low}, {high})) AS high_shift",
+        "any(NOT voted) AND max(end_word) - min(first_word) > max(end_word - first_word) AS longer",
     )
-    in_order = "PARTITION BY doc_id, source.doc_id ORDER BY start"
-    repeats = (
-        lookup(windows, firsts.where("latest > source.doc_id"), ["digest"])
-        .where("doc_id > source.doc_id")
-        .selectExpr("*", f"start - row_number() OVER ({in_order}) AS run")
+    longer = store(in_few_files(stretches.where("longer").select(*_STRETCH)))
+    return _verify(docs, longer, rules).selectExpr("doc_id", "inline(passages)", "false AS voted")
+
+
+def _without_parts(found: DataFrame) -> DataFrame:
+    """Drop searched passages within any other, and voted ones within a searched of their source."""
+    in_order = (
+        "ORDER BY first_word, end_word DESC, voted DESC, "
+        f"source_doc_id, similarity DESC, source_first_word, source_end_word {_BEFORE}"
     )
-    return summarize(
-        repeats,
-        ["doc_id", "source.doc_id AS source_doc_id", "run"],
-        "min(start) AS first_word",
-        f"max(start) + {rules.min_words} AS end_word",
-        "min(source.start) AS source_first_word",
-        f"max(source.start) + {rules.min_words} AS source_end_word",
-        "1D AS similarity",
-    ).select("doc_id", *(field.split()[0] for field in _PASSAGE.split(",")))
+    for reached in (
+        f"if(voted, 0, max(end_word) OVER (PARTITION BY doc_id {in_order}))",
+        f"max(if(voted, 0, end_word)) OVER (PARTITION BY doc_id, source_doc_id {in_order})",
+    ):
+        marked = found.selectExpr("*", f"coalesce({reached}, 0) AS reached")
+        found = marked.where("end_word > reached").drop("reached")
+    return found
 
 
 def _window_digests(tokens: np.ndarray, width: int) -> np.ndarray:
