@@ -99,15 +99,16 @@ def plan_mix(
     }
     sources = F.broadcast(spark.createDataFrame(pa.table(by_source)))
     lined_up = lookup(_line_up(sizes, max(counts, default=0), seed), sources, ["source"])
-    epochs, rest = "quota DIV greatest(source_size, 1)", "quota % greatest(source_size, 1)"
-    taken = f"size * ({epochs}) + least(size, greatest({rest} - offset, 0)) AS taken"
-    documents = lined_up.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 
     quotas = _shard_quotas(spark, n_blocks, blocks_per_shard).join(sources, "source_no")
     blocks = quotas.selectExpr(
         "shard", "source_no", "explode(sequence(first_block, first_block + n_blocks - 1)) AS block"
     )
     pieces = join_on(_pieces(lined_up, max_epochs, block_words), blocks, ["source_no", "block"])
+    taken = summarize(pieces, ["doc_id"], "sum(n_words) AS taken")
+    documents = lookup(join_on(sizes, taken, ["doc_id"], "left"), sources, ["source"]).selectExpr(
+        "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+    )
     return Mix(
         documents,
         quotas.select("shard", "source", "n_blocks"),
