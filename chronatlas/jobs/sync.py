@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronatlas.functions import json_text
 from chronatlas.plans.grouping import summarize
-from chronatlas.plans.joins import broadcast_if_small, join_on, lookup
+from chronatlas.plans.joins import join_on, lookup, sparse_join
 from chronatlas.plans.ordering import number_rows, number_within
 from chronatlas.plans.scratch import materialize, store
 from chronatlas.schemas import REGION_COLUMNS
@@ -42,19 +42,20 @@ def sync_view(
         "count_if(is_stored) AS n_stored",
         "count_if(NOT is_stored) AS n_seen",
     )
-    unequal = broadcast_if_small(counts.where("n_stored != n_seen"))
+    unequal = materialize(counts.where("n_stored != n_seen"))
 
     def surplus(rows: DataFrame, own: str, other: str) -> DataFrame:
-        too_many = lookup(rows.select("row_id", "content"), unequal, ["content"])
-        ranked = number_within(too_many.where(f"{own} > {other}"), "content", ["row_id"], "rank")
+        exceeding = unequal.where(f"{own} > {other}")
+        too_many = sparse_join(rows.select("row_id", "content"), exceeding, ["content"])
+        ranked = number_within(too_many, "content", ["row_id"], "rank")
         return ranked.where(f"rank >= {other}").select("row_id")
 
-    gone = broadcast_if_small(surplus(known, "n_stored", "n_seen").selectExpr("*", "true AS gone"))
-    old = join_on(stored, gone, ["row_id"], "left").selectExpr(
+    gone = surplus(known, "n_stored", "n_seen").selectExpr("*", "true AS gone")
+    old = sparse_join(stored, gone, ["row_id"], "left", join_on).selectExpr(
         "IF(gone, 'deleted', 'kept') AS action", "row_id AS old_version_id", *REGION_COLUMNS
     )
     fresh = number_rows(surplus(seen, "n_seen", "n_stored"), [F.col("row_id")], "new_no")
-    new = join_on(seen, broadcast_if_small(fresh), ["row_id"]).selectExpr(
+    new = sparse_join(seen, fresh, ["row_id"], join=join_on).selectExpr(
         "'inserted' AS action", *REGION_COLUMNS, "new_no"
     )
     rows = old.unionByName(new, allowMissingColumns=True)
