@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from chronatlas.llm.arrays import run_bounds
 from chronatlas.plans.scratch import measuring, store
+from chronatlas.plans.tasks import map_small_batches
 
 SLICE_BYTES = 512 << 10
 BROADCAST_BYTES = 32 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(
@@ -30,19 +30,6 @@ def slices(
             yield batch.slice(start, end - start)
 
 
-def map_small_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` in batches of a few megabytes, unless the session has chosen their size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
-        # Workers outlive their tasks, and would hold on to this memory while they are idle.
-        pa.default_memory_pool().release_unused()
-
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, "4m")
-    return rows.mapInArrow(run, schema)
-
-
 def map_texts(
     rows: DataFrame,
     kernel: Callable[..., Sequence],
