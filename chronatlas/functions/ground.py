@@ -6,6 +6,8 @@ all vertices and crossings. Within a slab the edges lie one above the other, and
 between them are each wholly inside or outside.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CELLS_AT_ONCE = 1 << 19
+_EDGES_AT_ONCE = 1 << 13
 # Edges that cross by less than this share of a slab's width or of their height merely touch.
 _TOUCHING = 1e-13
 
@@ -37,7 +40,7 @@ def _describe(shapes: pa.Array) -> pa.Array:
     edges = np.column_stack([x[west], y[west], x[east], y[east], part])
     shape = pc.list_parent_indices(shapes).to_numpy()[ring[first]]
     each = np.split(edges, np.searchsorted(shape, np.arange(1, len(shapes))))
-    columns = [[own.tobytes() for own in each], [_area([own]) for own in each]]
+    columns = [[own.tobytes() for own in each], _areas([own] for own in each)]
     return pa.StructArray.from_arrays(columns, ["edges", "area"])
 
 
@@ -45,36 +48,60 @@ def _intersect(one: pa.Array, other: pa.Array) -> pa.Array:
     def unpack(edges: pa.Scalar) -> np.ndarray:
         return np.frombuffer(edges.as_buffer()).reshape(-1, 5)
 
-    return pa.array([_area([unpack(a), unpack(b)]) for a, b in zip(one, other)], pa.float64())
+    return pa.array(_areas([unpack(a), unpack(b)] for a, b in zip(one, other)), pa.float64())
+
+
+def _areas(cases: Iterable[list[np.ndarray]]) -> list[float]:
+    """Per case, the area that all its shapes cover. Each is rows of west end, east end and polygon.
+
+    Most cases have few edges, so many are swept together.
+    """
+    areas, waiting, n_edges = [], [], 0
+    for first, *others in cases:
+        west, east = first[:, 0].min(initial=np.inf), first[:, 2].max(initial=-np.inf)
+        waiting.append([first, *(own[(own[:, 0] < east) & (own[:, 2] > west)] for own in others)])
+        n_edges += sum(map(len, waiting[-1]))
+        if n_edges >= _EDGES_AT_ONCE:
+            areas += _sweep(waiting)
+            waiting, n_edges = [], 0
+    return areas + _sweep(waiting) if waiting else areas
 
 
-def _area(shapes: list[np.ndarray]) -> float:
-    """The area that all ``shapes`` cover. Each is rows of west end, east end and polygon."""
-    if not len(shapes[0]):
-        return 0.0
-    x0, y0 = shapes[0][:, :2].min(axis=0)
-    edges = np.concatenate(shapes) - [x0, y0, x0, y0, 0]
-    width, top = edges[: len(shapes[0]), 2].max(), edges[: len(shapes[0]), [1, 3]].max()
-    near = (edges[:, 0] < width) & (edges[:, 2] > 0)
-    shape = np.repeat(np.arange(len(shapes)), [len(own) for own in shapes])[near]
-    west_x, west_y, east_x, east_y, part = edges[near].T
+def _sweep(cases: list[list[np.ndarray]]) -> list[float]:
+    n_shapes, shapes = len(cases[0]), [own for case in cases for own in case]
+    edges = np.concatenate(shapes)
+    case, shape = np.divmod(np.repeat(np.arange(len(shapes)), list(map(len, shapes))), n_shapes)
+
+    def greatest(values: np.ndarray) -> np.ndarray:
+        """For each edge, the greatest value in the first shape of its case."""
+        found = np.full(len(cases), -np.inf)
+        np.maximum.at(found, case[shape == 0], values[shape == 0])
+        return found[case]
+
+    x0, y0 = -greatest(-edges[:, 0]), -greatest(-edges[:, 1])
+    west_x, west_y, east_x, east_y = edges.T[:4] - [x0, y0, x0, y0]
+    width, top = greatest(east_x), greatest(np.maximum(west_y, east_y))
     # Edges that pass wholly above matter only by their number, so they are laid flat.
     above = np.minimum(west_y, east_y) > top
-    west_y[above] = east_y[above] = top
-    slope, polygon = (east_y - west_y) / (east_x - west_x), part * len(shapes) + shape
-
-    cuts = np.unique(np.clip([west_x, east_x], 0, width))
-    pending, area = [(cuts[:-1], cuts[1:])], 0.0
+    west_y[above] = east_y[above] = top[above]
+    slope, polygon = (east_y - west_y) / (east_x - west_x), edges[:, 4] * n_shapes + shape
+
+    # Complex numbers sort by their real part first, which keeps the slabs of each case together.
+    wests, easts = case + 1j * west_x, case + 1j * east_x
+    cuts = np.sort(case + 1j * np.clip([west_x, east_x], 0, width), axis=None)
+    is_slab = (cuts.real[:-1] == cuts.real[1:]) & (cuts.imag[:-1] < cuts.imag[1:])
+    pending, areas = [(cuts[:-1][is_slab], cuts[1:][is_slab])], np.zeros(len(cases))
     while pending:
         left, right = pending.pop()
-        first = np.searchsorted(left, west_x)
-        counts = np.maximum(np.searchsorted(right, east_x, "right") - first, 0)
+        first = np.searchsorted(left, wests)
+        counts = np.maximum(np.searchsorted(right, easts, "right") - first, 0)
         if counts.sum() > _CELLS_AT_ONCE and len(left) > 1:
             pending += zip(np.array_split(left, 2), np.array_split(right, 2))
             continue
         edge = np.repeat(np.arange(len(counts)), counts)
         slab = np.arange(len(edge)) + (first - np.cumsum(counts) + counts)[edge]
-        heights = west_y[edge] + slope[edge] * (np.array([left[slab], right[slab]]) - west_x[edge])
+        sides = np.array([left.imag[slab], right.imag[slab]])
+        heights = west_y[edge] + slope[edge] * (sides - west_x[edge])
         upward = np.lexsort((heights.sum(axis=0), slab))
         edge, slab, heights = edge[upward], slab[upward], heights[:, upward]
         gaps, slab = np.diff(heights) * (slab[1:] == slab[:-1]), slab[:-1]
@@ -92,7 +119,8 @@ def _area(shapes: list[np.ndarray]) -> float:
         enters = np.empty(len(edge), np.int64)
         enters[np.argsort(polygon[edge], kind="stable")] = 1 - 2 * (np.arange(len(edge)) % 2)
         covered = ~is_cut[slab]
-        for number in range(len(shapes)):
+        for number in range(n_shapes):
             covered &= np.cumsum(enters * (shape[edge] == number))[:-1] > 0
-        area += gaps[:, covered].sum(axis=0) @ (right - left)[slab[covered]] / 2
-    return float(area)
+        trapezoids = gaps[:, covered].sum(axis=0) * (right - left).imag[slab[covered]] / 2
+        areas += np.bincount(left.real[slab[covered]].astype(int), trapezoids, len(cases))
+    return areas.tolist()
