@@ -29,7 +29,8 @@ class SlicedRegions:
     """
 
     def __init__(self, spark: SparkSession, folder: Folder):
-        self._runs = BatchTable(spark, folder, _SCHEMA, PARTITION)
+        # Base rows come in even ranges of level and id, and an id begins with its country code.
+        self._runs = BatchTable(spark, folder, _SCHEMA, PARTITION, rebalance=False)
         self._manifests = folder / "_manifests"
 
     def refresh(self, source: DataFrame, country_codes: Sequence[str] | None = None) -> None:
