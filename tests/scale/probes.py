@@ -1,6 +1,8 @@
 """What a job shuffles and leaves on disk."""
 
+import gc
 import math
+import tracemalloc
 from pathlib import Path
 
 from chronatlas.plans.scratch import checkpoint_folder
@@ -21,3 +23,15 @@ def wavy_ring(x, n_positions):
     turns = [(n * math.tau / n_positions, 1 + math.sin(n * n) / 9) for n in range(n_positions)]
     ring = [(round(x + r * math.cos(t), 5), round(r * math.sin(t), 5)) for t, r in turns]
     return shape("Polygon", [closed(*ring)])
+
+
+def peak_bytes(work):
+    """The most Python memory that ``work`` takes if the cycle collector never gets its turn."""
+    gc.disable()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        gc.enable()
