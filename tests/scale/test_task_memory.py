@@ -46,3 +46,8 @@ def growth(monkeypatch):
 def test_reading_features(spark, folder, growth):
     feature_files.read_features(feature_files.check_folder(spark, folder), folder)
     assert growth() < 1.2
+
+
+def test_checking_files(spark, folder, growth):
+    feature_files.check_folder(spark, folder)
+    assert growth() < 1.2
