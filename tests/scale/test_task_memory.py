@@ -51,3 +51,9 @@ def test_reading_features(spark, folder, growth):
 def test_checking_files(spark, folder, growth):
     feature_files.check_folder(spark, folder)
     assert growth() < 1.2
+
+
+def test_recombining_chosen_levels(spark, place, folder, growth):
+    slugs = spark.createDataFrame([("shire",)], "level string")
+    combine.combine_levels(combine.country_files(spark, folder), folder, place, slugs=slugs)
+    assert growth() < 1.2
