@@ -1,6 +1,8 @@
 """Tasks that write, list and check many files hold few of them, and reuse freed memory."""
 
 from collections import deque
+from contextlib import nullcontext
+from unittest.mock import Mock
 
 import pyarrow as pa
 
@@ -38,3 +40,13 @@ def test_later_tasks_get_their_own_allocator_back():
     with tasks.on_one_heap():
         assert pa.default_memory_pool().backend_name == "system"
     assert pa.default_memory_pool().backend_name == before
+
+
+def test_a_long_task_gives_memory_back_before_it_ends(spark, monkeypatch):
+    heap, rows = Mock(), spark.range(1)
+    monkeypatch.setattr(tasks, "on_one_heap", lambda: nullcontext(heap))
+    monkeypatch.setattr(rows, "mapInArrow", lambda step, schema: step)
+    step = tasks.map_small_batches(rows, lambda batches: batches, "id long")
+    releases = {batch: heap.release_unused.call_count for batch in step(range(100))}
+    assert list(releases) == list(range(100))
+    assert all(releases[batch] < releases[batch + 20] for batch in range(80))
